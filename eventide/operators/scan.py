@@ -9,16 +9,17 @@ with no key at all, would put that share of the data on a single core.
 the data:
 
 1. inside each ``(key, block)`` a window computes the running value;
-2. one row per ``(key, block)`` holds the block's total (no extra shuffle: the
-   window output is already clustered on ``(key, block)``);
+2. one row per ``(key, block)`` holds the block's total, read from the last
+   row of step 1 (no extra scan or shuffle: the window output is already
+   clustered on ``(key, block)``);
 3. a window over those totals gives, per ``(key, block)``, the carry from all
    earlier blocks of the key -- a table of at most ``keys * blocks`` rows;
 4. the carry is joined back on ``(key, block)`` and combined with step 1.
 
 Every task then holds at most one block of one key.  With no key the carry
 table has one row per block, a bound fixed on the driver before the join, so
-it is broadcast.  When the whole input fits one block, the plain window is
-used.
+it is broadcast; such a scan always gets at least one block per core.  When a
+keyed input fits one block, the plain window is used.
 """
 
 from __future__ import annotations
@@ -63,9 +64,11 @@ class BlockPlan:
             else (c - F.lit(self.lo))
 
 
-def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None) -> BlockPlan:
+def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
+                min_blocks: int = 1) -> BlockPlan:
     """Equal-width ranges of ``column`` with about ``rows_per_block`` rows each.
 
+    At least ``min_blocks`` ranges are made when there are that many rows.
     Reads three numbers (min, max, count) back to the driver.
     """
     rows_per_block = rows_per_block or ROWS_PER_BLOCK
@@ -74,7 +77,8 @@ def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None) -
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
         return BlockPlan(0, 1, 1)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    blocks = max(1, min(MAX_BLOCKS, math.ceil(n / rows_per_block)))
+    wanted = max(math.ceil(n / rows_per_block), min(min_blocks, n))
+    blocks = max(1, min(MAX_BLOCKS, wanted, hi - lo + 1))
     if blocks == 1:
         return BlockPlan(lo, hi - lo + 1, 1)
     width = (hi - lo) // blocks + 1
@@ -103,7 +107,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     """
     block_on = block_on or order[0]
     frame_end = Window.currentRow if inclusive else -1
-    plan = plan_blocks(df, block_on, rows_per_block)
+    # Without a key a single block is a single task, so use every core.
+    min_blocks = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
+    plan = plan_blocks(df, block_on, rows_per_block, min_blocks)
 
     if plan.blocks == 1:
         w = (Window.partitionBy(*keys).orderBy(*order)
@@ -119,11 +125,19 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     value_names = [f"_val_{i}" for i in range(len(aggs))]
 
     staged = base.select("*", *[a.expr.alias(v) for a, v in zip(aggs, value_names)])
-    windowed = staged.select(
-        "*", *[_FUNCS[a.how](F.col(v)).over(w).alias(n)
-               for a, v, n in zip(aggs, value_names, inner_names)])
+    incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [_FUNCS[a.how](F.col(v)).over(w).alias(n)
+            for a, v, n in zip(aggs, value_names, inner_names)]
+    if not inclusive:
+        cols += [_FUNCS[a.how](F.col(v)).over(incl).alias(t)
+                 for a, v, t in zip(aggs, value_names, total_names)]
+    windowed = staged.select("*", *cols)
+    # A block's total is its last row's inclusive value.  Reading it from the
+    # window output keeps one scan and one shuffle for both branches.
+    last_names = inner_names if inclusive else total_names
+    last_row = F.struct(*[F.col(o) for o in order])
     totals = windowed.groupBy(*keys, BLOCK).agg(
-        *[_FUNCS[a.how](F.col(v)).alias(t) for a, v, t in zip(aggs, value_names, total_names)])
+        *[F.max_by(F.col(src), last_row).alias(t) for src, t in zip(last_names, total_names)])
     wc = (Window.partitionBy(*keys).orderBy(BLOCK)
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(
