@@ -21,9 +21,15 @@ def read_click_topic(spark: SparkSession, folder: str) -> DataFrame:
 READ_CLICK_TOPIC_SQL = "SELECT kpartition, koffset, ingest_ts, value FROM click_feed"
 
 
-def parse_click_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record parsed into ``user_key, url, ts_ms`` or given a reject reason."""
-    return topic.parse_records(tables.click_feed(spark, folder, "kpartition", "koffset", "value"))
+def parse_click_lines(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every record parsed into ``user_key, url, ts_ms`` or given a reject reason.
+
+    ``topic.rejects`` of the result is the rejects output (raw value and
+    reason come with ``keep=[..., "value"]``).  ``strict=True`` fails the job
+    on the first unparseable record instead.
+    """
+    parsed = topic.parse_records(tables.click_feed(spark, folder, "kpartition", "koffset", "value"))
+    return topic.require_all_valid(parsed) if strict else parsed
 
 
 # The parsing rules in SQL: split at commas after dropping trailing commas

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 
@@ -47,3 +48,19 @@ def write_hash(updates: DataFrame, client_factory: Callable[[], object], hash_na
             client.hset(hash_name, mapping=chunk)
 
     updates.select(key, value).foreachPartition(send)
+
+
+def stream_upsert_hash(clicks: DataFrame, client_factory: Callable[[], object], checkpoint: str,
+                       hash_name: str = "events", available_now: bool = False) -> StreamingQuery:
+    """Keep the hash current from a click stream, in arrival order, across restarts.
+
+    Each micro-batch writes its users' latest url (largest ``seq`` of the
+    batch); later batches overwrite earlier ones, so arrival order holds
+    across batches.  A replayed batch rewrites the same values.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_hash(latest_by_key(batch), client_factory, hash_name)
+
+    writer = clicks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
