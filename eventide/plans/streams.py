@@ -229,8 +229,8 @@ def stream_allowed_lateness(spark: SparkSession, folder: str, target: str | None
                                  keep=["kpartition", "koffset", "ingest_ts", "value"])
     clicks = parsed.withColumn("_arrival", F.unix_micros("ingest_ts"))
     result = stream_lateness.run_allowed_lateness(
-        spark, clicks.where(F.col("reject_reason").isNull()), run,
-        order=["_arrival", "kpartition", "koffset"])
+        spark, clicks, run, order=["_arrival", "kpartition", "koffset"],
+        reject_column="reject_reason")
     return result.select("url", START, END, "views", "revisions")
 
 

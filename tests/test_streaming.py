@@ -75,3 +75,40 @@ def test_window_counts_close_at_end_of_input_after_restart(spark, data_root):
             .groupBy("url", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(10000))).alias("window_start_ms"))
             .agg(F.count(F.lit(1)).alias("views")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_allowed_lateness_stream_over_several_batches(spark, data_root):
+    from eventide.plans.streams import STREAM_ALLOWED_LATENESS_SQL
+    from eventide.sources import topic
+    from eventide.streaming import lateness as stream_lateness
+    from eventide.streaming.topics import dedup_records
+    from tests.compare import compare, duck
+
+    folder = os.path.join(data_root, "odd")
+    feed = spark.read.parquet(os.path.join(folder, "click_feed.parquet"))
+    src = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    bounds = feed.select(F.percentile_approx(F.unix_micros("ingest_ts"), [0.3, 0.6], 1000)).first()[0]
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.unix_micros("ingest_ts") > lo)
+        if hi is not None:
+            cond = cond & (F.unix_micros("ingest_ts") <= hi)
+        feed.where(cond).coalesce(1).write.mode("append").parquet(src)
+    run = StreamRun(spark, "test-allowed-lateness")
+
+    def go():
+        records = folder_stream(spark, src, feed.schema, max_files_per_trigger=1)
+        parsed = topic.parse_records(dedup_records(records),
+                                     keep=["kpartition", "koffset", "ingest_ts", "value"])
+        return stream_lateness.run_allowed_lateness(
+            spark, parsed.withColumn("_arrival", F.unix_micros("ingest_ts")), run,
+            order=["_arrival", "kpartition", "koffset"], reject_column="reject_reason",
+            rows_per_block=500)
+
+    go()
+    result = go().select("url", "window_start_ms", "window_end_ms", "views", "revisions")
+    ok, msg = compare(result, duck(folder), STREAM_ALLOWED_LATENESS_SQL)
+    assert ok, msg
+    assert stream_lateness.update_output(spark, run).count() > 0
