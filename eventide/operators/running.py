@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, running
+from eventide.operators.scan import Agg, min_blocks_for, plan_blocks, running
 
 
 def running_count(clicks: DataFrame, key: str = "user_key", order: str = "seq",
-                  name: str = "n", *, rows_per_block: int | None = None) -> DataFrame:
+                  name: str = "n", *, rows_per_block: int | None = None,
+                  plan=None) -> DataFrame:
     """``order, key, n``: the key's rows up to and including this one; null keys left out."""
     kept = clicks.where(F.col(key).isNotNull()).select(order, key)
     return running(kept, [key], [order], [Agg(name, F.lit(1), "count")],
-                   rows_per_block=rows_per_block)
+                   rows_per_block=rows_per_block, plan=plan)
 
 
 def running_max_time(clicks: DataFrame, *, rows_per_block: int | None = None) -> DataFrame:
@@ -43,10 +44,14 @@ def running_leader(clicks: DataFrame, *, rows_per_block: int | None = None) -> D
     is that click's running count, so a user who draws level takes the lead.
     The second scan has no key; its per-block carry table is broadcast.
     """
-    counted = running_count(clicks, rows_per_block=rows_per_block)
+    kept = clicks.where(F.col("user_key").isNotNull()).select("seq", "user_key")
+    # Both scans run over the same seq values: plan the blocks once, for the
+    # keyless one (at least one block per core).
+    plan = plan_blocks(kept, "seq", rows_per_block, min_blocks_for(kept, []))
+    counted = running_count(kept, plan=plan)
     lead = running(counted, [], ["seq"],
                    [Agg("_lead", F.struct(F.col("n"), F.col("seq"), F.col("user_key")), "max")],
-                   rows_per_block=rows_per_block)
+                   plan=plan)
     return lead.select("seq", F.col("_lead.user_key").alias("leader"),
                        F.col("_lead.n").alias("leader_n"))
 

@@ -85,6 +85,11 @@ def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
     return BlockPlan(lo, width, math.ceil((hi - lo + 1) / width))
 
 
+def min_blocks_for(df: DataFrame, keys: list[str]) -> int:
+    """Without a key a single block is a single task, so use every core."""
+    return 1 if keys else df.sparkSession.sparkContext.defaultParallelism
+
+
 def _combine(how: str, carry: Column, inner: Column) -> Column:
     if how in ("sum", "count"):
         return (F.when(carry.isNull(), inner).when(inner.isNull(), carry)
@@ -96,20 +101,21 @@ def _combine(how: str, carry: Column, inner: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
             inclusive: bool = True, block_on: str | None = None,
-            rows_per_block: int | None = None) -> DataFrame:
+            rows_per_block: int | None = None, plan: BlockPlan | None = None) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to this row.
 
     ``order`` must be unique within a key (for example ``seq``), so results are
     the same after any retry.  ``inclusive=False`` excludes the row itself.
     Key columns must be non-null.  ``block_on`` (default: the first order
     column) is the numeric column whose ranges form the blocks; it must be
-    non-decreasing in ``order``.
+    non-decreasing in ``order``.  ``plan`` reuses blocks planned on an earlier
+    frame with the same values of ``block_on``, which saves computing ``df``
+    once more just to size them (chained scans pass it on).
     """
     block_on = block_on or order[0]
     frame_end = Window.currentRow if inclusive else -1
-    # Without a key a single block is a single task, so use every core.
-    min_blocks = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
-    plan = plan_blocks(df, block_on, rows_per_block, min_blocks)
+    if plan is None:
+        plan = plan_blocks(df, block_on, rows_per_block, min_blocks_for(df, keys))
 
     if plan.blocks == 1:
         w = (Window.partitionBy(*keys).orderBy(*order)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
-from eventide.operators.scan import Agg, running
+from eventide.operators.scan import Agg, plan_blocks, running
 
 START = "window_start_ms"
 END = "window_end_ms"
@@ -138,12 +138,13 @@ def sessionize(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
     kept = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
             .withColumn(end, F.col(ts) + gap_col.cast("bigint")))
     order = [ts, tiebreak]
+    plan = plan_blocks(kept, ts, rows_per_block)
     prev = running(kept, [key], order, [Agg("_prev_end", F.col(end), "max")],
-                   inclusive=False, block_on=ts, rows_per_block=rows_per_block)
+                   inclusive=False, block_on=ts, plan=plan)
     is_new = F.col("_prev_end").isNull() | (F.col(ts) > F.col("_prev_end"))
     tagged = running(prev.withColumn("_new_at", F.when(is_new, F.col(ts))),
                      [key], order, [Agg(start, F.col("_new_at"), "max")],
-                     block_on=ts, rows_per_block=rows_per_block)
+                     block_on=ts, plan=plan)
     return tagged.drop("_prev_end", "_new_at")
 
 
