@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Agg, min_blocks_for, plan_blocks, running
+from eventide.session import cut_lineage
 
 
 def running_count(clicks: DataFrame, key: str = "user_key", order: str = "seq",
@@ -48,7 +49,7 @@ def running_leader(clicks: DataFrame, *, rows_per_block: int | None = None) -> D
     # Both scans run over the same seq values: plan the blocks once, for the
     # keyless one (at least one block per core).
     plan = plan_blocks(kept, "seq", rows_per_block, min_blocks_for(kept, []))
-    counted = running_count(kept, plan=plan)
+    counted = cut_lineage(running_count(kept, plan=plan))
     lead = running(counted, [], ["seq"],
                    [Agg("_lead", F.struct(F.col("n"), F.col("seq"), F.col("user_key")), "max")],
                    plan=plan)

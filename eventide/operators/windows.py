@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
 from eventide.operators.scan import Agg, plan_blocks, running
+from eventide.session import cut_lineage
 
 START = "window_start_ms"
 END = "window_end_ms"
@@ -110,8 +111,8 @@ def sliding_count_windows(df: DataFrame, key: str, order: str, size: int, slide:
     The window's first row is found by an equi-join on (key, row number), so
     no task ever holds more than a balanced share of one key.
     """
-    numbered = number_rows(df.where(F.col(key).isNotNull()).select(key, order), key, order,
-                           rows_per_block=rows_per_block)
+    numbered = cut_lineage(number_rows(df.where(F.col(key).isNotNull()).select(key, order), key,
+                                       order, rows_per_block=rows_per_block))
     fired = (numbered.where(F.pmod(F.col("_n"), F.lit(slide)) == 0)
              .withColumn("_first_n", F.greatest(F.col("_n") - F.lit(size - 1), F.lit(1))))
     firsts = numbered.select(F.col(key), F.col("_n").alias("_first_n"),
@@ -141,6 +142,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
     plan = plan_blocks(kept, ts, rows_per_block)
     prev = running(kept, [key], order, [Agg("_prev_end", F.col(end), "max")],
                    inclusive=False, block_on=ts, plan=plan)
+    if plan.blocks > 1:
+        prev = cut_lineage(prev)
     is_new = F.col("_prev_end").isNull() | (F.col(ts) > F.col("_prev_end"))
     tagged = running(prev.withColumn("_new_at", F.when(is_new, F.col(ts))),
                      [key], order, [Agg(start, F.col("_new_at"), "max")],

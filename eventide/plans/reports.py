@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import conversion, ranking, windows
 from eventide.operators.windows import END, START, assign_tumbling
+from eventide.session import cut_lineage
 from eventide.sources import tables
 
 HOUR = 3_600_000
@@ -20,7 +21,7 @@ def session_conversion(spark: SparkSession, folder: str, gap_ms: int = 100_000)
     order have 0.
     """
     clicks = tables.clicks(spark, folder, "seq", "user_key", "ts_ms")
-    sessions = windows.session_windows(clicks, "user_key", "ts_ms", gap_ms, "seq")
+    sessions = cut_lineage(windows.session_windows(clicks, "user_key", "ts_ms", gap_ms, "seq"))
     orders = (tables.orders(spark, folder, "order_id", "user_key", "ts_ms")
               .where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
               .dropDuplicates(["order_id"]))

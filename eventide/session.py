@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,3 +55,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and continue from the copy.
+
+    Used where an intermediate result feeds more than one branch or a second
+    scan: it is computed once, and a lost executor recomputes from the copy
+    instead of from the start of the job.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
