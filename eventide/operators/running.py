@@ -49,7 +49,9 @@ def running_leader(clicks: DataFrame, *, rows_per_block: int | None = None) -> D
     # Both scans run over the same seq values: plan the blocks once, for the
     # keyless one (at least one block per core).
     plan = plan_blocks(kept, "seq", rows_per_block, min_blocks_for(kept, []))
-    counted = cut_lineage(running_count(kept, plan=plan))
+    counted = running_count(kept, plan=plan)
+    if plan.large:
+        counted = cut_lineage(counted, "running-counts")
     lead = running(counted, [], ["seq"],
                    [Agg("_lead", F.struct(F.col("n"), F.col("seq"), F.col("user_key")), "max")],
                    plan=plan)

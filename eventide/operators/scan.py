@@ -58,6 +58,14 @@ class BlockPlan:
     lo: int
     width: int
     blocks: int
+    rows: int = 0
+    rows_per_block: int = ROWS_PER_BLOCK
+
+    @property
+    def large(self) -> bool:
+        """More rows than one block holds: worth writing intermediates once
+        rather than recomputing them."""
+        return self.rows > self.rows_per_block
 
     def block_of(self, c: Column) -> Column:
         return ((c - F.lit(self.lo)) / F.lit(self.width)).cast("bigint") if self.width > 1 \
@@ -75,14 +83,14 @@ def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                    F.count(column).alias("n")).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return BlockPlan(0, 1, 1)
+        return BlockPlan(0, 1, 1, 0, rows_per_block)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     wanted = max(math.ceil(n / rows_per_block), min(min_blocks, n))
     blocks = max(1, min(MAX_BLOCKS, wanted, hi - lo + 1))
     if blocks == 1:
-        return BlockPlan(lo, hi - lo + 1, 1)
+        return BlockPlan(lo, hi - lo + 1, 1, n, rows_per_block)
     width = (hi - lo) // blocks + 1
-    return BlockPlan(lo, width, math.ceil((hi - lo + 1) / width))
+    return BlockPlan(lo, width, math.ceil((hi - lo + 1) / width), n, rows_per_block)
 
 
 def min_blocks_for(df: DataFrame, keys: list[str]) -> int:

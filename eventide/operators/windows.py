@@ -81,10 +81,10 @@ def count_per_window(df: DataFrame, keys: list[str], ts: str, size_ms: int, *,
 
 
 def number_rows(df: DataFrame, key: str, order: str, name: str = "_n", *,
-                rows_per_block: int | None = None) -> DataFrame:
+                rows_per_block: int | None = None, plan=None) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (balanced on hot keys)."""
     return running(df, [key], [order], [Agg(name, F.lit(1), "count")],
-                   rows_per_block=rows_per_block)
+                   rows_per_block=rows_per_block, plan=plan)
 
 
 def count_windows(df: DataFrame, key: str, order: str, size: int, *,
@@ -111,8 +111,11 @@ def sliding_count_windows(df: DataFrame, key: str, order: str, size: int, slide:
     The window's first row is found by an equi-join on (key, row number), so
     no task ever holds more than a balanced share of one key.
     """
-    numbered = cut_lineage(number_rows(df.where(F.col(key).isNotNull()).select(key, order), key,
-                                       order, rows_per_block=rows_per_block))
+    kept = df.where(F.col(key).isNotNull()).select(key, order)
+    plan = plan_blocks(kept, order, rows_per_block)
+    numbered = number_rows(kept, key, order, plan=plan)
+    if plan.large:
+        numbered = cut_lineage(numbered, "numbered-rows")
     fired = (numbered.where(F.pmod(F.col("_n"), F.lit(slide)) == 0)
              .withColumn("_first_n", F.greatest(F.col("_n") - F.lit(size - 1), F.lit(1))))
     firsts = numbered.select(F.col(key), F.col("_n").alias("_first_n"),
@@ -142,8 +145,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
     plan = plan_blocks(kept, ts, rows_per_block)
     prev = running(kept, [key], order, [Agg("_prev_end", F.col(end), "max")],
                    inclusive=False, block_on=ts, plan=plan)
-    if plan.blocks > 1:
-        prev = cut_lineage(prev)
+    if plan.large:
+        prev = cut_lineage(prev, "session-ends")
     is_new = F.col("_prev_end").isNull() | (F.col(ts) > F.col("_prev_end"))
     tagged = running(prev.withColumn("_new_at", F.when(is_new, F.col(ts))),
                      [key], order, [Agg(start, F.col("_new_at"), "max")],

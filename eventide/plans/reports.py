@@ -21,7 +21,8 @@ def session_conversion(spark: SparkSession, folder: str, gap_ms: int = 100_000)
     order have 0.
     """
     clicks = tables.clicks(spark, folder, "seq", "user_key", "ts_ms")
-    sessions = cut_lineage(windows.session_windows(clicks, "user_key", "ts_ms", gap_ms, "seq"))
+    sessions = cut_lineage(windows.session_windows(clicks, "user_key", "ts_ms", gap_ms, "seq"),
+                           "sessions")
     orders = (tables.orders(spark, folder, "order_id", "user_key", "ts_ms")
               .where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
               .dropDuplicates(["order_id"]))

@@ -57,12 +57,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder now and continue from the copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table in the shared folder and continue from it.
 
     Used where an intermediate result feeds more than one branch or a second
-    scan: it is computed once, and a lost executor recomputes from the copy
-    instead of from the start of the job.
+    scan: it is computed once, and a lost executor recomputes from the table
+    instead of from the start of the job.  Parquet keeps the copy columnar
+    and compressed.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
