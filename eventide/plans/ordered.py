@@ -64,6 +64,13 @@ def watermark_monotonic(spark: SparkSession, folder: str) -> DataFrame:
     return marks.select("seq", "ts_ms", event_time("ts_ms").alias("event_ts"), "watermark_ms")
 
 
+WATERMARK_MONOTONIC_SQL = """
+SELECT seq, ts_ms, epoch_ms(ts_ms) AT TIME ZONE 'UTC' AS event_ts,
+       max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS watermark_ms
+FROM click_events WHERE ts_ms IS NOT NULL
+"""
+
+
 def watermark_bounded(spark: SparkSession, folder: str, delay_ms: int = 2_000) -> DataFrame:
     """A watermark tolerating ``delay_ms`` of disorder, and rows that fall behind it."""
     return lateness.watermarks(tables.clicks(spark, folder, "seq", "ts_ms"), delay_ms=delay_ms)

@@ -66,3 +66,17 @@ def test_partition_by_user_colocates(spark, data_root):
     assert per_user.where((F.col("p") > 1) | (F.col("hi") > 4)).count() == 0
     nulls = out.where(F.col("user_key").isNull()).select("partition").distinct().count()
     assert nulls <= 1
+
+
+def test_click_documents_round_trip(spark, data_root):
+    import json
+
+    from eventide.plans import delivery
+    for name in ("sf0.001", "odd"):
+        f = _folder(data_root, name)
+        docs = {r.seq: r.doc for r in delivery.index_click_documents(spark, f).collect()}
+        clicks = spark.read.parquet(f"{f}/click_events.parquet").where(F.col("user_key").isNotNull())
+        rows = clicks.select("seq", "user_key", "url").collect()
+        assert len(docs) == len(rows)
+        for r in rows:
+            assert json.loads(docs[r.seq]) == {r.user_key: r.url}
