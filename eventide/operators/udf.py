@@ -265,6 +265,20 @@ def process_windows(df: DataFrame, keys: list[str], ts: str, size_ms: int,
     return _clustered(assigned, group_keys).mapInPandas(run, schema)
 
 
+def process_aggregated(df: DataFrame, keys: list[str], ts: str, size_ms: int,
+                       aggs: list[Column],
+                       fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Aggregate each key and window with built-in ``aggs``, then call ``fn`` on the results.
+
+    ``fn`` receives Arrow batches of ``keys, window_start_ms, window_end_ms``
+    plus the aggregate columns (one row per window) and returns rows in
+    ``schema``.  The aggregation combines partially before the shuffle, so
+    only one value per window reaches Python.
+    """
+    assigned = assign_tumbling(df.where(F.col(ts).isNotNull()), ts, size_ms)
+    return flat_map(assigned.groupBy(*keys, START, END).agg(*aggs), fn, schema)
+
+
 def process_pairs(joined: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                   schema: str) -> DataFrame:
     """``fn`` over Arrow batches of matched pairs (one output row per pair, or none)."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from eventide.operators import running, udf
+from eventide.operators import routing, running, udf, windows
 from eventide.operators.windows import END, START, assign_tumbling
 from eventide.plans import callbacks
 from eventide.sources.rows import rows_table
@@ -48,3 +48,46 @@ def test_cogroup_process(spark):
 
     out = udf.process_cogroups(left, right, ["k"], sizes, "k string, nl long, nr long")
     assert sorted(tuple(r) for r in out.collect()) == [("a", 2, 1), ("b", 1, 0), ("c", 0, 1)]
+
+
+def test_scalar_callback_as_gap_partition_and_time(spark):
+    import pandas as pd
+
+    from eventide.plans.windowed import dynamic_gap
+
+    rows = [("u", "./a", t) for t in (0, 5_000, 40_000, 49_000, 130_000)] + [("v", "./b", 7)]
+    df = rows_table(spark, rows, "user_key string, url string, ts_ms bigint")
+
+    def gap_of(ts: pd.Series) -> pd.Series:
+        return 1000 * (10 + ts % 50)
+
+    gap = udf.scalar(gap_of, "bigint")
+    got = windows.session_windows(df, "user_key", "ts_ms", gap(F.col("ts_ms")), "seq")
+    want = windows.session_windows(df, "user_key", "ts_ms", dynamic_gap(), "seq")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+    def bucket(users: pd.Series) -> pd.Series:
+        return (users == "u").astype("int32")
+
+    placed = routing.partition_by_rule(df, udf.scalar(bucket, "int")(F.col("user_key")), 2)
+    assert {(r.user_key, r.partition) for r in placed.collect()} == {("u", 1), ("v", 0)}
+
+    def shift(ts: pd.Series) -> pd.Series:
+        return ts + 10_000
+
+    shifted = df.withColumn("ts_ms", udf.scalar(shift, "bigint")(F.col("ts_ms")))
+    views = windows.count_per_window(shifted, ["user_key"], "ts_ms", 10_000)
+    assert sorted((r.user_key, r.window_start_ms) for r in views.collect())[0] == ("u", 10_000)
+
+
+def test_process_aggregated_windows(spark):
+    nums = spark.createDataFrame([(1, 8), (2, 1), (11_000, 4)], "ts_ms bigint, num int")
+
+    def spread(pdf):
+        out = pdf[[START, END]].copy()
+        out["spread"] = pdf["hi"] - pdf["lo"]
+        return out
+
+    got = udf.process_aggregated(nums, [], "ts_ms", 10_000, [F.min("num").alias("lo"), F.max("num").alias("hi")],
+                                 spread, f"{START} bigint, {END} bigint, spread int")
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 10_000, 7), (10_000, 20_000, 0)]
