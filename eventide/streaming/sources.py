@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Event time of the end-of-input marker: 9999-12-31 00:00:00 UTC, later than
 # any real event plus any watermark delay, and still a valid timestamp.
