@@ -142,3 +142,31 @@ WHERE o.ws + 12000 <= top.hi
 UNION ALL
 SELECT l.url, l.ws, coalesce(o.n, 0) + l.k, 'revision' FROM l LEFT JOIN o ON l.url = o.url AND l.ws = o.ws
 """
+
+
+def test_rolling_text_files_hold_each_line_once_after_restart(spark, data_root):
+    from eventide.plans import delivery
+
+    folder = os.path.join(data_root, "odd")
+    target = tempfile.mkdtemp(prefix="rolling-", dir="/tmp")
+    lines = delivery.write_rolling_text(spark, folder, target=target)
+    delivery.write_rolling_text(spark, folder, target=target)
+    written = spark.read.text(f"{target}/data").select(F.col("value").alias("line"))
+    assert written.exceptAll(lines.select("line")).count() == 0
+    assert lines.select("line").exceptAll(written).count() == 0
+
+
+def test_ingest_lands_each_record_once_after_restart(spark, data_root):
+    from eventide.plans import ingest
+    from eventide.streaming import topics
+    from eventide.streaming.runner import StreamRun
+
+    folder = os.path.join(data_root, "odd")
+    target = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    first = ingest.ingest_click_feed(spark, folder, target=target).count()
+    again = ingest.ingest_click_feed(spark, folder, target=target)
+    assert again.count() == first
+    assert again.groupBy("kpartition", "koffset").count().where(F.col("count") > 1).count() == 0
+    rejects = topics.quarantined(spark, StreamRun(spark, "ingest", base=target))
+    assert rejects.groupBy("kpartition", "koffset").count().where(F.col("count") > 1).count() == 0
+    assert rejects.count() > 0
