@@ -15,11 +15,11 @@ def clicks(spark, rows):
 
 
 def test_word_count_and_running_word_count(spark):
-    lines = spark.createDataFrame([(0, "hello world"), (1, "hello flink"), (2, "hello java")],
+    lines = spark.createDataFrame([(0, "hello world"), (1, "hello spark"), (2, "hello java")],
                                   "line_id bigint, value string")
     words = transforms.tokenize(lines)
     counts = {r.word: r.n for r in transforms.word_count(words).collect()}
-    assert counts == {"hello": 3, "world": 1, "flink": 1, "java": 1}
+    assert counts == {"hello": 3, "world": 1, "spark": 1, "java": 1}
     run = running.running_word_count(words).orderBy("line_id", "pos").collect()
     assert [r.n for r in run] == [1, 1, 2, 1, 3, 1]
     run_blocked = running.running_word_count(words, rows_per_block=1).orderBy("line_id", "pos").collect()
