@@ -66,5 +66,5 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     and compressed.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -45,5 +45,6 @@ def end_of_input(spark: SparkSession, stream: DataFrame, folder: str, ts: str =
     values.update(key_values or {})
     values[ts] = END_OF_INPUT_MS
     row = spark.createDataFrame([tuple(values[c] for c in stream.columns)], stream.schema)
-    row.coalesce(1).write.mode("overwrite").parquet(folder)
+    # A restarted run finds its marker already written and keeps it.
+    row.coalesce(1).write.mode("ignore").parquet(folder)
     return stream.unionByName(folder_stream(spark, folder, stream.schema))
