@@ -65,6 +65,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     instead of from the start of the job.  Parquet keeps the copy columnar
     and compressed.
     """
-    path = run_dir(df.sparkSession, name)
+    path = f"{run_dir(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
