@@ -80,8 +80,11 @@ def test_eight_identical_clicks(spark):
         (-8000, 8), (-6000, 8), (-4000, 8), (-2000, 8), (0, 8)]
     full = windows.count_windows(df, "user_key", "seq", 3).collect()
     assert sorted(r.window_no for r in full) == [0, 1]
-    slid = windows.sliding_count_windows(df, "user_key", "seq", 3, 1).orderBy("seq").collect()
-    assert [r.n for r in slid] == [1, 2, 3, 3, 3, 3, 3, 3]
+    for rpb in (None, 2):
+        slid = windows.sliding_count_windows(df, "user_key", "seq", 3, 1,
+                                             rows_per_block=rpb).orderBy("seq").collect()
+        assert [r.n for r in slid] == [1, 2, 3, 3, 3, 3, 3, 3]
+        assert [r.first_seq for r in slid] == [0, 0, 0, 1, 2, 3, 4, 5]
     sessions = windows.session_windows(df, "user_key", "ts_ms", 100_000, "seq").collect()
     assert [(r.session_start_ms, r.session_end_ms, r.n) for r in sessions] == [(1000, 101000, 8)]
     dyn = windows.session_windows(df, "user_key", "ts_ms", F.col("ts_ms"), "seq").collect()
