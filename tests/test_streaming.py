@@ -170,3 +170,19 @@ def test_ingest_lands_each_record_once_after_restart(spark, data_root):
     rejects = topics.quarantined(spark, StreamRun(spark, "ingest", base=target))
     assert rejects.groupBy("kpartition", "koffset").count().where(F.col("count") > 1).count() == 0
     assert rejects.count() > 0
+
+
+def test_text_folder_stream_picks_up_new_files(spark):
+    from eventide.streaming.text import land_text_lines
+
+    src = tempfile.mkdtemp(prefix="text-src-", dir="/tmp")
+    with open(f"{src}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("red sky\n\n  padded  \nrot ß\n")
+    run = StreamRun(spark, "test-text-lines")
+    first = land_text_lines(spark, src, run).count()
+    assert first == 4
+    with open(f"{src}/b.txt", "w", encoding="utf-8") as fh:
+        fh.write("red sea\nred fox\n")
+    lines = land_text_lines(spark, src, run)
+    got = sorted(r.value for r in lines.collect())
+    assert got == sorted(["red sky", "", "  padded  ", "rot ß", "red sea", "red fox"])
