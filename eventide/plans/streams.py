@@ -17,7 +17,8 @@ from eventide.functions.time import event_time
 from eventide.operators import routing
 from eventide.operators.windows import END, START
 from eventide.plans.ingest import PARSED_CLICKS_SQL
-from eventide.sources import topic
+from eventide.sinks import keyvalue
+from eventide.sources import tables, topic
 from eventide.streaming import lateness as stream_lateness
 from eventide.streaming import stateful
 from eventide.streaming.runner import StreamRun, read_parquet, run_until_done, to_parquet
@@ -249,3 +250,19 @@ SELECT url, ws AS window_start_ms, ws + 10000 AS window_end_ms, count(*) AS view
 FROM w WHERE h IS NULL OR h < ws + 72000
 GROUP BY 1, 2, 3
 """
+
+
+def stream_upsert_latest_url(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The key-value hash kept current from the click stream, in arrival order.
+
+    Each micro-batch lands its users' latest url (largest ``seq`` in the
+    batch) under its batch id; a later batch wins over an earlier one.  The
+    returned hash is the prior store with the newest landed value per user.
+    """
+    run = StreamRun(spark, "stream-upsert-latest-url", base=target)
+    clicks = table_stream(spark, folder, "click_events").select("seq", "user_key", "url")
+    updates_root = run.sub("updates")
+    run_until_done(keyvalue.stream_hash_updates(clicks, updates_root, run.checkpoint,
+                                                available_now=True))
+    updates = read_batches(spark, updates_root, "batch_id bigint, user_key string, url string")
+    return keyvalue.hash_from_updates(tables.latest_url_store(spark, folder, "user_key", "url"), updates)

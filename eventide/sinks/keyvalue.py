@@ -64,3 +64,25 @@ def stream_upsert_hash(clicks: DataFrame, client_factory: Callable[[], object],
     writer = clicks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def stream_hash_updates(clicks: DataFrame, root: str, checkpoint: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Land each micro-batch's latest url per user under ``root/batch_id=N``.
+
+    The landed updates are the hash's change log: the current value of a user
+    is the one from the newest batch that touched it (see ``hash_from_updates``).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest_by_key(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    writer = clicks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def hash_from_updates(prior: DataFrame, updates: DataFrame, key: str = "user_key",
+                      value: str = "url") -> DataFrame:
+    """The hash after applying a change log with a ``batch_id`` column over ``prior``."""
+    newest = updates.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+    return upsert(prior, newest, key, value)

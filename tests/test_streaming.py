@@ -186,3 +186,24 @@ def test_text_folder_stream_picks_up_new_files(spark):
     lines = land_text_lines(spark, src, run)
     got = sorted(r.value for r in lines.collect())
     assert got == sorted(["red sky", "", "  padded  ", "rot ß", "red sea", "red fox"])
+
+
+def test_hash_updates_follow_arrival_order_across_batches(spark, data_root):
+    from eventide.sinks import keyvalue
+    from eventide.streaming.topics import read_batches
+
+    folder = os.path.join(data_root, "odd")
+    clicks = spark.read.parquet(os.path.join(folder, "click_events.parquet")).select("seq", "user_key", "url")
+    prior = spark.read.parquet(os.path.join(folder, "latest_url_store.parquet"))
+    src = tempfile.mkdtemp(prefix="hash-src-", dir="/tmp")
+    _stage(spark, clicks, src, 3)
+    run = StreamRun(spark, "test-hash")
+    for _ in range(2):
+        stream = folder_stream(spark, src, clicks.schema, max_files_per_trigger=1)
+        run_until_done(keyvalue.stream_hash_updates(stream, run.sub("updates"), run.checkpoint,
+                                                    available_now=True))
+    updates = read_batches(spark, run.sub("updates"), "batch_id bigint, user_key string, url string")
+    got = keyvalue.hash_from_updates(prior, updates)
+    want = keyvalue.upsert(prior, keyvalue.latest_by_key(clicks))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert updates.select("batch_id").distinct().count() == 3
