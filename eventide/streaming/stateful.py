@@ -92,6 +92,8 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
         leaders = scanned.select("seq", F.col("_lead.user_key").alias("leader"),
                                  F.col("_lead.n").alias("leader_n"))
         leaders.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+        # The stored seq is the batch's last one, not the leading click's: every
+        # later click has a larger seq, so a tie still goes to the newcomer.
         best = (spark.read.parquet(f"{out_root}/batch_id={batch_id}")
                 .agg(F.max_by(F.struct("leader_n", "seq", "leader"), "seq").alias("b")).first()["b"])
         if best is not None:
