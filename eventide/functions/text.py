@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def tokens(value) -> Column:
     """``array<string>`` of the words of a line."""
     v = F.col(value) if isinstance(value, str) else value
-    stripped = F.regexp_replace(v, " +$", "")
+    stripped = F.regexp_replace(v, r" +\z", "")
     return (F.when(v == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))

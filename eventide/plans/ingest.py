@@ -37,7 +37,7 @@ def parse_click_lines(spark: SparkSession, folder: str, strict: bool = False) ->
 # piece an optional sign and digits within 64 bits.
 PARSED_CLICKS_SQL = r"""
 WITH p AS (
-  SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS parts FROM click_feed),
+  SELECT *, string_split(regexp_replace(value, ',+\z', ''), ',') AS parts FROM click_feed),
 t AS (
   SELECT *, len(parts) >= 3 AS enough,
          regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS u,

@@ -9,15 +9,18 @@ from eventide.functions.time import window_start
 
 
 def test_tokens_follow_single_space_rules(spark):
-    df = spark.createDataFrame([(" a  b ",), ("",), ("   ",), ("a\tb  ",), ("hello world",)], "v string")
+    df = spark.createDataFrame([(" a  b ",), ("",), ("   ",), ("a\tb  ",), ("hello world",),
+                                ("a \u2028",), ("b \n",)], "v string")
     got = [r[0] for r in df.select(tokens("v")).collect()]
-    assert got == [["", "a", "", "b"], [""], [], ["a\tb"], ["hello", "world"]]
+    assert got == [["", "a", "", "b"], [""], [], ["a\tb"], ["hello", "world"],
+                   ["a", "\u2028"], ["b", "\n"]]
 
 
 def test_parse_rules(spark):
     rows = [("a,b,1,x",), ("a,b",), ("a,b,z",), ("Dock, /home, 1000",),
             ("u,r,,",), ("\tu\r, r ,+5",), ("u,r, 1",), ("u,r,99999999999999999999",),
-            ("u;r;1",), ("u,,7",), (",,,",), ("u,r,-0",), ("u,r,1.7e12",)]
+            ("u;r;1",), ("u,,7",), (",,,",), ("u,r,-0",), ("u,r,1.7e12",),
+            ("a,b,\r",), ("u,r,5,\n",), ("u,,\n",), ("u \u2028,r,1",)]
     df = spark.createDataFrame(rows, "value string")
     parsed = parse_click_value("value")
     got = [tuple(r) for r in df.select(*[c.alias(n) for n, c in parsed.items()]).collect()]
@@ -26,7 +29,9 @@ def test_parse_rules(spark):
         ("Dock", "/home", 1000, None), (None, None, None, "missing_field"), ("u", "r", 5, None),
         (None, None, None, "bad_time"), (None, None, None, "bad_time"),
         (None, None, None, "missing_field"), ("u", "", 7, None), (None, None, None, "missing_field"),
-        ("u", "r", 0, None), (None, None, None, "bad_time")]
+        ("u", "r", 0, None), (None, None, None, "bad_time"),
+        (None, None, None, "bad_time"), ("u", "r", 5, None), (None, None, None, "bad_time"),
+        ("u \u2028", "r", 1, None)]
 
 
 def test_render_time_trims_trailing_zeros(spark):
