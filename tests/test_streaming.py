@@ -207,3 +207,30 @@ def test_hash_updates_follow_arrival_order_across_batches(spark, data_root):
     want = keyvalue.upsert(prior, keyvalue.latest_by_key(clicks))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert updates.select("batch_id").distinct().count() == 3
+
+
+def test_union_watermark_follows_the_slower_input(spark):
+    from eventide.streaming.union import union_click_streams
+
+    fast_src = tempfile.mkdtemp(prefix="fast-", dir="/tmp")
+    slow_src = tempfile.mkdtemp(prefix="slow-", dir="/tmp")
+    schema = "user_key string, url string, ts_ms bigint"
+    spark.createDataFrame([("a", "./x", 900_000)], schema).write.mode("append").parquet(fast_src)
+    spark.createDataFrame([("b", "./y", 950_000)], schema).write.mode("append").parquet(fast_src)
+    records = spark.createDataFrame([(0, 1, "c, ./z, 200000"), (0, 2, "d, ./w, 300000")],
+                                    "kpartition int, koffset bigint, value string")
+    records.write.mode("append").parquet(slow_src)
+    events_schema = spark.read.parquet(fast_src).schema
+    merged = union_click_streams(folder_stream(spark, fast_src, events_schema, max_files_per_trigger=1),
+                                 folder_stream(spark, slow_src, records.schema, max_files_per_trigger=1),
+                                 delay="0 seconds")
+    run = StreamRun(spark, "test-union")
+    query = to_parquet(merged.drop("ts"), run.data, run.checkpoint)
+    run_until_done(query)
+    rows = read_parquet(spark, run.data, "source string, user_key string, url string, ts_ms bigint")
+    assert sorted(r.source for r in rows.collect()) == ["events", "events", "feed", "feed"]
+    marks = [p["eventTime"].get("watermark") for p in query.recentProgress if p.get("eventTime")]
+    # After the first batch the typed clicks are at 900 s and the feed at 300 s:
+    # the merged watermark stops at the slower input.
+    assert marks[-1].startswith("1970-01-01T00:05:00")
+    assert max(marks) <= "1970-01-01T00:05:00.000Z"
