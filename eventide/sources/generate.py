@@ -72,3 +72,16 @@ def rate_ids(spark: SparkSession, rows_per_second: int = 1, partitions: int | No
     if partitions:
         reader = reader.option("numPartitions", partitions)
     return reader.load().select(F.col("value").alias("id"))
+
+
+def micro_batch_ids(spark: SparkSession, rows_per_batch: int, partitions: int | None = None) -> DataFrame:
+    """A stream of row ids ``id`` = 0, 1, 2, ... with a fixed number per micro-batch.
+
+    With a processing-time trigger of one second and ``rows_per_batch = 1``
+    this is one row per second; unlike the ``rate`` source the ids do not
+    depend on wall-clock time, so a replay gives the same rows.
+    """
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
+    if partitions:
+        reader = reader.option("numPartitions", partitions)
+    return reader.load().select(F.col("value").alias("id"))

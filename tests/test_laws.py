@@ -80,3 +80,18 @@ def test_click_documents_round_trip(spark, data_root):
         assert len(docs) == len(rows)
         for r in rows:
             assert json.loads(docs[r.seq]) == {r.user_key: r.url}
+
+
+def test_generator_stream_gives_the_table_rows(spark):
+    import tempfile
+
+    from eventide.sources import generate
+    from eventide.streaming.runner import StreamRun, read_parquet, run_until_done, to_parquet
+
+    run = StreamRun(spark, "test-generate", base=tempfile.mkdtemp(prefix="gen-", dir="/tmp"))
+    stream = generate.clicks_from_ids(generate.micro_batch_ids(spark, 400, partitions=3), seed=9,
+                                      start_ms=1_000)
+    run_until_done(to_parquet(stream, run.data, run.checkpoint))
+    got = read_parquet(spark, run.data, "seq bigint, user_key string, url string, ts_ms bigint")
+    want = generate.generate_clicks(spark, 400, seed=9, start_ms=1_000)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
