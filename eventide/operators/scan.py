@@ -25,7 +25,7 @@ keyed input fits one block, the plain window is used.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 1 << 20
 BROADCAST_MAX_BLOCKS = 1 << 18
+# Histogram resolution used to cut large inputs into equal-count blocks: a
+# bunch of values narrower than 1/MAX_BINS of the range stays in one block.
+MAX_BINS = 1 << 18
 
 BLOCK = "_blk"
 
@@ -55,11 +58,21 @@ _FUNCS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
 @dataclass(frozen=True)
 class BlockPlan:
+    """How the values of the block column map to blocks.
+
+    Small inputs use equal-width value ranges.  Inputs larger than one block
+    use a histogram: ``lookup`` maps each equal-width bin (``bin_width`` wide)
+    to a block so that blocks hold about equally many rows, whatever the
+    shape of the value distribution.
+    """
+
     lo: int
     width: int
     blocks: int
     rows: int = 0
     rows_per_block: int = ROWS_PER_BLOCK
+    bin_width: int = 0
+    lookup: DataFrame | None = field(default=None, compare=False)
 
     @property
     def large(self) -> bool:
@@ -71,13 +84,30 @@ class BlockPlan:
         return ((c - F.lit(self.lo)) / F.lit(self.width)).cast("bigint") if self.width > 1 \
             else (c - F.lit(self.lo))
 
+    def assign(self, df: DataFrame, column: str) -> DataFrame:
+        """``df`` with its block number in column ``_blk``."""
+        if self.lookup is None:
+            return df.withColumn(BLOCK, self.block_of(F.col(column)))
+        binned = df.withColumn(_BIN, _bin_of(F.col(column), self.lo, self.bin_width))
+        # The lookup has one row per non-empty bin, at most MAX_BINS rows.
+        return binned.join(F.broadcast(self.lookup), on=_BIN, how="inner").drop(_BIN)
+
+
+_BIN = "_bin"
+
+
+def _bin_of(c: Column, lo: int, width: int) -> Column:
+    return ((c - F.lit(lo)) / F.lit(width)).cast("bigint")
+
 
 def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
                 min_blocks: int = 1) -> BlockPlan:
-    """Equal-width ranges of ``column`` with about ``rows_per_block`` rows each.
+    """Ranges of ``column`` with about ``rows_per_block`` rows each.
 
     At least ``min_blocks`` ranges are made when there are that many rows.
-    Reads three numbers (min, max, count) back to the driver.
+    Reads min, max and count back to the driver; when there are more rows
+    than one block holds, also the non-empty bins of a histogram of at most
+    ``MAX_BINS`` counts, from which blocks of equal row counts are cut.
     """
     rows_per_block = rows_per_block or ROWS_PER_BLOCK
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
@@ -90,7 +120,19 @@ def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
     if blocks == 1:
         return BlockPlan(lo, hi - lo + 1, 1, n, rows_per_block)
     width = (hi - lo) // blocks + 1
-    return BlockPlan(lo, width, math.ceil((hi - lo + 1) / width), n, rows_per_block)
+    if n <= rows_per_block:
+        return BlockPlan(lo, width, math.ceil((hi - lo + 1) / width), n, rows_per_block)
+    bins = min(MAX_BINS, hi - lo + 1)
+    bin_width = (hi - lo) // bins + 1
+    hist = sorted(tuple(r) for r in df.groupBy(_bin_of(F.col(column), lo, bin_width).alias(_BIN))
+                  .count().collect())
+    target = math.ceil(n / blocks)
+    pairs, seen = [], 0
+    for b, count in hist:
+        pairs.append((b, seen // target))
+        seen += count
+    lookup = df.sparkSession.createDataFrame(pairs, f"{_BIN} bigint, {BLOCK} bigint")
+    return BlockPlan(lo, width, pairs[-1][1] + 1, n, rows_per_block, bin_width, lookup)
 
 
 def min_blocks_for(df: DataFrame, keys: list[str]) -> int:
@@ -130,7 +172,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
              .rowsBetween(Window.unboundedPreceding, frame_end))
         return df.select("*", *[_FUNCS[a.how](a.expr).over(w).alias(a.name) for a in aggs])
 
-    base = df.withColumn(BLOCK, plan.block_of(F.col(block_on)))
+    base = plan.assign(df, block_on)
     w = (Window.partitionBy(*keys, BLOCK).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
     inner_names = [f"_in_{i}" for i in range(len(aggs))]

@@ -139,7 +139,7 @@ def fold_running(df: DataFrame, keys: list[str], order: list[str], values: list[
         return df.select(*cols).groupBy(*keys).applyInPandas(fold_group, ddl)
 
     block_ddl = f"{ddl}, `{BLOCK}` bigint"
-    base = df.select(*cols).withColumn(BLOCK, plan.block_of(F.col(order[0])))
+    base = plan.assign(df.select(*cols), order[0])
 
     def fold_block(pdf: pd.DataFrame) -> pd.DataFrame:
         out = fold_group(pdf.drop(columns=[BLOCK]))

@@ -44,3 +44,19 @@ def test_global_scan_broadcasts_bounded_carry(spark):
     plan = running(df, [], ["seq"], [Agg("m", F.col("v"), "max")], rows_per_block=50)
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_blocks_hold_equal_counts_when_values_bunch(spark):
+    from eventide.operators.scan import BLOCK, plan_blocks
+
+    # 80 % of the rows fall in 1 % of the value range, as in a traffic spike.
+    spike = [(1_000_000 + i,) for i in range(8000)]
+    spread = [(i * 50_000,) for i in range(2000)]
+    df = spark.createDataFrame(spike + spread, "t bigint")
+    plan = plan_blocks(df, "t", rows_per_block=500)
+    sizes = [r["count"] for r in plan.assign(df, "t").groupBy(BLOCK).count().collect()]
+    assert sum(sizes) == 10_000
+    assert plan.blocks >= 18 and max(sizes) <= 2 * 500
+    ordered = plan.assign(df, "t").groupBy(BLOCK).agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
+    ranges = sorted((r[BLOCK], r.lo, r.hi) for r in ordered.collect())
+    assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
