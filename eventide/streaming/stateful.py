@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +35,12 @@ LEADER_STATE_SCHEMA = "n bigint, seq bigint, user_key string"
 def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
     """Per-user running counts for one micro-batch, continuing from the stored count."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    parts = [c["seq"].to_numpy() for c in chunks]
+    seqs = np.sort(parts[0] if len(parts) == 1 else np.concatenate(parts), kind="stable")
     start = state.get[0] if state.exists else 0
-    counts = start + pd.RangeIndex(1, len(rows) + 1).to_numpy()
+    counts = np.arange(start + 1, start + len(seqs) + 1, dtype=np.int64)
     state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "user_key": key[0], "n": counts})
+    yield pd.DataFrame({"seq": seqs, "user_key": key[0], "n": counts})
 
 
 def stream_running_count(clicks: DataFrame) -> DataFrame:
@@ -79,6 +81,8 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
     out_root, lead_root = run.sub("leaders"), run.sub("leader_state")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # nothing changes; the next batch reads the latest stored leader
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         prior = _latest_leader(spark, lead_root, batch_id)
         scanned = running(batch, [], ["seq"],

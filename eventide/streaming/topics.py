@@ -52,6 +52,8 @@ def land_clicks(spark: SparkSession, records: DataFrame, run: StreamRun,
     clicks_root, rejects_root = run.sub("clicks"), run.sub("rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         topic.valid(batch).select(*CLICK_TABLE_COLS).write.mode("overwrite").parquet(
             _batch_path(clicks_root, batch_id))
@@ -74,6 +76,8 @@ def relay_events(spark: SparkSession, records: DataFrame, run: StreamRun,
     out_root, rejects_root = run.sub("events"), run.sub("rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         events = topic.valid(batch).select("kpartition", "koffset", render_event().alias("value"))
         if bootstrap_servers:
