@@ -95,3 +95,21 @@ def test_generator_stream_gives_the_table_rows(spark):
     got = read_parquet(spark, run.data, "seq bigint, user_key string, url string, ts_ms bigint")
     want = generate.generate_clicks(spark, 400, seed=9, start_ms=1_000)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    from eventide.plans import ordered, paired, reports
+
+    f = _folder(data_root, "odd")
+    jobs = [windowed.url_views, windowed.user_sessions, windowed.window_median, ordered.running_leader,
+            ordered.classify_lateness, paired.order_click_counts, reports.top_urls_hourly]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(str, job(spark, f).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    for job, a, b in zip(jobs, *results):
+        assert a == b, job.__name__
