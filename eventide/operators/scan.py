@@ -89,8 +89,9 @@ class BlockPlan:
         if self.lookup is None:
             return df.withColumn(BLOCK, self.block_of(F.col(column)))
         binned = df.withColumn(_BIN, _bin_of(F.col(column), self.lo, self.bin_width))
-        # The lookup has one row per non-empty bin, at most MAX_BINS rows.
-        return binned.join(F.broadcast(self.lookup), on=_BIN, how="inner").drop(_BIN)
+        # The lookup has one row per non-empty bin, at most MAX_BINS rows; a
+        # left join never drops a row, even one whose bin was not planned.
+        return binned.join(F.broadcast(self.lookup), on=_BIN, how="left").drop(_BIN)
 
 
 _BIN = "_bin"
@@ -158,7 +159,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     the same after any retry.  ``inclusive=False`` excludes the row itself.
     Key columns must be non-null.  ``block_on`` (default: the first order
     column) is the numeric column whose ranges form the blocks; it must be
-    non-decreasing in ``order``.  ``plan`` reuses blocks planned on an earlier
+    non-null and non-decreasing in ``order``.  ``plan`` reuses blocks planned on an earlier
     frame with the same values of ``block_on``, which saves computing ``df``
     once more just to size them (chained scans pass it on).
     """
