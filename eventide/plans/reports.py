@@ -11,6 +11,7 @@ from eventide.session import cut_lineage
 from eventide.sources import tables
 
 HOUR = 3_600_000
+DAY = 86_400_000
 
 
 def session_conversion(spark: SparkSession, folder: str, gap_ms: int = 100_000) -> DataFrame:
@@ -77,3 +78,40 @@ r AS (
 SELECT ws AS window_start_ms, ws + 3600000 AS window_end_ms, rank::INTEGER AS rank, url, views
 FROM r WHERE rank <= 10
 """
+
+
+def bounce_rate(spark: SparkSession, folder: str, gap_ms: int = 100_000) -> DataFrame:
+    """Per UTC day: sessions started, sessions of a single click (bounces) and their share.
+
+    Sessions are those of ``user_sessions``; a session belongs to the day it
+    starts in.  The daily table is built from the session table with one
+    aggregate, so a long session costs one row.
+    """
+    clicks = tables.clicks(spark, folder, "seq", "user_key", "ts_ms")
+    sessions = windows.session_windows(clicks, "user_key", "ts_ms", gap_ms, "seq")
+    daily = (assign_tumbling(sessions, "session_start_ms", DAY).groupBy(START, END)
+             .agg(F.count(F.lit(1)).alias("sessions"),
+                  F.count(F.when(F.col("n") == 1, F.lit(1))).alias("bounces")))
+    return daily.select(START, END, "sessions", "bounces",
+                        (F.col("bounces").cast("double") / F.col("sessions").cast("double"))
+                        .alias("bounce_rate"))
+
+
+BOUNCE_RATE_SQL = """
+WITH k AS (
+  SELECT user_key, seq, ts_ms, ts_ms + 100000 AS e FROM click_events
+  WHERE user_key IS NOT NULL AND ts_ms IS NOT NULL),
+p AS (
+  SELECT *, max(e) OVER (PARTITION BY user_key ORDER BY ts_ms, seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM k),
+s AS (
+  SELECT *, max(CASE WHEN pe IS NULL OR ts_ms > pe THEN ts_ms END)
+              OVER (PARTITION BY user_key ORDER BY ts_ms, seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ss FROM p),
+sess AS (SELECT user_key, ss, count(*) AS n FROM s GROUP BY 1, 2),
+d AS (SELECT ss - ((ss % 86400000) + 86400000) % 86400000 AS ds, n FROM sess)
+SELECT ds AS window_start_ms, ds + 86400000 AS window_end_ms, count(*) AS sessions,
+       count(*) FILTER (WHERE n = 1) AS bounces,
+       (count(*) FILTER (WHERE n = 1))::DOUBLE / count(*) AS bounce_rate
+FROM d GROUP BY 1, 2
+"""
