@@ -159,9 +159,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     the same after any retry.  ``inclusive=False`` excludes the row itself.
     Key columns must be non-null.  ``block_on`` (default: the first order
     column) is the numeric column whose ranges form the blocks; it must be
-    non-null and non-decreasing in ``order``.  ``plan`` reuses blocks planned on an earlier
-    frame with the same values of ``block_on``, which saves computing ``df``
-    once more just to size them (chained scans pass it on).
+    non-null and non-decreasing in ``order``.  ``plan`` reuses blocks planned
+    on an earlier frame with the same values of ``block_on``, which saves
+    computing ``df`` once more just to size them (chained scans pass it on).
     """
     block_on = block_on or order[0]
     frame_end = Window.currentRow if inclusive else -1
