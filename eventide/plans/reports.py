@@ -115,3 +115,74 @@ SELECT ds AS window_start_ms, ds + 86400000 AS window_end_ms, count(*) AS sessio
        (count(*) FILTER (WHERE n = 1))::DOUBLE / count(*) AS bounce_rate
 FROM d GROUP BY 1, 2
 """
+
+
+# Funnel steps in order: the page path (url text before any "?") of each step.
+FUNNEL_STEPS = [("home", "equals", "./home"), ("product", "starts", "./prod"),
+                ("cart", "equals", "./cart"), ("checkout", "equals", "./checkout")]
+
+
+def _step_matches(path, kind: str, value: str):
+    return path == F.lit(value) if kind == "equals" else path.startswith(value)
+
+
+def session_funnel(spark: SparkSession, folder: str, gap_ms: int = 100_000) -> DataFrame:
+    """Per UTC day: sessions started and how many passed home, product, cart and checkout in order.
+
+    A session passes a step when, after the click that passed the previous
+    step, it has a click on that step's page (order: event time, then arrival).
+    Each step is one aggregate per session over the step's clicks joined to the
+    previous step's time, so no session's clicks are collected in one row.
+    """
+    clicks = tables.clicks(spark, folder, "seq", "user_key", "url", "ts_ms")
+    tagged = windows.sessionize(clicks, "user_key", "ts_ms", gap_ms, "seq")
+    path = F.split(F.col("url"), "[?]", 2).getItem(0)
+    keys = ["user_key", "session_start_ms"]
+    moments = tagged.select(*keys, F.struct("ts_ms", "seq").alias("_at"), path.alias("_path"))
+    sessions = tagged.select(*keys).distinct()
+    reached = sessions
+    previous = None
+    for name, kind, value in FUNNEL_STEPS:
+        hits = moments.where(_step_matches(F.col("_path"), kind, value))
+        if previous is not None:
+            hits = hits.join(previous, on=keys, how="inner").where(F.col("_at") > F.col("_prev"))
+        first = hits.groupBy(*keys).agg(F.min("_at").alias("_prev"))
+        reached = reached.join(first.withColumn(name, F.lit(1)).drop("_prev"), on=keys, how="left")
+        previous = first
+    daily = assign_tumbling(reached, "session_start_ms", DAY).groupBy(START, END).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count(F.col(name)).alias(name) for name, _, _ in FUNNEL_STEPS])
+    return daily
+
+
+SESSION_FUNNEL_SQL = """
+WITH k AS (
+  SELECT user_key, seq, url, ts_ms, ts_ms + 100000 AS e FROM click_events
+  WHERE user_key IS NOT NULL AND ts_ms IS NOT NULL),
+p AS (
+  SELECT *, max(e) OVER (PARTITION BY user_key ORDER BY ts_ms, seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM k),
+s AS (
+  SELECT *, split_part(url, '?', 1) AS path,
+         max(CASE WHEN pe IS NULL OR ts_ms > pe THEN ts_ms END)
+           OVER (PARTITION BY user_key ORDER BY ts_ms, seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ss FROM p),
+sess AS (SELECT DISTINCT user_key, ss FROM s),
+s1 AS (SELECT user_key, ss, min((ts_ms, seq)) AS t FROM s WHERE path = './home' GROUP BY 1, 2),
+s2 AS (SELECT s.user_key, s.ss, min((s.ts_ms, s.seq)) AS t FROM s JOIN s1 USING (user_key, ss)
+       WHERE starts_with(s.path, './prod') AND (s.ts_ms, s.seq) > s1.t GROUP BY 1, 2),
+s3 AS (SELECT s.user_key, s.ss, min((s.ts_ms, s.seq)) AS t FROM s JOIN s2 USING (user_key, ss)
+       WHERE s.path = './cart' AND (s.ts_ms, s.seq) > s2.t GROUP BY 1, 2),
+s4 AS (SELECT s.user_key, s.ss, min((s.ts_ms, s.seq)) AS t FROM s JOIN s3 USING (user_key, ss)
+       WHERE s.path = './checkout' AND (s.ts_ms, s.seq) > s3.t GROUP BY 1, 2),
+r AS (
+  SELECT sess.ss, s1.t IS NOT NULL AS a, s2.t IS NOT NULL AS b, s3.t IS NOT NULL AS c,
+         s4.t IS NOT NULL AS d
+  FROM sess LEFT JOIN s1 USING (user_key, ss) LEFT JOIN s2 USING (user_key, ss)
+  LEFT JOIN s3 USING (user_key, ss) LEFT JOIN s4 USING (user_key, ss))
+SELECT ss - ((ss % 86400000) + 86400000) % 86400000 AS window_start_ms,
+       ss - ((ss % 86400000) + 86400000) % 86400000 + 86400000 AS window_end_ms,
+       count(*) AS sessions, count(*) FILTER (WHERE a) AS home, count(*) FILTER (WHERE b) AS product,
+       count(*) FILTER (WHERE c) AS cart, count(*) FILTER (WHERE d) AS checkout
+FROM r GROUP BY 1, 2
+"""
