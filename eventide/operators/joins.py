@@ -92,10 +92,15 @@ def order_click_counts(orders: DataFrame, clicks: DataFrame, lower_ms: int = -5_
     line = _kept(clicks, "user_key", "ts_ms").select(
         "user_key", F.col("ts_ms").alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("bigint").alias("order_ts_ms"))
-    for kind, offset in ((0, lower_ms), (2, upper_ms)):
-        line = line.unionByName(distinct_orders.select(
-            "user_key", (F.col("ts_ms") + F.lit(offset)).alias("_t"), F.lit(kind).alias("_kind"),
-            "order_id", F.col("ts_ms").alias("order_ts_ms")))
+    # Both bounds of an order come from one pass over the distinct orders.
+    bound = F.explode(F.array(
+        F.struct(F.lit(0).alias("k"), (F.col("ts_ms") + F.lit(lower_ms)).alias("t")),
+        F.struct(F.lit(2).alias("k"), (F.col("ts_ms") + F.lit(upper_ms)).alias("t"))))
+    bound_rows = (distinct_orders.select("user_key", "order_id", F.col("ts_ms").alias("order_ts_ms"),
+                                         bound.alias("_b"))
+                  .select("user_key", F.col("_b.t").alias("_t"), F.col("_b.k").alias("_kind"),
+                          "order_id", "order_ts_ms"))
+    line = line.unionByName(bound_rows)
     counted = running(line, ["user_key"], ["_t", "_kind"],
                       [Agg("_c", F.when(F.col("_kind") == 1, F.lit(1)), "count")],
                       block_on="_t", rows_per_block=rows_per_block)
