@@ -115,6 +115,24 @@ def test_allowed_lateness_stream_over_several_batches(spark, data_root):
     updates = stream_lateness.update_output(spark, run).select("url", "window_start_ms", "views", "kind")
     ok, msg = compare(updates, duck(folder), EMISSIONS_SQL.format(parsed=PARSED_CLICKS_SQL))
     assert ok, msg
+    late = stream_lateness.late_output(spark, run, "kpartition int, koffset bigint, ts_ms bigint")
+    ok, msg = compare(late.select("kpartition", "koffset"), duck(folder),
+                      TOO_LATE_SQL.format(parsed=PARSED_CLICKS_SQL))
+    assert ok, msg
+
+
+# Records of the feed that arrive after their window expired.
+TOO_LATE_SQL = """
+WITH d AS (
+  SELECT DISTINCT kpartition, koffset, ingest_ts, url, ts_ms FROM ({parsed})
+  WHERE reject_reason IS NULL),
+h AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY ingest_ts, kpartition, koffset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h
+  FROM d)
+SELECT kpartition, koffset FROM h
+WHERE url IS NOT NULL AND h >= ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 72000
+"""
 
 
 # Emissions of the feed: a first result (on-time count) for every window the
