@@ -60,12 +60,21 @@ def run_running_count(spark: SparkSession, clicks: DataFrame, run: StreamRun,
     return spark.read.schema(COUNT_SCHEMA).parquet(run.data)
 
 
-def _latest_leader(spark: SparkSession, root: str, before: int):
-    """The leader stored by the last batch before ``before`` (None before the first)."""
-    stored = read_batches(spark, root, "batch_id bigint, " + LEADER_STATE_SCHEMA)
-    row = (stored.where(F.col("batch_id") < before).orderBy(F.col("batch_id").desc())
-           .limit(1).collect())
-    return None if not row else (row[0]["n"], row[0]["seq"], row[0]["user_key"])
+def _read_leader(spark: SparkSession, root: str, batch_id: int):
+    """The leader stored by batch ``batch_id - 1`` (None before the first click).
+
+    Every batch stores the leader under its own id, so this is one small read
+    however long the stream has run.
+    """
+    if batch_id == 0:
+        return None
+    row = read_batches(spark, f"{root}/batch_id={batch_id - 1}", LEADER_STATE_SCHEMA).first()
+    return None if row is None else (row["n"], row["seq"], row["user_key"])
+
+
+def _write_leader(spark: SparkSession, root: str, batch_id: int, leader) -> None:
+    spark.createDataFrame([leader], LEADER_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/batch_id={batch_id}")
 
 
 def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
@@ -81,10 +90,12 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
     out_root, lead_root = run.sub("leaders"), run.sub("leader_state")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        prior = _read_leader(spark, lead_root, batch_id)
         if batch.isEmpty():
-            return  # nothing changes; the next batch reads the latest stored leader
+            if prior is not None:  # nothing changes: carry the leader to this batch id
+                _write_leader(spark, lead_root, batch_id, prior)
+            return
         batch.persist(StorageLevel.MEMORY_AND_DISK)
-        prior = _latest_leader(spark, lead_root, batch_id)
         scanned = running(batch, [], ["seq"],
                           [Agg("_lead", F.struct(F.col("n"), F.col("seq"), F.col("user_key")), "max")],
                           rows_per_block=rows_per_block)
@@ -101,12 +112,9 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
         best = (spark.read.parquet(f"{out_root}/batch_id={batch_id}")
                 .agg(F.max_by(F.struct("leader_n", "seq", "leader"), "seq").alias("b")).first()["b"])
         if best is not None:
-            spark.createDataFrame([(best["leader_n"], best["seq"], best["leader"])],
-                                  LEADER_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-                f"{lead_root}/batch_id={batch_id}")
+            _write_leader(spark, lead_root, batch_id, (best["leader_n"], best["seq"], best["leader"]))
         elif prior is not None:
-            spark.createDataFrame([prior], LEADER_STATE_SCHEMA).coalesce(1).write.mode(
-                "overwrite").parquet(f"{lead_root}/batch_id={batch_id}")
+            _write_leader(spark, lead_root, batch_id, prior)
         batch.unpersist()
 
     writer = counted.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
