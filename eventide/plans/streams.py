@@ -217,13 +217,7 @@ FROM click_events
 """
 
 
-def stream_allowed_lateness(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Url views per 10 s window from raw topic records, with 60 s allowed lateness.
-
-    Records are deduplicated and parsed; rejects go to ``rejects/`` and
-    too-late rows to ``late/``.  Returns per window the counted rows and how
-    many of them were revisions.
-    """
+def _run_allowed_lateness(spark: SparkSession, folder: str, target: str | None):
     run = StreamRun(spark, "stream-allowed-lateness", base=target)
     records = table_stream(spark, folder, "click_feed").select("kpartition", "koffset", "ingest_ts", "value")
     parsed = topic.parse_records(dedup_records(records),
@@ -232,9 +226,32 @@ def stream_allowed_lateness(spark: SparkSession, folder: str, target: str | None
     result = stream_lateness.run_allowed_lateness(
         spark, clicks, run, order=["_arrival", "kpartition", "koffset"],
         reject_column="reject_reason")
+    return run, result
+
+
+def stream_allowed_lateness(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Url views per 10 s window from raw topic records, with 60 s allowed lateness.
+
+    Records are deduplicated and parsed; rejects go to ``rejects/`` and
+    too-late rows to ``late/``.  Returns per window the counted rows and how
+    many of them were revisions.
+    """
+    _, result = _run_allowed_lateness(spark, folder, target)
     return result.select("url", START, END, "views", "revisions")
 
 
+def allowed_lateness_updates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The results the allowed-lateness stream emits: first results and revisions.
+
+    A window's first result (its on-time count) is emitted in the micro-batch
+    whose watermark passes the window end plus the delay; every late row then
+    emits a revision with the window's count so far.  Windows the watermark
+    never passes before the input ends have no first result.
+    """
+    run, _ = _run_allowed_lateness(spark, folder, target)
+    return stream_lateness.update_output(spark, run).select("url", START, "views", "kind")
+
+
 STREAM_ALLOWED_LATENESS_SQL = f"""
 WITH d AS (
   SELECT DISTINCT kpartition, koffset, ingest_ts, url, ts_ms FROM ({PARSED_CLICKS_SQL})
@@ -266,3 +283,30 @@ def stream_upsert_latest_url(spark: SparkSession, folder: str, target: str | Non
                                                 available_now=True))
     updates = read_batches(spark, updates_root, "batch_id bigint, user_key string, url string")
     return keyvalue.hash_from_updates(tables.latest_url_store(spark, folder, "user_key", "url"), updates)
+
+
+# Emissions of the feed: a first result (on-time count) for every window the
+# final watermark passed, and on-time count + k for the k-th late row.
+ALLOWED_LATENESS_UPDATES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT kpartition, koffset, ingest_ts, url, ts_ms FROM ({PARSED_CLICKS_SQL})
+  WHERE reject_reason IS NULL),
+h AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY ingest_ts, kpartition, koffset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h
+  FROM d),
+c AS (
+  SELECT *, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS ws,
+         CASE WHEN h IS NULL OR h < ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 12000 THEN 'on_time'
+              WHEN h < ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 72000 THEN 'late'
+              ELSE 'too_late' END AS class
+  FROM h WHERE url IS NOT NULL AND ts_ms IS NOT NULL),
+o AS (SELECT url, ws, count(*) AS n FROM c WHERE class = 'on_time' GROUP BY 1, 2),
+l AS (SELECT url, ws, row_number() OVER (PARTITION BY url, ws ORDER BY ingest_ts, kpartition, koffset) AS k
+      FROM c WHERE class = 'late'),
+top AS (SELECT max(ts_ms) AS hi FROM d)
+SELECT o.url, o.ws AS window_start_ms, o.n AS views, 'first' AS kind FROM o, top
+WHERE o.ws + 12000 <= top.hi
+UNION ALL
+SELECT l.url, l.ws, coalesce(o.n, 0) + l.k, 'revision' FROM l LEFT JOIN o ON l.url = o.url AND l.ws = o.ws
+"""

@@ -79,7 +79,7 @@ def test_window_counts_close_at_end_of_input_after_restart(spark, data_root):
 
 def test_allowed_lateness_stream_over_several_batches(spark, data_root):
     from eventide.plans.ingest import PARSED_CLICKS_SQL
-    from eventide.plans.streams import STREAM_ALLOWED_LATENESS_SQL
+    from eventide.plans.streams import ALLOWED_LATENESS_UPDATES_SQL, STREAM_ALLOWED_LATENESS_SQL
     from eventide.sources import topic
     from eventide.streaming import lateness as stream_lateness
     from eventide.streaming.topics import dedup_records
@@ -113,7 +113,7 @@ def test_allowed_lateness_stream_over_several_batches(spark, data_root):
     ok, msg = compare(result, duck(folder), STREAM_ALLOWED_LATENESS_SQL)
     assert ok, msg
     updates = stream_lateness.update_output(spark, run).select("url", "window_start_ms", "views", "kind")
-    ok, msg = compare(updates, duck(folder), EMISSIONS_SQL.format(parsed=PARSED_CLICKS_SQL))
+    ok, msg = compare(updates, duck(folder), ALLOWED_LATENESS_UPDATES_SQL)
     assert ok, msg
     late = stream_lateness.late_output(spark, run, "kpartition int, koffset bigint, ts_ms bigint")
     ok, msg = compare(late.select("kpartition", "koffset"), duck(folder),
@@ -135,31 +135,7 @@ WHERE url IS NOT NULL AND h >= ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 72000
 """
 
 
-# Emissions of the feed: a first result (on-time count) for every window the
-# final watermark passed, and on-time count + k for the k-th late row.
-EMISSIONS_SQL = """
-WITH d AS (
-  SELECT DISTINCT kpartition, koffset, ingest_ts, url, ts_ms FROM ({parsed})
-  WHERE reject_reason IS NULL),
-h AS (
-  SELECT *, max(ts_ms) OVER (ORDER BY ingest_ts, kpartition, koffset
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h
-  FROM d),
-c AS (
-  SELECT *, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS ws,
-         CASE WHEN h IS NULL OR h < ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 12000 THEN 'on_time'
-              WHEN h < ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 72000 THEN 'late'
-              ELSE 'too_late' END AS class
-  FROM h WHERE url IS NOT NULL AND ts_ms IS NOT NULL),
-o AS (SELECT url, ws, count(*) AS n FROM c WHERE class = 'on_time' GROUP BY 1, 2),
-l AS (SELECT url, ws, row_number() OVER (PARTITION BY url, ws ORDER BY ingest_ts, kpartition, koffset) AS k
-      FROM c WHERE class = 'late'),
-top AS (SELECT max(ts_ms) AS hi FROM d)
-SELECT o.url, o.ws AS window_start_ms, o.n AS views, 'first' AS kind FROM o, top
-WHERE o.ws + 12000 <= top.hi
-UNION ALL
-SELECT l.url, l.ws, coalesce(o.n, 0) + l.k, 'revision' FROM l LEFT JOIN o ON l.url = o.url AND l.ws = o.ws
-"""
+
 
 
 def test_rolling_text_files_hold_each_line_once_after_restart(spark, data_root):
