@@ -17,6 +17,7 @@ def test_tokens_follow_single_space_rules(spark):
 
 
 def test_parse_rules(spark):
+    # Made-up click messages; most are deliberately malformed.
     rows = [("a,b,1,x",), ("a,b",), ("a,b,z",), ("Dock, /home, 1000",),
             ("u,r,,",), ("\tu\r, r ,+5",), ("u,r, 1",), ("u,r,99999999999999999999",),
             ("u;r;1",), ("u,,7",), (",,,",), ("u,r,-0",), ("u,r,1.7e12",),

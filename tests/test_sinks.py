@@ -24,6 +24,8 @@ def test_text_files_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="text-", dir="/tmp") + "/out"
     lines = text.event_lines(df)
     text.write_text_files(lines, folder, writers=4, max_records_per_file=3)
+    import glob
+    assert len(glob.glob(f"{folder}/part-*")) >= 3
     back = spark.read.text(folder).select(F.col("value").alias("line"))
     assert back.exceptAll(lines.select("line")).count() == 0
     assert lines.select("line").exceptAll(back).count() == 0
@@ -39,6 +41,7 @@ def test_upsert_keeps_prior_keys_and_latest_wins(spark):
 
 
 def test_documents_escape_json(spark):
+    # Made-up clicks with a quote and a backslash to escape.
     clicks = rows_table(spark, [('q"u', "./a\\b", 1), ("v", None, 2)], CLICK)
     docs = [r.doc for r in search.click_documents(clicks).orderBy("seq").collect()]
     assert docs == ['{"q\\"u":"./a\\\\b"}', '{"v":null}']

@@ -170,6 +170,7 @@ def test_text_folder_stream_picks_up_new_files(spark):
     from eventide.streaming.text import land_text_lines
 
     src = tempfile.mkdtemp(prefix="text-src-", dir="/tmp")
+    # Made-up text files for the test.
     with open(f"{src}/a.txt", "w", encoding="utf-8") as fh:
         fh.write("red sky\n\n  padded  \nrot ß\n")
     run = StreamRun(spark, "test-text-lines")
@@ -211,6 +212,7 @@ def test_union_watermark_follows_the_slower_input(spark):
     schema = "user_key string, url string, ts_ms bigint"
     spark.createDataFrame([("a", "./x", 900_000)], schema).write.mode("append").parquet(fast_src)
     spark.createDataFrame([("b", "./y", 950_000)], schema).write.mode("append").parquet(fast_src)
+    # Made-up topic records for the test.
     records = spark.createDataFrame([(0, 1, "c, ./z, 200000"), (0, 2, "d, ./w, 300000")],
                                     "kpartition int, koffset bigint, value string")
     records.write.mode("append").parquet(slow_src)
