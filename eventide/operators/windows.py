@@ -49,8 +49,10 @@ def assign_sliding(df: DataFrame, ts: str, size_ms: int, slide_ms: int,
     k = math.ceil(size_ms / slide_ms)
     starts = F.sequence(last - F.lit((k - 1) * slide_ms), last, F.lit(slide_ms))
     out = df.withColumn(START, F.explode(starts))
-    return (out.where(F.col(START) + F.lit(size_ms) > F.col(ts))
-            .withColumn(END, F.col(START) + F.lit(size_ms)))
+    if size_ms % slide_ms:
+        # Only when the slide does not divide the size can the earliest start miss the row.
+        out = out.where(F.col(START) + F.lit(size_ms) > F.col(ts))
+    return out.withColumn(END, F.col(START) + F.lit(size_ms))
 
 
 def window_aggregate(df: DataFrame, keys: list[str], ts: str, size_ms: int,

@@ -154,3 +154,12 @@ def test_lateness_fixture(spark):
     marks = lateness.watermarks(df, 2000).orderBy("seq").collect()
     assert [r.watermark_ms for r in marks] == [-1001, 9999, 9999, 69999, 69999, 69999]
     assert [r.behind for r in marks] == [False, False, True, False, True, True]
+
+
+def test_sliding_windows_with_uneven_slide(spark):
+    df = clicks(spark, [("u", "./a", 7_000), ("u", "./a", 10_500)])
+    out = windows.count_per_window(df, ["user_key"], "ts_ms", 10_000, slide_ms=3_000)
+    got = sorted((r.window_start_ms, r.n) for r in out.collect())
+    want = sorted((s, sum(1 for t in (7_000, 10_500) if s <= t < s + 10_000))
+                  for s in range(-3_000, 12_000, 3_000))
+    assert got == [w for w in want if w[1] > 0]
