@@ -33,9 +33,11 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 1 << 20
 BROADCAST_MAX_BLOCKS = 1 << 18
-# Histogram resolution used to cut large inputs into equal-count blocks: a
-# bunch of values narrower than 1/MAX_BINS of the range stays in one block.
+# Histogram resolution used to cut large inputs into equal-count blocks, and
+# the second-level split of the heaviest bins over their own value span.
 MAX_BINS = 1 << 18
+MAX_REFINED_BINS = 64
+SUB_BINS = 1 << 12
 
 BLOCK = "_blk"
 
@@ -73,6 +75,7 @@ class BlockPlan:
     rows_per_block: int = ROWS_PER_BLOCK
     bin_width: int = 0
     lookup: DataFrame | None = field(default=None, compare=False)
+    refined: tuple = ()
 
     @property
     def large(self) -> bool:
@@ -89,26 +92,40 @@ class BlockPlan:
         if self.lookup is None:
             return df.withColumn(BLOCK, self.block_of(F.col(column)))
         binned = df.withColumn(_BIN, _bin_of(F.col(column), self.lo, self.bin_width))
-        # The lookup has one row per non-empty bin, at most MAX_BINS rows; a
-        # left join never drops a row, even one whose bin was not planned.
-        return binned.join(F.broadcast(self.lookup), on=_BIN, how="left").drop(_BIN)
+        binned = binned.withColumn(_SUB, _sub_of(F.col(column), F.col(_BIN), self.refined))
+        # The lookup has one row per non-empty bin or sub-bin, a count bounded
+        # on the driver; a left join never drops a row, even an unplanned one.
+        return (binned.join(F.broadcast(self.lookup), on=[_BIN, _SUB], how="left")
+                .drop(_BIN, _SUB))
 
 
 _BIN = "_bin"
+_SUB = "_sub"
 
 
 def _bin_of(c: Column, lo: int, width: int) -> Column:
     return ((c - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
+def _sub_of(c: Column, bin_col: Column, refined: tuple) -> Column:
+    """Sub-bin inside a refined bin (``refined`` holds ``(bin, low, width)``), else -1."""
+    expr = None
+    for b, low, width in refined:
+        sub = ((c - F.lit(low)) / F.lit(width)).cast("bigint")
+        expr = F.when(bin_col == F.lit(b), sub) if expr is None else expr.when(bin_col == F.lit(b), sub)
+    return F.lit(-1).cast("bigint") if expr is None else expr.otherwise(F.lit(-1).cast("bigint"))
+
+
 def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
                 min_blocks: int = 1) -> BlockPlan:
     """Ranges of ``column`` with about ``rows_per_block`` rows each.
 
     At least ``min_blocks`` ranges are made when there are that many rows.
-    Reads min, max and count back to the driver; when there are more rows
-    than one block holds, also the non-empty bins of a histogram of at most
-    ``MAX_BINS`` counts, from which blocks of equal row counts are cut.
+    Reads min, max and count back to the driver.  When there are more rows
+    than one block holds, also reads the non-empty bins of a histogram of at
+    most ``MAX_BINS`` bins and, for the heaviest bins holding more than a
+    block, a second histogram over each one's own value span; blocks of equal
+    row counts are cut from these counts.
     """
     rows_per_block = rows_per_block or ROWS_PER_BLOCK
     stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
@@ -123,17 +140,34 @@ def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
     width = (hi - lo) // blocks + 1
     if n <= rows_per_block:
         return BlockPlan(lo, width, math.ceil((hi - lo + 1) / width), n, rows_per_block)
-    bins = min(MAX_BINS, hi - lo + 1)
-    bin_width = (hi - lo) // bins + 1
-    hist = sorted(tuple(r) for r in df.groupBy(_bin_of(F.col(column), lo, bin_width).alias(_BIN))
-                  .count().collect())
+    c = F.col(column)
+    bin_width = (hi - lo) // min(MAX_BINS, hi - lo + 1) + 1
+    hist = sorted(tuple(r) for r in df.groupBy(_bin_of(c, lo, bin_width).alias(_BIN))
+                  .agg(F.count(F.lit(1)), F.min(c), F.max(c)).collect())
     target = math.ceil(n / blocks)
-    pairs, seen = [], 0
-    for b, count in hist:
-        pairs.append((b, seen // target))
+    heavy = sorted((h for h in hist if h[1] > target and h[3] > h[2]), key=lambda h: -h[1])
+    refined = tuple((b, low, (high - low) // SUB_BINS + 1)
+                    for b, _, low, high in heavy[:MAX_REFINED_BINS])
+    subs: dict = {}
+    if refined:
+        bin_col = _bin_of(c, lo, bin_width)
+        rows = (df.where(bin_col.isin([b for b, _, _ in refined]))
+                .groupBy(bin_col.alias(_BIN), _sub_of(c, bin_col, refined).alias(_SUB))
+                .count().collect())
+        for b, sub, count in sorted(tuple(r) for r in rows):
+            subs.setdefault(b, []).append((sub, count))
+    items = []
+    for b, count, _, _ in hist:
+        if b in subs:
+            items.extend((b, sub, cnt) for sub, cnt in subs[b])
+        else:
+            items.append((b, -1, count))
+    triples, seen = [], 0
+    for b, sub, count in items:
+        triples.append((b, sub, seen // target))
         seen += count
-    lookup = df.sparkSession.createDataFrame(pairs, f"{_BIN} bigint, {BLOCK} bigint")
-    return BlockPlan(lo, width, pairs[-1][1] + 1, n, rows_per_block, bin_width, lookup)
+    lookup = df.sparkSession.createDataFrame(triples, f"{_BIN} bigint, {_SUB} bigint, {BLOCK} bigint")
+    return BlockPlan(lo, width, triples[-1][2] + 1, n, rows_per_block, bin_width, lookup, refined)
 
 
 def min_blocks_for(df: DataFrame, keys: list[str]) -> int:
