@@ -121,3 +121,35 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
     writer = writer.trigger(availableNow=True) if available_now else writer
     run_until_done(writer.start())
     return read_batches(spark, out_root, LEADER_SCHEMA)
+
+
+def stream_running_fold(stream: DataFrame, key: str, order: list[str], values: list[str],
+                        fn, schema: str) -> DataFrame:
+    """Fold ``values`` per ``key`` in ``order`` with ``fn(acc, row)``, one output row per input row.
+
+    The accumulator (a tuple of the value columns) is kept per key in the
+    checkpointed state store, so the fold continues across micro-batches and
+    restarts.  Inside a micro-batch a key's rows are sorted by ``order``; rows
+    of later micro-batches must come later in ``order``.  ``schema`` is the
+    DDL of ``key, *order, *values``; the first row of a key is its own value.
+    """
+    state_schema = ", ".join(part for part in schema.split(", ")
+                             if part.split(" ")[0] in values)
+
+    def run(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        acc = tuple(state.get) if state.exists else None
+        out = []
+        for rec in rows[values].itertuples(index=False, name=None):
+            rec = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in rec)
+            acc = rec if acc is None else tuple(fn(acc, rec))
+            out.append(acc)
+        state.update(acc)
+        frame = rows[order].reset_index(drop=True)
+        frame.insert(0, key, k[0])
+        for i, v in enumerate(values):
+            frame[v] = [a[i] for a in out]
+        yield frame
+
+    return stream.select(key, *order, *values).groupBy(key).applyInPandasWithState(
+        run, schema, state_schema, "append", GroupStateTimeout.NoTimeout)

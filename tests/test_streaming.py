@@ -230,3 +230,49 @@ def test_union_watermark_follows_the_slower_input(spark):
     # the merged watermark stops at the slower input.
     assert marks[-1].startswith("1970-01-01T00:05:00")
     assert max(marks) <= "1970-01-01T00:05:00.000Z"
+
+
+def test_stream_fold_equals_batch_running_values(spark, data_root):
+    from eventide.operators import running, transforms
+    from eventide.streaming.stateful import stream_running_fold
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(os.path.join(folder, "text_lines.parquet"))
+    words = transforms.tokenize(lines).withColumn("n", F.lit(1).cast("bigint"))
+    src = tempfile.mkdtemp(prefix="words-", dir="/tmp")
+    lo, hi = words.agg(F.min("line_id"), F.max("line_id")).first()
+    mid = (lo + hi) // 2
+    words.where(F.col("line_id") <= mid).coalesce(1).write.mode("append").parquet(src)
+    run = StreamRun(spark, "test-fold")
+    schema = "word string, line_id bigint, pos int, n bigint"
+
+    def go():
+        stream = folder_stream(spark, src, words.schema, max_files_per_trigger=1)
+        folded = stream_running_fold(stream, "word", ["line_id", "pos"], ["n"],
+                                     lambda a, b: (a[0] + b[0],), schema)
+        run_until_done(to_parquet(folded, run.data, run.checkpoint))
+
+    go()
+    words.where(F.col("line_id") > mid).coalesce(1).write.mode("append").parquet(src)
+    go()
+    got = read_parquet(spark, run.data, schema)
+    want = running.running_word_count(words).select("word", "line_id", "pos", "n")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    clicks = _clicks(spark, data_root).select("seq", "user_key", "url", "ts_ms").where(
+        F.col("user_key").isNotNull())
+    src2 = tempfile.mkdtemp(prefix="maxes-", dir="/tmp")
+    _stage(spark, clicks, src2, 2)
+    run2 = StreamRun(spark, "test-fold-max")
+
+    def keep_first_url_and_max(acc, row):
+        times = [t for t in (acc[1], row[1]) if t is not None]
+        return (acc[0], max(times) if times else None)
+
+    stream = folder_stream(spark, src2, clicks.schema, max_files_per_trigger=1)
+    folded = stream_running_fold(stream, "user_key", ["seq"], ["url", "ts_ms"], keep_first_url_and_max,
+                                 "user_key string, seq bigint, url string, ts_ms bigint")
+    run_until_done(to_parquet(folded, run2.data, run2.checkpoint))
+    got = read_parquet(spark, run2.data, "user_key string, seq bigint, url string, ts_ms bigint")
+    want = running.running_max_time(clicks).select("user_key", "seq", "url", F.col("max_ts_ms").alias("ts_ms"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
