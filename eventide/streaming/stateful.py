@@ -123,6 +123,15 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
     return read_batches(spark, out_root, LEADER_SCHEMA)
 
 
+def _plain(value):
+    """Plain Python values (state must not hold numpy scalars or arrays)."""
+    if isinstance(value, np.generic):
+        return value.item()
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return [_plain(v) for v in value]
+    return value
+
+
 def stream_running_fold(stream: DataFrame, key: str, order: list[str], values: list[str],
                         fn, schema: str) -> DataFrame:
     """Fold ``values`` per ``key`` in ``order`` with ``fn(acc, row)``, one output row per input row.
@@ -141,8 +150,8 @@ def stream_running_fold(stream: DataFrame, key: str, order: list[str], values: l
         acc = tuple(state.get) if state.exists else None
         out = []
         for rec in rows[values].itertuples(index=False, name=None):
-            rec = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in rec)
-            acc = rec if acc is None else tuple(fn(acc, rec))
+            rec = tuple(None if (isinstance(v, float) and np.isnan(v)) else _plain(v) for v in rec)
+            acc = rec if acc is None else tuple(_plain(v) for v in fn(acc, rec))
             out.append(acc)
         state.update(acc)
         frame = rows[order].reset_index(drop=True)
@@ -153,3 +162,44 @@ def stream_running_fold(stream: DataFrame, key: str, order: list[str], values: l
 
     return stream.select(key, *order, *values).groupBy(key).applyInPandasWithState(
         run, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_count_windows(stream: DataFrame, key: str, order: str, size: int) -> DataFrame:
+    """Consecutive windows of ``size`` rows per key on a stream; a partial tail never fires.
+
+    Output: ``key, window_no, first_<order>, last_<order>, n``, one row when a
+    window fills.  The running count and the open window's first row are the
+    key's checkpointed state.
+    """
+    rows = stream.where(F.col(key).isNotNull()).select(
+        key, order, F.lit(1).cast("bigint").alias("_n"), F.col(order).alias("_first"))
+
+    def step(acc, row):
+        n = acc[0] + 1
+        return (n, row[1] if acc[0] % size == 0 else acc[1])
+
+    folded = stream_running_fold(rows, key, [order], ["_n", "_first"], step,
+                                 f"{key} string, {order} bigint, _n bigint, _first bigint")
+    full = folded.where(F.pmod(F.col("_n"), F.lit(size)) == 0)
+    return full.select(key, (F.col("_n") / F.lit(size) - 1).cast("bigint").alias("window_no"),
+                       F.col("_first").alias(f"first_{order}"), F.col(order).alias(f"last_{order}"),
+                       F.lit(size).cast("bigint").alias("n"))
+
+
+def stream_sliding_count_windows(stream: DataFrame, key: str, order: str, size: int) -> DataFrame:
+    """On every row of a key, the window of that row and up to ``size - 1`` before it.
+
+    Output: ``key, <order>, first_<order>, n``.  The last ``size`` values of
+    ``order`` per key are the checkpointed state.
+    """
+    rows = stream.where(F.col(key).isNotNull()).select(
+        key, order, F.lit(1).cast("bigint").alias("_n"),
+        F.array(F.col(order)).alias("_last"))
+
+    def step(acc, row):
+        return (acc[0] + 1, (list(acc[1]) + list(row[1]))[-size:])
+
+    folded = stream_running_fold(rows, key, [order], ["_n", "_last"], step,
+                                 f"{key} string, {order} bigint, _n bigint, _last array<bigint>")
+    return folded.select(key, order, F.element_at("_last", 1).alias(f"first_{order}"),
+                         F.least(F.col("_n"), F.lit(size)).cast("bigint").alias("n"))
