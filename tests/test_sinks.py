@@ -47,3 +47,9 @@ def test_documents_escape_json(spark):
     assert docs == ['{"q\\"u":"./a\\\\b"}', '{"v":null}']
     bulk = search.bulk_lines(search.click_documents(clicks)).first()[0]
     assert bulk.startswith('{"index":{"_index":"clicks"}}\n')
+
+
+def test_records_per_file_targets_the_roll_size(spark):
+    lines = spark.createDataFrame([(i, "x" * 99) for i in range(1000)], "seq bigint, line string")
+    # 99 characters plus the newline: about 10.7 million lines per GiB file.
+    assert text.records_per_file(lines) == (1 << 30) // 100
