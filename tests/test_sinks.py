@@ -53,3 +53,54 @@ def test_records_per_file_targets_the_roll_size(spark):
     lines = spark.createDataFrame([(i, "x" * 99) for i in range(1000)], "seq bigint, line string")
     # 99 characters plus the newline: about 10.7 million lines per GiB file.
     assert text.records_per_file(lines) == (1 << 30) // 100
+
+
+class FileClients:
+    """Made-up stand-ins for a key-value and a search client, for the test only:
+    each call appends what it receives to a file in ``folder``."""
+
+    def __init__(self, folder: str):
+        import uuid
+        assert folder.startswith("/tmp/")
+        self.path = f"{folder}/{uuid.uuid4().hex}.jsonl"
+
+    def _append(self, record):
+        import json
+        with open(self.path, "a", encoding="utf-8") as fh:
+            fh.write(json.dumps(record) + "\n")
+
+    def hset(self, name, mapping):
+        self._append({"hash": name, "mapping": mapping})
+
+    def bulk(self, index, docs):
+        self._append({"index": index, "docs": docs})
+
+
+def _sent(folder):
+    import glob
+    import json
+    out = []
+    for path in glob.glob(f"{folder}/*.jsonl"):
+        with open(path, encoding="utf-8") as fh:
+            out += [json.loads(line) for line in fh]
+    return out
+
+
+def test_writers_deliver_every_row_once(spark):
+    from functools import partial
+
+    folder = tempfile.mkdtemp(prefix="clients-", dir="/tmp")
+    clicks = rows_table(spark, [(f"u{i % 7}", f"./p{i}", i) for i in range(200)] + [(None, "./x", 1)], CLICK)
+    latest = keyvalue.latest_by_key(clicks.repartition(5))
+    keyvalue.write_hash(latest, partial(FileClients, folder), "events", batch_size=3)
+    hashed = {}
+    for call in _sent(folder):
+        assert call["hash"] == "events"
+        hashed.update(call["mapping"])
+    assert hashed == {r.user_key: r.url for r in latest.collect()}
+
+    folder2 = tempfile.mkdtemp(prefix="clients-", dir="/tmp")
+    docs = search.click_documents(clicks.repartition(4))
+    search.write_documents(docs, partial(FileClients, folder2), "clicks", batch_size=16)
+    sent = [d for call in _sent(folder2) for d in call["docs"]]
+    assert sorted(sent) == sorted(r.doc for r in docs.collect())
