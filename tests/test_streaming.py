@@ -299,3 +299,15 @@ def test_stream_count_windows_equal_batch(spark, data_root):
         run_until_done(to_parquet(build(stream), run.data, run.checkpoint))
         got = read_parquet(spark, run.data, schema)
         assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0, name
+
+
+def test_word_count_stream_restarts_without_double_counting(spark, data_root):
+    from eventide.plans import basics, streams
+
+    folder = os.path.join(data_root, "sf0.001")
+    target = tempfile.mkdtemp(prefix="words-", dir="/tmp")
+    first = streams.stream_word_count(spark, folder, target=target)
+    again = streams.stream_word_count(spark, folder, target=target)
+    want = basics.word_count(spark, folder)
+    for got in (first, again):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
