@@ -311,3 +311,17 @@ def test_word_count_stream_restarts_without_double_counting(spark, data_root):
     want = basics.word_count(spark, folder)
     for got in (first, again):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_jobs_resume_without_duplicates(spark, data_root):
+    from eventide.plans import streams
+
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = [streams.stream_url_views, streams.stream_unique_visitors, streams.stream_window_sum,
+            streams.stream_user_sessions, streams.stream_cogroup_window, streams.stream_interval_join,
+            streams.stream_split_routes, streams.stream_running_click_count]
+    for job in jobs:
+        target = tempfile.mkdtemp(prefix="resume-", dir="/tmp")
+        first = sorted(map(str, job(spark, folder, target=target).collect()))
+        again = sorted(map(str, job(spark, folder, target=target).collect()))
+        assert first == again and first, job.__name__
