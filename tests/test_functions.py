@@ -68,3 +68,18 @@ def test_window_start_boundaries_and_offsets(spark):
     t = 1748879999999
     start = spark.range(1).select(window_start(F.lit(t), day, -8 * 3_600_000)).first()[0]
     assert start == 1748793600000
+
+
+def test_strict_parsing_fails_on_the_first_bad_record(spark, data_root):
+    import os
+
+    import pytest
+
+    from eventide.plans import ingest
+    from eventide.sources import topic
+
+    with pytest.raises(topic.BadRecordError):
+        ingest.parse_click_lines(spark, os.path.join(data_root, "odd"), strict=True)
+    clean = spark.createDataFrame([(0, 1, "a, ./x, 1000")], "kpartition int, koffset bigint, value string")
+    parsed = topic.require_all_valid(topic.parse_records(clean))
+    assert [tuple(r) for r in parsed.collect()] == [(0, 1, "a", "./x", 1000, None)]
