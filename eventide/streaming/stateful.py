@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators.scan import Agg, running
-from eventide.streaming.runner import StreamRun, run_until_done
+from eventide.streaming.runner import StreamRun, ddl_fields, run_until_done
 from eventide.streaming.topics import read_batches
 
 COUNT_SCHEMA = "seq bigint, user_key string, n bigint"
@@ -123,21 +123,6 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
     return read_batches(spark, out_root, LEADER_SCHEMA)
 
 
-def _ddl_fields(schema: str) -> list[str]:
-    """The ``name type`` parts of a DDL schema, split at top-level commas only."""
-    parts, depth, start = [], 0, 0
-    for i, ch in enumerate(schema + ","):
-        if ch in "(<":
-            depth += 1
-        elif ch in ")>":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            if schema[start:i].strip():
-                parts.append(schema[start:i].strip())
-            start = i + 1
-    return parts
-
-
 def _plain(value):
     """Plain Python values (state must not hold numpy scalars or arrays)."""
     if isinstance(value, np.generic):
@@ -157,7 +142,7 @@ def stream_running_fold(stream: DataFrame, key: str, order: list[str], values: l
     of later micro-batches must come later in ``order``.  ``schema`` is the
     DDL of ``key, *order, *values``; the first row of a key is its own value.
     """
-    state_schema = ", ".join(part for part in _ddl_fields(schema)
+    state_schema = ", ".join(part for part in ddl_fields(schema)
                              if part.split()[0].strip("`") in values)
 
     def run(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.functions.render import render_event
 from eventide.sources import topic
-from eventide.streaming.runner import StreamRun, run_until_done
+from eventide.streaming.runner import StreamRun, ddl_fields, run_until_done
 
 CLICK_TABLE_COLS = ["kpartition", "koffset", "ingest_ts", "user_key", "url", "ts_ms"]
 CLICK_TABLE_SCHEMA = ("kpartition int, koffset bigint, ingest_ts timestamp, user_key string, "
@@ -37,7 +37,7 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All committed batch folders under ``root`` (empty if none yet)."""
     try:
         return spark.read.schema(schema).parquet(root).select(
-            *[f.split(" ")[0] for f in schema.split(", ")])
+            *[part.split()[0].strip("`") for part in ddl_fields(schema)])
     except Exception as err:  # the folder does not exist before the first batch
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
