@@ -25,6 +25,8 @@ from eventide.session import cut_lineage
 
 #: Fingerprints that a task compares with each other at once; larger buckets are dealt in tiles.
 TILE = 4096
+#: Fingerprints of small buckets that are compared together.
+POOL = 1024
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -68,7 +70,7 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
 
 
 def within_radius(queries: np.ndarray, planes: np.ndarray, radius: int,
-                  block: int = 64) -> Iterator[tuple[int, np.ndarray]]:
+                  block: int = 256) -> Iterator[tuple[int, np.ndarray]]:
     """For each query its index and a mask, packed like a plane, of the values within ``radius`` bits.
 
     The distances are counted in bit slices: ``low`` holds the counters' binary
@@ -159,6 +161,34 @@ def partings(rows: int, radius: int, bucket: int = 256) -> list[list[int]]:
     return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
 
 
+def tile_pairs(rows: pd.DataFrame, pool: int = POOL) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of fingerprint groups to compare; a group paired with itself comes as one array twice.
+
+    Small buckets are pooled, as a comparison costs little more for a thousand
+    values than for ten.  What is close across buckets is a link too.
+    """
+    rows = rows.sort_values(["part", "bits", "low", "high"], kind="stable")
+    keys, values = rows[["part", "bits", "low", "high"]].to_numpy(), rows["fingerprint"].to_numpy()
+    tiles = rows["tile"].to_numpy()
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+    pooled = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)], strict=True):
+        low, high = keys[start, 2:]
+        if low != high:
+            of = tiles[start:end]
+            left, right = values[start:end][of == low], values[start:end][of == high]
+            if len(left) and len(right):
+                yield left, right
+        elif end - start > 1:
+            pooled.append(values[start:end])
+            if sum(map(len, pooled)) >= pool:
+                whole, pooled = np.unique(np.concatenate(pooled)), []
+                yield whole, whole
+    if pooled:
+        whole = np.unique(np.concatenate(pooled))
+        yield whole, whole
+
+
 def links(prints: DataFrame, radius: int = 4, tile: int = TILE) -> DataFrame:
     """``a, b`` links that connect all distinct fingerprints within ``radius`` bits.
 
@@ -167,7 +197,8 @@ def links(prints: DataFrame, radius: int = 4, tile: int = TILE) -> DataFrame:
     tiles is a task of its own, so a bucket with a large share of all values is
     spread over many tasks.
     """
-    masks = partings(prints.count(), radius)
+    rows = prints.count()
+    masks = partings(rows, radius)
     keyed = prints.select("fingerprint", F.posexplode(F.array(*map(F.lit, masks))).alias("part", "mask"))
     keyed = keyed.select("fingerprint", "part",
                          F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
@@ -180,22 +211,15 @@ def links(prints: DataFrame, radius: int = 4, tile: int = TILE) -> DataFrame:
              .select("fingerprint", "part", "bits", (F.col("own") <= F.col("other")).alias("first"),
                      F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                      F.col("own").alias("tile")))
-    # Many small buckets share a task's call; a group holds whole tile pairs.
-    groups = max(64, math.ceil(prints.count() * len(masks) / (tile * 16)))
+    groups = math.ceil((rows + 1) * len(masks) / (tile * 2))
     spread = F.pmod(F.xxhash64("part", "bits", "low", "high"), F.lit(groups))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = ["part", "bits", "low", "high"]
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for (_, _, low, high), group in rows.groupby(keys, sort=False):
-            if len(group) > 1:
-                values, tiles = group["fingerprint"].to_numpy(), group["tile"].to_numpy()
-                left = values[tiles == low]
-                right = left if low == high else values[tiles == high]
-                if len(left) and len(right):
-                    found.append(bucket_links(left, right, radius))
+        for left, right in tile_pairs(rows):
+            found.append(bucket_links(left, right, radius))
         a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pd.DataFrame({"a": a, "b": b})
+        return pd.DataFrame({"a": a, "b": b})[a != b]
 
     return (dealt.withColumn("group", spread).groupBy("group")
             .applyInPandas(compare, "a bigint, b bigint").distinct())
