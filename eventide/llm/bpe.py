@@ -12,11 +12,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,9 @@ class Vocabulary:
         self._prepare()
 
     def _prepare(self) -> None:
-        self.token = {rank: token for token, rank in self.ranks.items()}
+        self.token = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            self.token[rank] = token
         self.longest = max(map(len, self.ranks), default=0)
         self._pairs: dict[tuple[int, int], bool] = {}
         self._spines: dict[int, dict[bytes, list]] = {0: {}, -1: {}}
@@ -255,11 +258,16 @@ class Encoder:
 
     def _prepare(self) -> None:
         self.pieces = _Pieces(self.vocabulary)
-        self.decimal = {i: str(i) for i in self.vocabulary.token}
+        self.decimal = list(map(str, range(len(self.vocabulary.token))))
 
     def encode(self, text: str | None) -> list[int]:
-        text = text or ""
-        return list(chain.from_iterable(map(self.pieces.__getitem__, splitter(text).findall(text))))
+        return list(self._tokens(text or ""))
+
+    def encode_array(self, text: str | None) -> np.ndarray:
+        return np.fromiter(self._tokens(text or ""), np.int32)
+
+    def _tokens(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self.pieces.__getitem__, splitter(text).findall(text)))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.vocabulary.token.__getitem__, ids))
@@ -312,10 +320,9 @@ def token_ids(spark: SparkSession, encoder: Encoder, text: str = "text") -> Colu
 
     def run(texts: pa.Array) -> pa.Array:
         ids, ends = [], [0]
-        for value in texts:
-            found = np.array(shared.value.encode(value.as_py()), np.int32)
-            ids.append(found)
-            ends.append(ends[-1] + len(found))
+        for text in texts.to_pylist():
+            ids.append(shared.value.encode_array(text))
+            ends.append(ends[-1] + len(ids[-1]))
         flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
@@ -333,12 +340,21 @@ def encode(docs: DataFrame, encoder: Encoder, text: str = "text",
     return docs.withColumn(out, token_ids(docs.sparkSession, encoder, text))
 
 
+def id_lists(rows: pa.Array) -> Iterator[list[int]]:
+    """The rows of an id array as lists, an empty one for null."""
+    sizes = pa.compute.fill_null(pa.compute.list_value_length(rows), 0).to_numpy()
+    flat, end = rows.flatten().to_numpy(), 0
+    for size in sizes.tolist():
+        yield flat[end:end + size].tolist()
+        end += size
+
+
 def decoded(spark: SparkSession, encoder: Encoder, ids: Column) -> Column:
     """The bytes that a column of token ids stands for; null gives no bytes."""
     shared = spark.sparkContext.broadcast(encoder)
 
     def run(rows: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x or ()) for x in rows.to_pylist()], pa.binary())
+        return pa.array([shared.value.decode(x) for x in id_lists(rows)], pa.binary())
 
     run.__annotations__ = {"rows": pa.Array, "return": pa.Array}
     return arrow_udf(run, returnType="binary")(ids)
@@ -350,8 +366,7 @@ def round_trip_digests(spark: SparkSession, encoder: Encoder, ids: Column) -> Co
 
     def run(rows: pa.Array) -> pa.Array:
         coder, found = shared.value, []
-        for row in rows:
-            tokens = row.as_py() or []
+        for tokens in id_lists(rows):
             words = " ".join(map(coder.decimal.__getitem__, tokens))
             found.append((len(tokens), hashlib.sha256(words.encode()).hexdigest(),
                           hashlib.sha256(coder.decode(tokens)).hexdigest()))

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from eventide.session import cut_lineage
 #: Bytes of text in a page, and of corpus text for each group.
 PAGE, GROUP = 2 << 20, 4 << 20
 #: Bytes that are hashed for an anchor; each string has ``length - ANCHOR + 1`` candidates.
-ANCHOR = 24
+ANCHOR = 16
 #: Segment bytes that are sorted at once, about 60 bytes of memory each.
 BLOCK = 2 << 20
 #: Never part of UTF-8: the end of a segment, and of a block.
@@ -43,7 +44,7 @@ _TABLE = np.random.default_rng(20).integers(0, 2 ** 63, 256, dtype=np.uint64)
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``ANCHOR`` = 16 + 8 bytes from each position on, in doubling steps."""
+    """A hash of the ``ANCHOR`` bytes from each position on, in doubling steps."""
     def join(a: np.ndarray, b: np.ndarray, odd: int) -> np.ndarray:
         mixed = a * np.uint64(odd)
         mixed ^= mixed >> np.uint64(29)
@@ -53,8 +54,18 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     two = join(_TABLE[data[:-1]], _TABLE[data[1:]], 0xC2B2AE3D27D4EB4F)
     four = join(two[:-2], two[2:], 0x165667B19E3779F9)
     eight = join(four[:-4], four[4:], 0xD6E8FEB86659FD93)
-    sixteen = join(eight[:-8], eight[8:], 0xFF51AFD7ED558CCD)
-    return join(sixteen[:-8], eight[16:], 0xC4CEB9FE1A85EC53)
+    return join(eight[:-8], eight[8:], 0xFF51AFD7ED558CCD)
+
+
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
+def _pack(data: bytes) -> bytes:
+    return _COMPRESSOR.compress(data)
+
+
+def _unpack(data: bytes) -> bytes:
+    return _DECOMPRESSOR.decompress(data)
 
 
 def segments(data: np.ndarray, ends: np.ndarray, length: int,
@@ -97,8 +108,8 @@ def _pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = np.cumsum([len(t) for t in texts])
         null = np.array([i is None for i in ids])
         keys = np.array([NO_ID if i is None else i for i in ids], np.int64)
-        return pd.DataFrame({"page": [first + number], "data": [b"".join(texts)], "ends": [ends.tobytes()],
-                             "ids": [keys.tobytes()], "no_id": [null.tobytes()]})
+        return pd.DataFrame({"page": [first + number], "data": [_pack(b"".join(texts))],
+                             "size": [size], "ends": [ends.tobytes()], "ids": [keys.tobytes()], "no_id": [null.tobytes()]})
 
     for batch in batches:
         for key, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
@@ -117,9 +128,10 @@ class _Page:
 
     def __init__(self, row: pd.Series, groups: int, length: int):
         self.number = row["page"]
-        self.data = np.frombuffer(row["data"], np.uint8)
+        self.text = _unpack(row["data"])
         self.ends, self.ids = np.frombuffer(row["ends"], np.int64), np.frombuffer(row["ids"], np.int64)
-        self.anchors, self.starts, self.counts = segments(self.data, self.ends, length)
+        self.anchors, self.starts, self.counts = segments(
+            np.frombuffer(self.text, np.uint8), self.ends, length)
         self.group = (self.anchors % np.uint64(groups)).astype(np.int64)
         self.by_group = np.argsort(self.group, kind="stable")
         self.bounds = np.searchsorted(self.group[self.by_group], np.arange(groups + 1))
@@ -155,7 +167,8 @@ def _send_segments(groups: int, length: int):
         found = []
         repeated = dict(zip(answers["group"], answers["repeated"], strict=True))
         for _, row in pages.iterrows():
-            page, data = _Page(row, groups, length), row["data"]
+            page = _Page(row, groups, length)
+            data = page.text
             owner = page.ids[np.searchsorted(page.ends, page.starts, side="right")]
             for group, members in page.members():
                 bits = np.unpackbits(np.frombuffer(repeated[group], np.uint8), count=len(members))
@@ -166,7 +179,7 @@ def _send_segments(groups: int, length: int):
                 starts = page.starts[members]
                 which = [known.setdefault(data[a:b], len(known)) for a, b in
                          zip(starts.tolist(), (starts + page.counts[members] + length - 1).tolist(), strict=True)]
-                found.append((group, page.number, bytes([END]).join([*known, b""]),
+                found.append((group, page.number, _pack(bytes([END]).join([*known, b""])),
                               np.array(which, np.int32).tobytes(), starts.tobytes(), owner[members].tobytes()))
         return pd.DataFrame(found, columns=["group", "page", "texts", "which", "starts", "owners"])
     return run
@@ -192,7 +205,8 @@ def _find_strings(length: int):
         known: dict[bytes, int] = {}
         which, sent = [], []
         for _, row in rows.iterrows():
-            numbers = np.array([known.setdefault(t, len(known)) for t in row["texts"].split(bytes([END]))[:-1]])
+            texts = _unpack(row["texts"]).split(bytes([END]))[:-1]
+            numbers = np.array([known.setdefault(t, len(known)) for t in texts])
             sent.append(numbers[np.frombuffer(row["which"], np.int32)])
         which = np.concatenate(sent)
         owners = np.concatenate([np.frombuffer(x, np.int64) for x in rows["owners"]])
@@ -220,7 +234,8 @@ def _cut(length: int):
     def run(pages: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, row in pages.iterrows():
-            data, ends = np.frombuffer(row["data"], np.uint8), np.frombuffer(row["ends"], np.int64)
+            text, ends = _unpack(row["data"]), np.frombuffer(row["ends"], np.int64)
+            data = np.frombuffer(text, np.uint8)
             change = np.zeros(len(data) + 1, np.int32)
             for runs in answers["runs"]:
                 starts, stops = np.frombuffer(runs, np.int64).reshape(-1, 2).T
@@ -233,7 +248,7 @@ def _cut(length: int):
                 part = gone[a:b]
                 n_spans = int(part[:1].sum() + (part[1:] & ~part[:-1]).sum())
                 found.append((None if no_id else key, b - a, int(part.sum()), n_spans,
-                              data[a:b][~part].tobytes() if n_spans else row["data"][a:b]))
+                              data[a:b][~part].tobytes() if n_spans else text[a:b]))
         out = pd.DataFrame(found, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
         return out.astype({"doc_id": "Int64"})
     return run
@@ -253,8 +268,8 @@ def remove(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str
         raise ValueError(f"length must be at least {ANCHOR}")
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     pages = cut_lineage(rows.mapInPandas(
-        _pages, "page bigint, data binary, ends binary, ids binary, no_id binary"), "pages")
-    size = pages.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+        _pages, "page bigint, data binary, size bigint, ends binary, ids binary, no_id binary"), "pages")
+    size = pages.agg(F.sum("size")).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP))
     anchors = pages.mapInPandas(_send_anchors(groups, length), "group int, page bigint, anchors binary")
     repeated = anchors.groupBy("group").applyInPandas(
