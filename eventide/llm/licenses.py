@@ -108,7 +108,8 @@ def find(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
               .withColumn("group", F.sum("opens").over(near)))
     spans = groups.groupBy(*key, "group", "label", "exact", "grams").agg(
         F.min("start").alias("start"), F.max("start").alias("last"),
-        F.least(F.lit(1.0), F.sum("votes") / F.col("grams")).alias("share"))
+        F.when(F.col("template").isNotNull(), F.least(F.lit(1.0), F.sum("votes") / F.col("grams")))
+        .alias("share"))
     sure = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(coverage)
     first = F.greatest(F.lit(0), F.col("start"))
     place = F.when(sure, F.struct(first.alias("start"), (F.col("last") + F.col("grams") + GRAM - 1).alias("end"),
