@@ -86,14 +86,14 @@ class FactorisationMachine:
         index, values = (np.concatenate(x) for x in zip(*rows, strict=True))
         return 1 / (1 + np.exp(-np.clip(self._sums(index, values, starts)[0], -30, 30)))
 
-    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12,
+    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 300,
             step: float = 0.1, decay: float = 1e-5, batch: int = 256, seed: int = 7) -> FactorisationMachine:
-        """Adaptive gradient descent on the logistic loss, in shuffled batches."""
+        """Adaptive gradient descent on the logistic loss: ``steps`` shuffled batches, whatever the sample."""
         random = np.random.default_rng(seed)
         mean = np.clip(labels.mean(), 0.01, 0.99)
         self.bias = float(np.log(mean / (1 - mean)))
         seen_w, seen_v, seen_b = np.full_like(self.weights, 1e-6), np.full_like(self.factors, 1e-6), 1e-6
-        for _ in range(epochs):
+        for _ in range(-(-steps // -(-len(rows) // batch))):
             order = random.permutation(len(rows))
             for at in range(0, len(order), batch):
                 part = order[at:at + batch]
