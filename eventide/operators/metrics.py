@@ -24,15 +24,15 @@ def url_views(clicks: DataFrame, size_ms: int = 10_000) -> DataFrame:
 def user_mean_time(clicks: DataFrame, size_ms: int = 10_000) -> DataFrame:
     """``user_key, window bounds, n, mean_ts_ms``: floor of the mean event time.
 
-    The sum is taken over offsets from the window start as a decimal, so it
-    cannot overflow however many rows a window holds.
+    The sum is taken over offsets from the window start, which are small, and
+    divided as integers, so it is exact however many rows a window holds.
     """
     kept = clicks.where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
     offsets = assign_tumbling(kept, "ts_ms", size_ms).withColumn(
-        "_off", (F.col("ts_ms") - F.col(START)).cast("decimal(38,0)"))
+        "_off", F.col("ts_ms") - F.col(START))
     agg = offsets.groupBy("user_key", START, END).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_off").alias("_sum"))
-    mean = F.col(START) + F.floor(F.col("_sum") / F.col("n")).cast("bigint")
+    mean = F.col(START) + F.expr("_sum div n")
     return agg.select("user_key", START, END, "n", mean.alias("mean_ts_ms"))
 
 

@@ -111,7 +111,7 @@ def _fold(rows: pd.DataFrame, values: list[str], fn, start=None) -> list[tuple]:
 
 
 def fold_running(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                 fn: Callable[[tuple, tuple], tuple], *, associative: bool = True,
+                 fn: Callable[[tuple, tuple], tuple], *, associative: bool = False,
                  rows_per_block: int | None = None) -> DataFrame:
     """Fold ``values`` per key in ``order`` with ``fn(acc, row)``; one output row per input row.
 
@@ -120,7 +120,8 @@ def fold_running(df: DataFrame, keys: list[str], order: list[str], values: list[
     ``associative=True`` the key's rows are cut into blocks of ``order[0]``:
     each block is folded on its own, the blocks' totals are folded per key,
     and ``fn(carry, row_acc)`` joins the two, so no task folds more than one
-    block of one key.  A non-associative ``fn`` folds each key in one task.
+    block of one key.  By default ``fn`` may be any function, and each key is
+    folded in one task, row by row, at every input size.
     """
     cols = [*keys, *order, *values]
     schema = df.select(*cols).schema

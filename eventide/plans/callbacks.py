@@ -94,7 +94,7 @@ def udf_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """
     clicks = (tables.clicks(spark, folder, "seq", "user_key").where(F.col("user_key").isNotNull())
               .withColumn("n", F.lit(1).cast("bigint")))
-    return udf.fold_running(clicks, ["user_key"], ["seq"], ["n"], add_counts).select(
+    return udf.fold_running(clicks, ["user_key"], ["seq"], ["n"], add_counts, associative=True).select(
         "seq", "user_key", "n")
 
 

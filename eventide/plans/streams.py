@@ -2,9 +2,10 @@
 
 Each job reads its tables as file streams, runs with the available-now
 trigger and checkpoints into a new folder under the shared folder (or
-``target``); it returns the committed output as a table.  Window jobs append
-an end-of-input marker so the windows of the last watermark delay close when
-the input ends.
+``target``); it returns the committed output as a table.  Window jobs emit each
+window once when the watermark passes it.  Those that are still open when the
+input ends are read from the query's state, which stays as it is: a later run
+with the same ``target`` goes on with new files.
 """
 
 from __future__ import annotations
@@ -21,20 +22,18 @@ from eventide.sinks import keyvalue
 from eventide.sources import tables, topic
 from eventide.streaming import lateness as stream_lateness
 from eventide.streaming import stateful
-from eventide.streaming.runner import StreamRun, read_parquet, run_until_done, to_parquet
-from eventide.streaming.sources import END_OF_INPUT_KEY, end_of_input, table_stream
-from eventide.streaming.topics import dedup_records, read_batches
+from eventide.streaming.runner import StreamRun, open_groups, read_parquet, run_until_done, to_parquet
+from eventide.streaming.sources import table_stream
+from eventide.streaming.topics import read_batches, showable
 
 # No row in the tables is later than this, so nothing is dropped as late.
 WATERMARK_DELAY = "4 days"
+JOIN_BUCKET_MS = 15_000
 CLICK_COLS = ["seq", "user_key", "url", "ts_ms"]
 
 
-def _clicks(spark: SparkSession, folder: str, run: StreamRun, marker_key: dict | None) -> DataFrame:
-    s = table_stream(spark, folder, "click_events").select(*CLICK_COLS)
-    if marker_key is not None:
-        s = end_of_input(spark, s, run.sub("end-of-input"), key_values=marker_key)
-    return s
+def _clicks(spark: SparkSession, folder: str) -> DataFrame:
+    return table_stream(spark, folder, "click_events").select(*CLICK_COLS)
 
 
 def _window_bounds(window_col: str = "window") -> list:
@@ -45,14 +44,16 @@ def _window_bounds(window_col: str = "window") -> list:
 def stream_url_views(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Views per url per 10 s window, each window emitted once when it closes."""
     run = StreamRun(spark, "stream-url-views", base=target)
-    clicks = _clicks(spark, folder, run, {"url": END_OF_INPUT_KEY, "seq": -1})
+    clicks = _clicks(spark, folder)
     views = (clicks.where(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
              .withColumn("ts", event_time("ts_ms")).withWatermark("ts", WATERMARK_DELAY)
              .groupBy("url", F.window("ts", "10 seconds"))
              .agg(F.count(F.lit(1)).alias("views"))
              .select("url", *_window_bounds(), "views"))
     run_until_done(to_parquet(views, run.data, run.checkpoint))
-    return read_parquet(spark, run.data, "url string, window_start_ms bigint, window_end_ms bigint, views bigint")
+    closed = read_parquet(spark, run.data, "url string, window_start_ms bigint, window_end_ms bigint, views bigint")
+    still_open = open_groups(spark, run.checkpoint).select("key.url", *_window_bounds("key.window"), "value.count")
+    return closed.union(still_open)
 
 
 def stream_unique_visitors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def stream_unique_visitors(spark: SparkSession, folder: str, target: str | None
     instead of one set per hour.
     """
     run = StreamRun(spark, "stream-unique-visitors", base=target)
-    clicks = _clicks(spark, folder, run, {"user_key": END_OF_INPUT_KEY, "seq": -1})
+    clicks = _clicks(spark, folder)
     per_user = (clicks.where(F.col("ts_ms").isNotNull())
                 .withColumn("ts", event_time("ts_ms")).withWatermark("ts", WATERMARK_DELAY)
                 .groupBy(F.window("ts", "1 hour"), "user_key")
@@ -73,7 +74,11 @@ def stream_unique_visitors(spark: SparkSession, folder: str, target: str | None
               .agg(F.sum("clicks").alias("pv"), F.count("user_key").alias("uv"))
               .select(*_window_bounds(), "pv", "uv"))
     run_until_done(to_parquet(hourly, run.data, run.checkpoint))
-    return read_parquet(spark, run.data, "window_start_ms bigint, window_end_ms bigint, pv bigint, uv bigint")
+    closed = read_parquet(spark, run.data, "window_start_ms bigint, window_end_ms bigint, pv bigint, uv bigint")
+    users = open_groups(spark, run.checkpoint, 1).select("key.*", "value.count")
+    hours = open_groups(spark, run.checkpoint, 0).select("key.window", "value.sum", "value.count")
+    still_open = users.groupBy("window").agg(F.sum("count"), F.count("user_key")).union(hours)
+    return closed.union(still_open.toDF("window", "pv", "uv").select(*_window_bounds(), "pv", "uv"))
 
 
 STREAM_UNIQUE_VISITORS_SQL = """
@@ -88,21 +93,22 @@ def stream_window_sum(spark: SparkSession, folder: str, target: str | None = Non
     """Count and 64-bit sum of the readings per 10 s window on a stream."""
     run = StreamRun(spark, "stream-window-sum", base=target)
     numbers = table_stream(spark, folder, "timed_numbers").select("seq", "ts_ms", "num")
-    numbers = end_of_input(spark, numbers, run.sub("end-of-input"), key_values={"seq": -1, "num": 0})
     sums = (numbers.where(F.col("ts_ms").isNotNull() & F.col("num").isNotNull())
             .withColumn("ts", event_time("ts_ms")).withWatermark("ts", WATERMARK_DELAY)
             .groupBy(F.window("ts", "10 seconds"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("num").cast("bigint")).alias("total"))
             .select(*_window_bounds(), "n", "total"))
     run_until_done(to_parquet(sums, run.data, run.checkpoint))
-    return read_parquet(spark, run.data, "window_start_ms bigint, window_end_ms bigint, n bigint, total bigint")
+    closed = read_parquet(spark, run.data, "window_start_ms bigint, window_end_ms bigint, n bigint, total bigint")
+    return closed.union(open_groups(spark, run.checkpoint).select(
+        *_window_bounds("key.window"), "value.count", "value.sum"))
 
 
 def stream_user_sessions(spark: SparkSession, folder: str, target: str | None = None,
                          gap: str = "100 seconds") -> DataFrame:
     """Per-user sessions on a stream, each emitted once after it closes."""
     run = StreamRun(spark, "stream-user-sessions", base=target)
-    clicks = _clicks(spark, folder, run, {"user_key": END_OF_INPUT_KEY, "seq": -1})
+    clicks = _clicks(spark, folder)
     sessions = (clicks.where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
                 .withColumn("ts", event_time("ts_ms")).withWatermark("ts", WATERMARK_DELAY)
                 .groupBy("user_key", F.session_window("ts", gap).alias("session"))
@@ -110,28 +116,37 @@ def stream_user_sessions(spark: SparkSession, folder: str, target: str | None =
                 .select("user_key", F.unix_millis(F.col("session.start")).alias("session_start_ms"),
                         F.unix_millis(F.col("session.end")).alias("session_end_ms"), "n"))
     run_until_done(to_parquet(sessions, run.data, run.checkpoint))
-    return read_parquet(spark, run.data,
-                        "user_key string, session_start_ms bigint, session_end_ms bigint, n bigint")
+    closed = read_parquet(spark, run.data,
+                          "user_key string, session_start_ms bigint, session_end_ms bigint, n bigint")
+    return closed.union(open_groups(spark, run.checkpoint).select(
+        "value.user_key", F.unix_millis("value.session_window.start"), F.unix_millis("value.session_window.end"),
+        "value.count"))
 
 
 def stream_interval_join(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Orders joined to the user's clicks from -5 s to +10 s, as two streams.
 
     Both sides carry a watermark, so Spark drops buffered rows once no future
-    row of the other side can fall in their range.
+    row of the other side can fall in their range.  The join key holds a time
+    bucket next to the user: an order looks into the one or two buckets that its
+    range touches, so a busy user's rows are spread and not all compared.
     """
     run = StreamRun(spark, "stream-interval-join", base=target)
     orders = (table_stream(spark, folder, "shop_orders").select("order_id", "user_key", "ts_ms")
               .where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
               .select("order_id", F.col("user_key").alias("o_user"), F.col("ts_ms").alias("order_ts_ms"),
                       event_time("ts_ms").alias("o_ts"))
-              .withWatermark("o_ts", WATERMARK_DELAY))
+              .withWatermark("o_ts", WATERMARK_DELAY)
+              .withColumn("o_bucket", F.explode(F.sequence(
+                  F.floor((F.col("order_ts_ms") - 5_000) / JOIN_BUCKET_MS),
+                  F.floor((F.col("order_ts_ms") + 10_000) / JOIN_BUCKET_MS)))))
     clicks = (table_stream(spark, folder, "click_events").select(*CLICK_COLS)
               .where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
               .select(F.col("seq").alias("click_seq"), F.col("user_key").alias("c_user"), "url",
-                      F.col("ts_ms").alias("click_ts_ms"), event_time("ts_ms").alias("c_ts"))
+                      F.col("ts_ms").alias("click_ts_ms"), event_time("ts_ms").alias("c_ts"),
+                      F.floor(F.col("ts_ms") / JOIN_BUCKET_MS).alias("c_bucket"))
               .withWatermark("c_ts", WATERMARK_DELAY))
-    cond = ((F.col("o_user") == F.col("c_user"))
+    cond = ((F.col("o_user") == F.col("c_user")) & (F.col("o_bucket") == F.col("c_bucket"))
             & (F.col("c_ts") >= F.col("o_ts") - F.expr("INTERVAL 5 SECONDS"))
             & (F.col("c_ts") <= F.col("o_ts") + F.expr("INTERVAL 10 SECONDS")))
     pairs = orders.join(clicks, cond, "inner").select(
@@ -151,17 +166,20 @@ def stream_cogroup_window(spark: SparkSession, folder: str, target: str | None =
     clicks = (table_stream(spark, folder, "click_events")
               .select("user_key", "ts_ms", F.lit(None).cast("string").alias("_oid"),
                       F.col("seq").alias("_cseq")))
-    both = end_of_input(spark, orders.unionByName(clicks), run.sub("end-of-input"),
-                        key_values={"user_key": END_OF_INPUT_KEY})
-    grouped = (both.where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
+    # Each member is a group of its own, so a busy window is spread out and its members can be read while open.
+    members = (orders.unionByName(clicks).where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
                .withColumn("ts", event_time("ts_ms")).withWatermark("ts", WATERMARK_DELAY)
-               .groupBy("user_key", F.window("ts", size))
-               .agg(F.collect_list("_oid").alias("_o"), F.collect_list("_cseq").alias("_c"))
-               .select("user_key", *_window_bounds(), F.sort_array("_o").alias("order_ids"),
-                       F.sort_array("_c").alias("click_seqs")))
-    run_until_done(to_parquet(grouped, run.data, run.checkpoint))
-    return read_parquet(spark, run.data, "user_key string, window_start_ms bigint, window_end_ms bigint, "
-                                         "order_ids array<string>, click_seqs array<bigint>")
+               .groupBy("user_key", F.window("ts", size), "_oid", "_cseq").agg(F.count(F.lit(1)).alias("n"))
+               .select("user_key", *_window_bounds(), "_oid", "_cseq", "n"))
+    run_until_done(to_parquet(members, run.data, run.checkpoint))
+    closed = read_parquet(spark, run.data, "user_key string, window_start_ms bigint, window_end_ms bigint, "
+                                           "_oid string, _cseq bigint, n bigint")
+    both = closed.union(open_groups(spark, run.checkpoint).select(
+        "key.user_key", *_window_bounds("key.window"), "key._oid", "key._cseq", "value.count"))
+    listed = lambda c: F.sort_array(F.flatten(F.collect_list(
+        F.when(F.col(c).isNotNull(), F.array_repeat(c, F.col("n").cast("int"))))))
+    return both.groupBy("user_key", START, END).agg(listed("_oid").alias("order_ids"),
+                                                    listed("_cseq").alias("click_seqs"))
 
 
 def stream_word_count(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -220,12 +238,11 @@ FROM click_events
 def _run_allowed_lateness(spark: SparkSession, folder: str, target: str | None):
     run = StreamRun(spark, "stream-allowed-lateness", base=target)
     records = table_stream(spark, folder, "click_feed").select("kpartition", "koffset", "ingest_ts", "value")
-    parsed = topic.parse_records(dedup_records(records),
-                                 keep=["kpartition", "koffset", "ingest_ts", "value"])
+    parsed = showable(topic.parse_records(records, keep=["kpartition", "koffset", "ingest_ts", "value"]))
     clicks = parsed.withColumn("_arrival", F.unix_micros("ingest_ts"))
     result = stream_lateness.run_allowed_lateness(
         spark, clicks, run, order=["_arrival", "kpartition", "koffset"],
-        reject_column="reject_reason")
+        reject_column="reject_reason", records=True)
     return run, result
 
 

@@ -19,7 +19,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as a stream that picks up new files as they appear."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "value")

@@ -42,6 +42,17 @@ def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> Str
     return query
 
 
+def open_groups(spark: SparkSession, checkpoint: str, operator: int = 0) -> DataFrame:
+    """What a stopped query still keeps in its state: ``key`` and ``value`` of each open window.
+
+    A watermark only moves with new rows, so the windows of the last delay stay
+    open when the input ends.  Reading them from the state gives their counts so
+    far and leaves the query as it is, ready to go on with later input.
+    ``operator`` numbers the query's aggregations from the last one.
+    """
+    return spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+
+
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """The committed output of a file sink (only files listed in its log)."""
     return spark.read.schema(schema).parquet(path)

@@ -1,50 +1,27 @@
-"""Streaming inputs: parquet tables replayed as streams, and end-of-input markers."""
+"""Streaming inputs: parquet tables and folders of parquet files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Event time of the end-of-input marker: 9999-12-31 00:00:00 UTC, later than
-# any real event plus any watermark delay, and still a valid timestamp.
-END_OF_INPUT_MS = 253_402_214_400_000
-# Key of the end-of-input marker; it sorts before any printable key.
-END_OF_INPUT_KEY = "\u0000end-of-input"
+# Input that one micro-batch takes at most; a larger file is a batch of its own.
+MAX_BYTES_PER_TRIGGER = 4 << 30
 
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet table ``<folder>/<name>.parquet`` (and later files of that name)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """Stream the table ``<folder>/<name>.parquet``, a file or a folder that gets new files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    # As a pattern, the path may also be a single file.
+    return folder_stream(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema, max_files_per_trigger)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every parquet file that appears in ``folder``."""
+    """Stream every parquet file that appears in ``folder``, a bounded amount at a time."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     return reader.parquet(folder)
-
-
-def end_of_input(spark: SparkSession, stream: DataFrame, folder: str, ts: str = "ts_ms",
-                 key_values: dict | None = None) -> DataFrame:
-    """``stream`` plus a marker row that closes every window when the input ends.
-
-    A bounded input has a last row, but a watermark only moves with new rows,
-    so the windows of the last ``delay`` never close.  The marker carries a
-    far-future event time, which moves the watermark past every real window;
-    its reserved key puts it in a window of its own that never closes, so it
-    never reaches the output.  The marker is written to ``folder`` (a new
-    folder of this run) and read as a second file stream.
-    """
-    values = {c: None for c in stream.columns}
-    values.update(key_values or {})
-    values[ts] = END_OF_INPUT_MS
-    row = spark.createDataFrame([tuple(values[c] for c in stream.columns)], stream.schema)
-    # A restarted run finds its marker already written and keeps it.
-    row.coalesce(1).write.mode("ignore").parquet(folder)
-    return stream.unionByName(folder_stream(spark, folder, stream.schema))

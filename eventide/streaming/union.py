@@ -25,11 +25,10 @@ def with_event_time(clicks: DataFrame, delay: str) -> DataFrame:
 def union_click_streams(events: DataFrame, records: DataFrame, delay: str = "4 days") -> DataFrame:
     """Typed clicks (``source = 'events'``) and parsed topic records (``'feed'``) as one stream.
 
-    Rows with a null time cannot carry event time and are dropped from the
-    stream form; the table form keeps them.
+    Rows with a null time are kept; a watermark does not apply to them.
     """
     typed = events.select(F.lit("events").alias("source"), "user_key", "url", "ts_ms")
     parsed = topic.valid(topic.parse_records(records, keep=[]))
     feed = parsed.select(F.lit("feed").alias("source"), "user_key", "url", "ts_ms")
-    return with_event_time(typed.where(F.col("ts_ms").isNotNull()), delay).unionByName(
+    return with_event_time(typed, delay).unionByName(
         with_event_time(feed, delay))

@@ -15,10 +15,19 @@ def test_blocked_fold_equals_running_count(spark):
     want = running.running_count(df).select("seq", "user_key", "n")
     for rpb in (None, 3, 7):
         got = udf.fold_running(with_one, ["user_key"], ["seq"], ["n"], callbacks.add_counts,
-                               rows_per_block=rpb).select("seq", "user_key", "n")
+                               associative=True, rows_per_block=rpb).select("seq", "user_key", "n")
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_any_function_folds_alike_at_every_size(spark):
+    rows = [(u % 2, i, i) for i, u in enumerate(range(1000))]
+    df = spark.createDataFrame(rows, "k int, seq bigint, n bigint")
+    first_plus_one = lambda acc, row: (acc[0] + 1,)
+    for rows_per_block in (None, 10):
+        got = udf.fold_running(df, ["k"], ["seq"], ["n"], first_plus_one, rows_per_block=rows_per_block)
+        assert {r.k: r.n for r in got.groupBy("k").agg(F.max("n").alias("n")).collect()} == {0: 499, 1: 500}
+
+
 def test_accumulator_equals_builtin_mean(spark):
     rows = [("u", "./x", t) for t in (1000, 1001, 1002, 15000, 15001)] + [("v", "./y", 3)]
     df = rows_table(spark, rows, "user_key string, url string, ts_ms bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import running
 from eventide.streaming import stateful
 from eventide.streaming.runner import StreamRun, read_parquet, run_until_done, to_parquet
-from eventide.streaming.sources import END_OF_INPUT_KEY, end_of_input, folder_stream
+from eventide.streaming.sources import folder_stream
 
 
 def _stage(spark, df, folder, parts):
@@ -53,36 +53,11 @@ def test_running_leader_carries_across_batches(spark, data_root):
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
 
 
-def test_window_counts_close_at_end_of_input_after_restart(spark, data_root):
-    clicks = _clicks(spark, data_root).select("seq", "user_key", "url", "ts_ms")
-    src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
-    _stage(spark, clicks, src, 2)
-    run = StreamRun(spark, "test-url-views")
-
-    def start():
-        s = folder_stream(spark, src, clicks.schema, max_files_per_trigger=1)
-        s = end_of_input(spark, s, run.sub("end-of-input"), key_values={"url": END_OF_INPUT_KEY, "seq": -1})
-        views = (s.where(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
-                 .withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", "4 days")
-                 .groupBy("url", F.window("ts", "10 seconds")).agg(F.count(F.lit(1)).alias("views"))
-                 .select("url", F.unix_millis("window.start").alias("window_start_ms"), "views"))
-        return to_parquet(views, run.data, run.checkpoint)
-
-    run_until_done(start())
-    run_until_done(start())
-    got = read_parquet(spark, run.data, "url string, window_start_ms bigint, views bigint")
-    want = (clicks.where(F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
-            .groupBy("url", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(10000))).alias("window_start_ms"))
-            .agg(F.count(F.lit(1)).alias("views")))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
 def test_allowed_lateness_stream_over_several_batches(spark, data_root):
     from eventide.plans.ingest import PARSED_CLICKS_SQL
     from eventide.plans.streams import ALLOWED_LATENESS_UPDATES_SQL, STREAM_ALLOWED_LATENESS_SQL
     from eventide.sources import topic
     from eventide.streaming import lateness as stream_lateness
-    from eventide.streaming.topics import dedup_records
     from tests.compare import compare, duck
 
     folder = os.path.join(data_root, "odd")
@@ -101,12 +76,11 @@ def test_allowed_lateness_stream_over_several_batches(spark, data_root):
 
     def go():
         records = folder_stream(spark, src, feed.schema, max_files_per_trigger=1)
-        parsed = topic.parse_records(dedup_records(records),
-                                     keep=["kpartition", "koffset", "ingest_ts", "value"])
+        parsed = topic.parse_records(records, keep=["kpartition", "koffset", "ingest_ts", "value"])
         return stream_lateness.run_allowed_lateness(
             spark, parsed.withColumn("_arrival", F.unix_micros("ingest_ts")), run,
             order=["_arrival", "kpartition", "koffset"], reject_column="reject_reason",
-            rows_per_block=500)
+            records=True, rows_per_block=500)
 
     go()
     result = go().select("url", "window_start_ms", "window_end_ms", "views", "revisions")
