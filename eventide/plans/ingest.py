@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import run_dir
 from eventide.sources import generate, tables, topic
 from eventide.streaming import topics as stream_topics
 from eventide.streaming.runner import StreamRun
@@ -21,15 +22,23 @@ def read_click_topic(spark: SparkSession, folder: str) -> DataFrame:
 READ_CLICK_TOPIC_SQL = "SELECT kpartition, koffset, ingest_ts, value FROM click_feed"
 
 
-def parse_click_lines(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def parse_click_lines(spark: SparkSession, folder: str, strict: bool = False,
+                      target: str | None = None) -> DataFrame:
     """Every record parsed into ``user_key, url, ts_ms`` or given a reject reason.
 
-    ``topic.rejects`` of the result is the rejects output (raw value and
-    reason come with ``keep=[..., "value"]``).  ``strict=True`` fails the job
-    on the first unparseable record instead.
+    The rejected records go to the parquet folder ``target`` with their raw value
+    and reason; it must not exist yet and defaults to a new folder under the
+    shared folder.  ``strict=True`` fails the job on the first unparseable record
+    instead.
     """
-    parsed = topic.parse_records(tables.click_feed(spark, folder, "kpartition", "koffset", "value"))
-    return topic.require_all_valid(parsed) if strict else parsed
+    records = tables.click_feed(spark, folder, "kpartition", "koffset", "value")
+    parsed = topic.parse_records(records)
+    if strict:
+        return topic.require_all_valid(parsed)
+    raw = topic.parse_records(records, keep=["kpartition", "koffset", "value"])
+    (topic.rejects(raw).select("kpartition", "koffset", "value", "reject_reason")
+     .write.parquet(target or f"{run_dir(spark, 'parse-clicks')}/rejects"))
+    return parsed
 
 
 # The parsing rules in SQL: split at commas after dropping trailing commas

@@ -132,14 +132,20 @@ def session_funnel(spark: SparkSession, folder: str, gap_ms: int = 100_000) -> D
     A session passes a step when, after the click that passed the previous
     step, it has a click on that step's page (order: event time, then arrival).
     Each step is one aggregate per session over the step's clicks joined to the
-    previous step's time, so no session's clicks are collected in one row.
+    previous step's time, so no session's clicks are collected in one row.  The
+    sessions are found once: their first clicks and those on step pages are stored.
     """
     clicks = tables.clicks(spark, folder, "seq", "user_key", "url", "ts_ms")
     tagged = windows.sessionize(clicks, "user_key", "ts_ms", gap_ms, "seq")
     path = F.split(F.col("url"), "[?]", 2).getItem(0)
     keys = ["user_key", "session_start_ms"]
     moments = tagged.select(*keys, F.struct("ts_ms", "seq").alias("_at"), path.alias("_path"))
-    sessions = tagged.select(*keys).distinct()
+    on_step = F.lit(False)
+    for _, kind, value in FUNNEL_STEPS:
+        on_step |= F.coalesce(_step_matches(F.col("_path"), kind, value), F.lit(False))
+    opening = F.col("_at.ts_ms") == F.col("session_start_ms")
+    moments = cut_lineage(moments.where(on_step | opening), "steps")
+    sessions = moments.select(*keys).distinct()
     reached = sessions
     previous = None
     for name, kind, value in FUNNEL_STEPS:

@@ -20,11 +20,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "eventide",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Create or return a session with the settings the operators assume."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Create or return a session with the settings the operators assume.
+
+    ``shuffle_partitions`` should grow with the cluster and the data, as adaptive
+    execution only merges partitions; by default it stays as Spark has it.
+    """
+    sizes = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                       **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **sizes, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.session import cut_lineage
+
 
 def jdbc_payload(clicks: DataFrame) -> DataFrame:
     """``user_key, url``: the event time is not written; duplicates stay."""
@@ -17,27 +22,46 @@ def append_jdbc(rows: DataFrame, url: str, table: str = "clicks",
     rows.write.jdbc(url=url, table=table, mode="append", properties=properties or {})
 
 
-def stream_append_jdbc(rows: DataFrame, url: str, checkpoint: str, table: str = "clicks",
-                       properties: dict | None = None, batch_table: str | None = None,
-                       available_now: bool = False) -> StreamingQuery:
-    """Append each micro-batch once, even when a batch is retried.
+def missing_rows(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that ``landed`` lacks, as many copies of each as are missing."""
+    wanted = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("_wanted"))
+    there = landed.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("_there")).toDF(
+        *[f"_landed_{i}" for i in range(len(batch.columns))], "_there")
+    same = F.lit(True)
+    for i, column in enumerate(batch.columns):
+        same &= F.col(column).eqNullSafe(F.col(f"_landed_{i}"))
+    lacking = (F.col("_wanted") - F.coalesce("_there", F.lit(0))).cast("int")
+    return (wanted.join(there, same, "left").withColumn("_lacking", lacking).where("_lacking > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_lacking"))).select(*batch.columns))
+
 
-    Every appended row carries its ``batch_id`` in ``batch_table`` (default:
-    ``table``); a retried batch finds its id already present and skips the
-    write, so each batch lands once.
+def append_once(batch: DataFrame, batch_id: int, read: Callable[[int], DataFrame],
+                write: Callable[[DataFrame], None]) -> None:
+    """Append a micro-batch so that each of its rows ends up in the table once.
+
+    The tasks of a JDBC write commit one by one, so a failed write can leave some
+    rows behind.  ``read`` gives the rows that the table has for a batch id, and
+    only those that it lacks are written.
+    """
+    rows = missing_rows(batch, read(batch_id)).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    # Stored first: the write itself must not change what is missing.
+    write(cut_lineage(rows, "append"))
+
+
+def stream_append_jdbc(rows: DataFrame, url: str, checkpoint: str, table: str = "clicks_by_batch",
+                       properties: dict | None = None, available_now: bool = False) -> StreamingQuery:
+    """Append each micro-batch once, even when a batch is retried after half of it was written.
+
+    ``table`` has the columns of ``rows`` and a ``batch_id``.
     """
     props = properties or {}
-    target = batch_table or table
+
+    def read(batch_id: int) -> DataFrame:
+        query = f"(SELECT * FROM {table} WHERE batch_id = {int(batch_id)}) t"
+        return rows.sparkSession.read.jdbc(url=url, table=query, properties=props)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = (spark.read.jdbc(url=url, table=f"(SELECT 1 AS x FROM {target} WHERE batch_id = {int(batch_id)}) t",
-                                properties=props).limit(1).count())
-        if seen:
-            return
-        from pyspark.sql import functions as F
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.jdbc(
-            url=url, table=target, mode="append", properties=props)
+        append_once(batch, batch_id, read, lambda new: append_jdbc(new, url, table, props))
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
