@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, min_blocks_for, plan_blocks, running
+from eventide.operators.scan import Agg, plan_blocks, running
 from eventide.session import cut_lineage
 
 
@@ -46,12 +46,8 @@ def running_leader(clicks: DataFrame, *, rows_per_block: int | None = None) -> D
     The second scan has no key; its per-block carry table is broadcast.
     """
     kept = clicks.where(F.col("user_key").isNotNull()).select("seq", "user_key")
-    # Both scans run over the same seq values: plan the blocks once, for the
-    # keyless one (at least one block per core).
-    plan = plan_blocks(kept, "seq", rows_per_block, min_blocks_for(kept, []))
-    counted = running_count(kept, plan=plan)
-    if plan.large:
-        counted = cut_lineage(counted, "running-counts")
+    plan = plan_blocks(kept, "seq", rows_per_block)  # for both scans
+    counted = cut_lineage(running_count(kept, plan=plan), "running-counts")
     lead = running(counted, [], ["seq"],
                    [Agg("_lead", F.struct(F.col("n"), F.col("seq"), F.col("user_key")), "max")],
                    plan=plan)

@@ -5,39 +5,30 @@ is a window function ``partitionBy(key).orderBy(order)``.  Spark runs each
 window partition in one task, so a key holding a third of all rows, or a scan
 with no key at all, would put that share of the data on a single core.
 
-``running`` splits the order column into value ranges ("blocks") sized from
-the data:
+``running`` cuts the order column at its quantiles into value ranges
+("blocks") of about equally many rows:
 
 1. inside each ``(key, block)`` a window computes the running value;
-2. one row per ``(key, block)`` holds the block's total, read from the last
-   row of step 1 (no extra scan or shuffle: the window output is already
-   clustered on ``(key, block)``);
+2. one row per ``(key, block)`` holds the block's total, read from the window
+   output of step 1, which is already clustered on ``(key, block)``;
 3. a window over those totals gives, per ``(key, block)``, the carry from all
    earlier blocks of the key -- a table of at most ``keys * blocks`` rows;
 4. the carry is joined back on ``(key, block)`` and combined with step 1.
 
-Every task then holds at most one block of one key.  With no key the carry
-table has one row per block, a bound fixed on the driver before the join, so
-it is broadcast; such a scan always gets at least one block per core.  When a
-keyed input fits one block, the plain window is used.
+Every task then holds at most one block of one key.  There is at least one
+block per core, and the steps are the same for every input size.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 4_000_000
-MAX_BLOCKS = 1 << 20
-BROADCAST_MAX_BLOCKS = 1 << 18
-# Histogram resolution used to cut large inputs into equal-count blocks, and
-# the second-level split of the heaviest bins over their own value span.
-MAX_BINS = 1 << 18
-MAX_REFINED_BINS = 64
-SUB_BINS = 1 << 12
 
 BLOCK = "_blk"
 
@@ -56,126 +47,43 @@ class Agg:
 
 
 _FUNCS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+#: A group's last running value, found without an order: running counts and maxima only rise.
+LAST = {"count": F.max, "max": F.max, "min": F.min}
 
 
 @dataclass(frozen=True)
 class BlockPlan:
-    """How the values of the block column map to blocks.
+    """The inner bounds of a column's blocks, ascending; a value on a bound opens a block."""
 
-    Small inputs use equal-width value ranges.  Inputs larger than one block
-    use a histogram: ``lookup`` maps each equal-width bin (``bin_width`` wide)
-    to a block so that blocks hold about equally many rows, whatever the
-    shape of the value distribution.
-    """
-
-    lo: int
-    width: int
-    blocks: int
-    rows: int = 0
-    rows_per_block: int = ROWS_PER_BLOCK
-    bin_width: int = 0
-    lookup: DataFrame | None = field(default=None, compare=False)
-    refined: tuple = ()
+    bounds: tuple[float, ...]
 
     @property
-    def large(self) -> bool:
-        """More rows than one block holds: worth writing intermediates once
-        rather than recomputing them."""
-        return self.rows > self.rows_per_block
-
-    def block_of(self, c: Column) -> Column:
-        return ((c - F.lit(self.lo)) / F.lit(self.width)).cast("bigint") if self.width > 1 \
-            else (c - F.lit(self.lo))
+    def blocks(self) -> int:
+        return len(self.bounds) + 1
 
     def assign(self, df: DataFrame, column: str) -> DataFrame:
         """``df`` with its block number in column ``_blk``."""
-        if self.lookup is None:
-            return df.withColumn(BLOCK, self.block_of(F.col(column)))
-        binned = df.withColumn(_BIN, _bin_of(F.col(column), self.lo, self.bin_width))
-        binned = binned.withColumn(_SUB, _sub_of(F.col(column), F.col(_BIN), self.refined))
-        # The lookup has one row per non-empty bin or sub-bin, a count bounded
-        # on the driver; a left join never drops a row, even an unplanned one.
-        return (binned.join(F.broadcast(self.lookup), on=[_BIN, _SUB], how="left")
-                .drop(_BIN, _SUB))
-
-
-_BIN = "_bin"
-_SUB = "_sub"
+        place = Bucketizer(splits=[-math.inf, *(self.bounds or (0.0,)), math.inf], inputCol="_place", outputCol=BLOCK)
+        placed = place.transform(df.withColumn("_place", F.col(column).cast("double")))
+        return placed.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).drop("_place")
 
 
-def _bin_of(c: Column, lo: int, width: int) -> Column:
-    return ((c - F.lit(lo)) / F.lit(width)).cast("bigint")
-
-
-def _sub_of(c: Column, bin_col: Column, refined: tuple) -> Column:
-    """Sub-bin inside a refined bin (``refined`` holds ``(bin, low, width)``), else -1."""
-    expr = None
-    for b, low, width in refined:
-        sub = ((c - F.lit(low)) / F.lit(width)).cast("bigint")
-        expr = F.when(bin_col == F.lit(b), sub) if expr is None else expr.when(bin_col == F.lit(b), sub)
-    return F.lit(-1).cast("bigint") if expr is None else expr.otherwise(F.lit(-1).cast("bigint"))
+def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None) -> BlockPlan:
+    """Blocks of ``column`` with about ``rows_per_block`` rows each, and at least one per core.
 
+    The bounds are quantiles, exact to a tenth of a block, so values that bunch or
+    lie far off leave the blocks balanced.  Only rows of one value stay together.
+    """
+    values = df.select(F.col(column).cast("double").alias("v"))
+    rows = values.count()
+    blocks = max(math.ceil(rows / (rows_per_block or ROWS_PER_BLOCK)),
+                 min(rows, df.sparkSession.sparkContext.defaultParallelism), 1)
+    shares = [i / blocks for i in range(1, blocks)]
+    return BlockPlan(tuple(sorted(set(values.approxQuantile("v", shares, 0.1 / blocks)))) if shares else ())
 
-def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None,
-                min_blocks: int = 1) -> BlockPlan:
-    """Ranges of ``column`` with about ``rows_per_block`` rows each.
 
-    At least ``min_blocks`` ranges are made when there are that many rows.
-    Reads min, max and count back to the driver.  When there are more rows
-    than one block holds, also reads the non-empty bins of a histogram of at
-    most ``MAX_BINS`` bins and, for the heaviest bins holding more than a
-    block, a second histogram over each one's own value span; blocks of equal
-    row counts are cut from these counts.
-    """
-    rows_per_block = rows_per_block or ROWS_PER_BLOCK
-    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                   F.count(column).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return BlockPlan(0, 1, 1, 0, rows_per_block)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    wanted = max(math.ceil(n / rows_per_block), min(min_blocks, n))
-    blocks = max(1, min(MAX_BLOCKS, wanted, hi - lo + 1))
-    if blocks == 1:
-        return BlockPlan(lo, hi - lo + 1, 1, n, rows_per_block)
-    width = (hi - lo) // blocks + 1
-    if n <= rows_per_block:
-        return BlockPlan(lo, width, math.ceil((hi - lo + 1) / width), n, rows_per_block)
-    c = F.col(column)
-    bin_width = (hi - lo) // min(MAX_BINS, hi - lo + 1) + 1
-    hist = sorted(tuple(r) for r in df.groupBy(_bin_of(c, lo, bin_width).alias(_BIN))
-                  .agg(F.count(F.lit(1)), F.min(c), F.max(c)).collect())
-    target = math.ceil(n / blocks)
-    heavy = sorted((h for h in hist if h[1] > target and h[3] > h[2]), key=lambda h: -h[1])
-    refined = tuple((b, low, (high - low) // SUB_BINS + 1)
-                    for b, _, low, high in heavy[:MAX_REFINED_BINS])
-    subs: dict = {}
-    if refined:
-        bin_col = _bin_of(c, lo, bin_width)
-        rows = (df.where(bin_col.isin([b for b, _, _ in refined]))
-                .groupBy(bin_col.alias(_BIN), _sub_of(c, bin_col, refined).alias(_SUB))
-                .count().collect())
-        for b, sub, count in sorted(tuple(r) for r in rows):
-            subs.setdefault(b, []).append((sub, count))
-    items = []
-    for b, count, _, _ in hist:
-        if b in subs:
-            items.extend((b, sub, cnt) for sub, cnt in subs[b])
-        else:
-            items.append((b, -1, count))
-    triples, seen = [], 0
-    for b, sub, count in items:
-        triples.append((b, sub, seen // target))
-        seen += count
-    lookup = df.sparkSession.createDataFrame(triples, f"{_BIN} bigint, {_SUB} bigint, {BLOCK} bigint")
-    return BlockPlan(lo, width, triples[-1][2] + 1, n, rows_per_block, bin_width, lookup, refined)
-
-
-def min_blocks_for(df: DataFrame, keys: list[str]) -> int:
-    """Without a key a single block is a single task, so use every core."""
-    return 1 if keys else df.sparkSession.sparkContext.defaultParallelism
-
-
-def _combine(how: str, carry: Column, inner: Column) -> Column:
+def combine(how: str, carry: Column, inner: Column) -> Column:
+    """A running value that continues from ``carry``, the value before the first row."""
     if how in ("sum", "count"):
         return (F.when(carry.isNull(), inner).when(inner.isNull(), carry)
                 .otherwise(carry + inner))
@@ -198,51 +106,30 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     computing ``df`` once more just to size them (chained scans pass it on).
     """
     block_on = block_on or order[0]
-    frame_end = Window.currentRow if inclusive else -1
-    if plan is None:
-        plan = plan_blocks(df, block_on, rows_per_block, min_blocks_for(df, keys))
-
-    if plan.blocks == 1:
-        w = (Window.partitionBy(*keys).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, frame_end))
-        return df.select("*", *[_FUNCS[a.how](a.expr).over(w).alias(a.name) for a in aggs])
-
-    base = plan.assign(df, block_on)
-    w = (Window.partitionBy(*keys, BLOCK).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, frame_end))
-    inner_names = [f"_in_{i}" for i in range(len(aggs))]
-    total_names = [f"_tot_{i}" for i in range(len(aggs))]
-    carry_names = [f"_car_{i}" for i in range(len(aggs))]
-    value_names = [f"_val_{i}" for i in range(len(aggs))]
-
-    staged = base.select("*", *[a.expr.alias(v) for a, v in zip(aggs, value_names)])
-    incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [_FUNCS[a.how](F.col(v)).over(w).alias(n)
-            for a, v, n in zip(aggs, value_names, inner_names)]
+    plan = plan or plan_blocks(df, block_on, rows_per_block)
+    w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+
+    staged = plan.assign(df, block_on).select("*", *[a.expr.alias(f"_val_{a.name}") for a in aggs])
+    windowed = staged.select("*", *[_FUNCS[a.how](f"_val_{a.name}").over(upto).alias(f"_upto_{a.name}")
+                                    for a in aggs])
     if not inclusive:
-        cols += [_FUNCS[a.how](F.col(v)).over(incl).alias(t)
-                 for a, v, t in zip(aggs, value_names, total_names)]
-    windowed = staged.select("*", *cols)
-    # A block's total is its last row's inclusive value.  Reading it from the
-    # window output keeps one scan and one shuffle for both branches.
-    last_names = inner_names if inclusive else total_names
-    last_row = F.struct(*[F.col(o) for o in order])
-    totals = windowed.groupBy(*keys, BLOCK).agg(
-        *[F.max_by(F.col(src), last_row).alias(t) for src, t in zip(last_names, total_names)])
-    wc = (Window.partitionBy(*keys).orderBy(BLOCK)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(
-        *keys, BLOCK,
-        *[(F.sum if a.how in ("sum", "count") else _FUNCS[a.how])(F.col(t)).over(wc).alias(c)
-          for a, t, c in zip(aggs, total_names, carry_names)])
-    if not keys and plan.blocks <= BROADCAST_MAX_BLOCKS:
+        windowed = windowed.select("*", *[_FUNCS[a.how](f"_val_{a.name}").over(before).alias(f"_before_{a.name}")
+                                          for a in aggs])
+    totals = windowed.groupBy(*keys, BLOCK).agg(*[
+        (F.sum(f"_val_{a.name}") if a.how == "sum" else LAST[a.how](f"_upto_{a.name}")).alias(f"_total_{a.name}")
+        for a in aggs])
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, BLOCK, *[
+        (F.sum if a.how == "count" else _FUNCS[a.how])(f"_total_{a.name}").over(earlier).alias(f"_carry_{a.name}")
+        for a in aggs])
+    if not keys:  # one row per block, a number known here
         carry = F.broadcast(carry)
-    joined = windowed.join(carry, on=[*keys, BLOCK], how="left")
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        *[_combine(a.how, F.col(c), F.col(n)).alias(a.name)
-          for a, c, n in zip(aggs, carry_names, inner_names)])
-    return out
+    inner = "_upto_" if inclusive else "_before_"
+    return windowed.join(carry, on=[*keys, BLOCK], how="left").select(
+        *df.columns, *[combine(a.how, F.col(f"_carry_{a.name}"), F.col(f"{inner}{a.name}")).alias(a.name)
+                       for a in aggs])
 
 
 def dense_position(df: DataFrame, order: str, name: str = "pos", *,

@@ -135,10 +135,10 @@ def fold_running(df: DataFrame, keys: list[str], order: list[str], values: list[
             out[v] = [a[i] for a in accs]
         return out
 
-    plan = plan_blocks(df, order[0], rows_per_block) if associative else None
-    if plan is None or plan.blocks == 1:
+    if not associative:
         return df.select(*cols).groupBy(*keys).applyInPandas(fold_group, ddl)
 
+    plan = plan_blocks(df, order[0], rows_per_block)
     block_ddl = f"{ddl}, `{BLOCK}` bigint"
     base = plan.assign(df.select(*cols), order[0])
 

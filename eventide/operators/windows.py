@@ -115,9 +115,7 @@ def sliding_count_windows(df: DataFrame, key: str, order: str, size: int, slide:
     """
     kept = df.where(F.col(key).isNotNull()).select(key, order)
     plan = plan_blocks(kept, order, rows_per_block)
-    numbered = number_rows(kept, key, order, plan=plan)
-    if plan.large:
-        numbered = cut_lineage(numbered, "numbered-rows")
+    numbered = cut_lineage(number_rows(kept, key, order, plan=plan), "numbered-rows")
     fired = (numbered.where(F.pmod(F.col("_n"), F.lit(slide)) == 0)
              .withColumn("_first_n", F.greatest(F.col("_n") - F.lit(size - 1), F.lit(1))))
     firsts = numbered.select(F.col(key), F.col("_n").alias("_first_n"),
@@ -147,8 +145,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
     plan = plan_blocks(kept, ts, rows_per_block)
     prev = running(kept, [key], order, [Agg("_prev_end", F.col(end), "max")],
                    inclusive=False, block_on=ts, plan=plan)
-    if plan.large:
-        prev = cut_lineage(prev, "session-ends")
+    prev = cut_lineage(prev, "session-ends")
     is_new = F.col("_prev_end").isNull() | (F.col(ts) > F.col("_prev_end"))
     tagged = running(prev.withColumn("_new_at", F.when(is_new, F.col(ts))),
                      [key], order, [Agg(start, F.col("_new_at"), "max")],

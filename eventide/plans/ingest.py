@@ -88,6 +88,19 @@ WHERE reject_reason IS NULL
 """
 
 
+def stream_ingest_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The records of the topic that cannot be parsed, once each, with raw value and reason."""
+    run = StreamRun(spark, "ingest-rejects", base=target)
+    stream_topics.land_clicks(spark, table_stream(spark, folder, "click_feed").select(*RECORD_COLS), run)
+    return stream_topics.quarantined(spark, run).select("kpartition", "koffset", "value", "reject_reason")
+
+
+STREAM_INGEST_REJECTS_SQL = f"""
+SELECT DISTINCT kpartition, koffset, value, reject_reason FROM ({PARSED_CLICKS_SQL})
+WHERE reject_reason IS NOT NULL
+"""
+
+
 def relay_clicks_to_topic(spark: SparkSession, folder: str, target: str | None = None,
                           bootstrap_servers: str | None = None) -> DataFrame:
     """Parse topic ``clicks`` and publish each record as an event string to topic ``events``.

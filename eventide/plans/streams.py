@@ -218,6 +218,37 @@ def stream_running_leader(spark: SparkSession, folder: str, target: str | None =
     return stateful.run_running_leader(spark, clicks, run)
 
 
+def stream_running_max_time(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The latest event time of the user so far, after every click of the stream."""
+    return stateful.run_running_max_time(spark, _clicks(spark, folder),
+                                         StreamRun(spark, "stream-running-max", base=target))
+
+
+def stream_window_count_full(spark: SparkSession, folder: str, target: str | None = None,
+                             size: int = 3) -> DataFrame:
+    """A window for every ``size`` clicks of a user, emitted with the last of them."""
+    run = StreamRun(spark, "stream-count-windows", base=target)
+    fired = stateful.run_count_windows(spark, _clicks(spark, folder).select("seq", "user_key"), run, size, size)
+    return fired.select("user_key", (F.col("n") / size - 1).cast("bigint").alias("window_no"), "first_seq",
+                        F.col("seq").alias("last_seq"), F.lit(size).cast("bigint").alias("n"))
+
+
+def stream_window_count_sliding(spark: SparkSession, folder: str, target: str | None = None,
+                                size: int = 3, slide: int = 1) -> DataFrame:
+    """At every ``slide``-th click of a user, the window of the last ``size`` clicks."""
+    run = StreamRun(spark, "stream-sliding-count", base=target)
+    fired = stateful.run_count_windows(spark, _clicks(spark, folder).select("seq", "user_key"), run, size, slide)
+    return fired.withColumn("n", F.least("n", F.lit(size)).cast("bigint"))
+
+
+def stream_read_text_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every line of the text files, read as a stream that picks up new files."""
+    run = StreamRun(spark, "stream-text-lines", base=target)
+    lines = table_stream(spark, folder, "text_lines").select("line_id", "path", "value")
+    run_until_done(to_parquet(lines, run.data, run.checkpoint))
+    return read_parquet(spark, run.data, "line_id bigint, path string, value string")
+
+
 def stream_split_routes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Route the stream to ``main``, ``bob`` and ``mary`` folders; return their union."""
     run = StreamRun(spark, "stream-split-routes", base=target)

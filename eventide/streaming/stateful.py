@@ -1,19 +1,18 @@
-"""Order-dependent stream operators with checkpointed state.
+"""Order-dependent stream operators that continue across micro-batches.
 
-Spark's update mode emits one row per key per micro-batch, but a running
-count must emit after every click.  ``applyInPandasWithState`` gives each key
-its rows of the micro-batch together with its stored state; rows are sorted
-by the arrival column (a shuffle does not keep order) and the running values
-continue from the state, which Spark checkpoints with the query.
+A running count must emit after every click, while Spark's update mode emits
+once per key and micro-batch.  So each micro-batch is a prefix scan, whose
+values continue from the users' latest ones.  Those are stored under the batch's
+id, as its results are: a retried or restarted query starts from the same state
+and repeats no row.  Clicks of a later micro-batch come later in ``seq``.
 
-The running leader has one global value.  It is carried between micro-batches
-in a small table written per batch id; inside a batch it is the balanced
-prefix scan, seeded with the previous batch's leader.
+``stream_running_fold`` does the same for a caller's own function, with
+Spark's state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,105 +21,132 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.operators.scan import Agg, running
+from eventide.operators.scan import LAST, Agg, combine, running
 from eventide.streaming.runner import StreamRun, ddl_fields, run_until_done
 from eventide.streaming.topics import read_batches
 
 COUNT_SCHEMA = "seq bigint, user_key string, n bigint"
-COUNT_STATE_SCHEMA = "n bigint"
 LEADER_SCHEMA = "seq bigint, leader string, leader_n bigint"
-LEADER_STATE_SCHEMA = "n bigint, seq bigint, user_key string"
 
 
-def _running_counts(key: tuple, chunks: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-user running counts for one micro-batch, continuing from the stored count."""
-    parts = [c["seq"].to_numpy() for c in chunks]
-    seqs = np.sort(parts[0] if len(parts) == 1 else np.concatenate(parts), kind="stable")
-    start = state.get[0] if state.exists else 0
-    counts = np.arange(start + 1, start + len(seqs) + 1, dtype=np.int64)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"seq": seqs, "user_key": key[0], "n": counts})
+def _store(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+    path = f"{root}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stream_running_count(clicks: DataFrame) -> DataFrame:
-    """``seq, user_key, n`` after every click of a stream, in ``seq`` order per user."""
-    kept = clicks.where(F.col("user_key").isNotNull()).select("seq", "user_key")
-    return kept.groupBy("user_key").applyInPandasWithState(
-        _running_counts, COUNT_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _stored(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """What a batch has stored; nothing before the first one."""
+    return read_batches(spark, f"{root}/batch_id={batch_id}", schema)
+
+
+def _run(stream: DataFrame, run: StreamRun, write: Callable[[DataFrame, int], None],
+         available_now: bool) -> None:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    run_until_done(writer.start())
+
+
+def land_running(batch: DataFrame, batch_id: int, run: StreamRun, aggs: list[Agg], types: str,
+                 rows_per_block: int | None = None) -> DataFrame:
+    """Store and return ``seq, user_key`` and the running values of a micro-batch's clicks.
+
+    ``types`` is the DDL of the values.  Each user's latest ones are stored as well.
+    """
+    names, root = [a.name for a in aggs], run.sub("state")
+    state = _stored(batch.sparkSession, root, batch_id - 1, f"user_key string, {types}")
+    carried = state.select("user_key", *[F.col(n).alias(f"_carried_{n}") for n in names])
+    kept = batch.where(F.col("user_key").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = running(kept, ["user_key"], ["seq"], aggs, rows_per_block=rows_per_block).join(
+        carried, "user_key", "left")
+    rows = _store(rows.select("seq", "user_key", *[
+        combine(a.how, F.col(f"_carried_{a.name}"), F.col(a.name)).alias(a.name) for a in aggs]),
+        run.sub("rows"), batch_id)
+    kept.unpersist()
+    latest = state.unionByName(rows.select("user_key", *names)).groupBy("user_key")
+    _store(latest.agg(*[LAST[a.how](a.name).alias(a.name) for a in aggs]), root, batch_id)
+    return rows
+
+
+def _count() -> list[Agg]:
+    return [Agg("n", F.lit(1), "count")]
 
 
 def run_running_count(spark: SparkSession, clicks: DataFrame, run: StreamRun,
                       available_now: bool = True) -> DataFrame:
-    """Write the running counts to ``run.data`` through the checkpoint and read them back."""
-    query = (stream_running_count(clicks).writeStream.format("parquet").outputMode("append")
-             .option("path", run.data).option("checkpointLocation", run.checkpoint))
-    query = query.trigger(availableNow=True) if available_now else query
-    run_until_done(query.start())
-    return spark.read.schema(COUNT_SCHEMA).parquet(run.data)
+    """``seq, user_key, n`` after every click of a stream."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land_running(batch, batch_id, run, _count(), "n bigint")
 
+    _run(clicks, run, write, available_now)
+    return read_batches(spark, run.sub("rows"), COUNT_SCHEMA)
 
-def _read_leader(spark: SparkSession, root: str, batch_id: int):
-    """The leader stored by batch ``batch_id - 1`` (None before the first click).
 
-    Every batch stores the leader under its own id, so this is one small read
-    however long the stream has run.
-    """
-    if batch_id == 0:
-        return None
-    row = read_batches(spark, f"{root}/batch_id={batch_id - 1}", LEADER_STATE_SCHEMA).first()
-    return None if row is None else (row["n"], row["seq"], row["user_key"])
+def run_running_max_time(spark: SparkSession, clicks: DataFrame, run: StreamRun,
+                         available_now: bool = True) -> DataFrame:
+    """``seq, user_key, url, max_ts_ms``: the latest time so far, with the url of the user's first click."""
+    types = "max_ts_ms bigint, first struct<seq:bigint,url:string>"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land_running(batch, batch_id, run, [Agg("max_ts_ms", F.col("ts_ms"), "max"),
+                                            Agg("first", F.struct("seq", "url"), "min")], types)
 
-def _write_leader(spark: SparkSession, root: str, batch_id: int, leader) -> None:
-    spark.createDataFrame([leader], LEADER_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/batch_id={batch_id}")
+    _run(clicks, run, write, available_now)
+    rows = read_batches(spark, run.sub("rows"), f"seq bigint, user_key string, {types}")
+    return rows.select("seq", "user_key", "first.url", "max_ts_ms")
 
 
 def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
                        available_now: bool = True, rows_per_block: int | None = None) -> DataFrame:
-    """``seq, leader, leader_n`` after every click, carried across micro-batches.
+    """``seq, leader, leader_n``: the most active user after every click.
 
-    Per-user counts live in the state store; each micro-batch's leaders are a
-    prefix scan over the batch seeded with the leader the previous batch
-    stored.  Outputs and the stored leader are written per batch id and
-    overwritten on retry, so a restart repeats no row.
+    The leader is found among the batch's clicks and the leader that the batch before left.
     """
-    counted = stream_running_count(clicks)
-    out_root, lead_root = run.sub("leaders"), run.sub("leader_state")
+    out, last = run.sub("leaders"), run.sub("leader_state")
+    lead = F.struct("n", "seq", "user_key")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prior = _read_leader(spark, lead_root, batch_id)
-        if batch.isEmpty():
-            if prior is not None:  # nothing changes: carry the leader to this batch id
-                _write_leader(spark, lead_root, batch_id, prior)
-            return
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        scanned = running(batch, [], ["seq"],
-                          [Agg("_lead", F.struct(F.col("n"), F.col("seq"), F.col("user_key")), "max")],
+        rows = land_running(batch, batch_id, run, _count(), "n bigint", rows_per_block)
+        prior = _stored(spark, last, batch_id - 1, "n bigint, seq bigint, user_key string")
+        # The prior leader's own click takes part: its seq is before the batch's.
+        scanned = running(prior.unionByName(rows), [], ["seq"], [Agg("lead", lead, "max")],
                           rows_per_block=rows_per_block)
-        if prior is not None:
-            seed = F.struct(F.lit(prior[0]).cast("bigint").alias("n"),
-                            F.lit(prior[1]).cast("bigint").alias("seq"),
-                            F.lit(prior[2]).cast("string").alias("user_key"))
-            scanned = scanned.withColumn("_lead", F.greatest(F.col("_lead"), seed))
-        leaders = scanned.select("seq", F.col("_lead.user_key").alias("leader"),
-                                 F.col("_lead.n").alias("leader_n"))
-        leaders.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
-        # The stored seq is the batch's last one, not the leading click's: every
-        # later click has a larger seq, so a tie still goes to the newcomer.
-        best = (spark.read.parquet(f"{out_root}/batch_id={batch_id}")
-                .agg(F.max_by(F.struct("leader_n", "seq", "leader"), "seq").alias("b")).first()["b"])
-        if best is not None:
-            _write_leader(spark, lead_root, batch_id, (best["leader_n"], best["seq"], best["leader"]))
-        elif prior is not None:
-            _write_leader(spark, lead_root, batch_id, prior)
-        batch.unpersist()
-
-    writer = counted.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    run_until_done(writer.start())
-    return read_batches(spark, out_root, LEADER_SCHEMA)
+        found = _store(scanned.select("seq", F.col("lead.user_key").alias("leader"),
+                                      F.col("lead.n").alias("leader_n"), F.col("lead.seq").alias("lead_seq")),
+                       run.sub("scanned"), batch_id)
+        _store(found.join(prior.select("seq"), "seq", "left_anti").select("seq", "leader", "leader_n"), out, batch_id)
+        best = found.agg(F.max(F.struct(F.col("leader_n").alias("n"), F.col("lead_seq").alias("seq"),
+                                        F.col("leader").alias("user_key"))).alias("best"))
+        _store(best.where("best is not null").select("best.*"), last, batch_id)
+
+    _run(clicks, run, write, available_now)
+    return read_batches(spark, out, LEADER_SCHEMA)
+
+
+def run_count_windows(spark: SparkSession, clicks: DataFrame, run: StreamRun, size: int = 3, slide: int = 1,
+                      available_now: bool = True) -> DataFrame:
+    """``user_key, seq, first_seq, n`` at every ``slide``-th click of a user.
+
+    ``n`` numbers the user's clicks, and ``first_seq`` is the first of the last
+    ``size``.  Each user's last ``size - 1`` clicks are kept for the next batch.
+    """
+    tails, windows = run.sub("tails"), run.sub("windows")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = land_running(batch, batch_id, run, _count(), "n bigint")
+        known = _stored(spark, tails, batch_id - 1, COUNT_SCHEMA).unionByName(rows)
+        firsts = known.select("user_key", F.col("n").alias("_first"), F.col("seq").alias("first_seq"))
+        fired = rows.where(F.col("n") % slide == 0).withColumn(
+            "_first", F.greatest(F.col("n") - (size - 1), F.lit(1)))
+        _store(fired.join(firsts, ["user_key", "_first"]).select("user_key", "seq", "first_seq", "n"),
+               windows, batch_id)
+        totals = _stored(spark, run.sub("state"), batch_id, "user_key string, n bigint")
+        last = known.join(totals.withColumnRenamed("n", "_total"), "user_key").where(
+            F.col("n") > F.col("_total") - (size - 1))
+        _store(last.select("seq", "user_key", "n"), tails, batch_id)
+
+    _run(clicks, run, write, available_now)
+    return read_batches(spark, windows, "user_key string, seq bigint, first_seq bigint, n bigint")
 
 
 def _plain(value):
@@ -162,44 +188,3 @@ def stream_running_fold(stream: DataFrame, key: str, order: list[str], values: l
 
     return stream.select(key, *order, *values).groupBy(key).applyInPandasWithState(
         run, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_count_windows(stream: DataFrame, key: str, order: str, size: int) -> DataFrame:
-    """Consecutive windows of ``size`` rows per key on a stream; a partial tail never fires.
-
-    Output: ``key, window_no, first_<order>, last_<order>, n``, one row when a
-    window fills.  The running count and the open window's first row are the
-    key's checkpointed state.
-    """
-    rows = stream.where(F.col(key).isNotNull()).select(
-        key, order, F.lit(1).cast("bigint").alias("_n"), F.col(order).alias("_first"))
-
-    def step(acc, row):
-        n = acc[0] + 1
-        return (n, row[1] if acc[0] % size == 0 else acc[1])
-
-    folded = stream_running_fold(rows, key, [order], ["_n", "_first"], step,
-                                 f"{key} string, {order} bigint, _n bigint, _first bigint")
-    full = folded.where(F.pmod(F.col("_n"), F.lit(size)) == 0)
-    return full.select(key, (F.col("_n") / F.lit(size) - 1).cast("bigint").alias("window_no"),
-                       F.col("_first").alias(f"first_{order}"), F.col(order).alias(f"last_{order}"),
-                       F.lit(size).cast("bigint").alias("n"))
-
-
-def stream_sliding_count_windows(stream: DataFrame, key: str, order: str, size: int) -> DataFrame:
-    """On every row of a key, the window of that row and up to ``size - 1`` before it.
-
-    Output: ``key, <order>, first_<order>, n``.  The last ``size`` values of
-    ``order`` per key are the checkpointed state.
-    """
-    rows = stream.where(F.col(key).isNotNull()).select(
-        key, order, F.lit(1).cast("bigint").alias("_n"),
-        F.array(F.col(order)).alias("_last"))
-
-    def step(acc, row):
-        return (acc[0] + 1, (list(acc[1]) + list(row[1]))[-size:])
-
-    folded = stream_running_fold(rows, key, [order], ["_n", "_last"], step,
-                                 f"{key} string, {order} bigint, _n bigint, _last array<bigint>")
-    return folded.select(key, order, F.element_at("_last", 1).alias(f"first_{order}"),
-                         F.least(F.col("_n"), F.lit(size)).cast("bigint").alias("n"))

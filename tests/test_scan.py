@@ -70,9 +70,16 @@ def test_blocks_split_a_burst_narrower_than_a_bin(spark):
     spread = [(i * (1 << 29),) for i in range(2000)]
     df = spark.createDataFrame(burst + spread, "t bigint")
     plan = plan_blocks(df, "t", rows_per_block=500)
-    assert plan.refined
     sizes = [r["count"] for r in plan.assign(df, "t").groupBy(BLOCK).count().collect()]
     assert sum(sizes) == 10_000 and max(sizes) <= 2 * 500
     ordered = plan.assign(df, "t").groupBy(BLOCK).agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     ranges = sorted((r[BLOCK], r.lo, r.hi) for r in ordered.collect())
     assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_one_far_off_value_leaves_blocks_balanced(spark):
+    from eventide.operators.scan import BLOCK, plan_blocks
+
+    df = spark.createDataFrame([(i,) for i in range(5000)] + [(2 ** 62,)], "t bigint")
+    sizes = [r["count"] for r in plan_blocks(df, "t", rows_per_block=100).assign(df, "t").groupBy(BLOCK).count().collect()]
+    assert sum(sizes) == 5001 and max(sizes) <= 150

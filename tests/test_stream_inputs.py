@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import metrics
-from eventide.plans import ingest, ordered, paired, streams, windowed
+from eventide.plans import basics, delivery, ingest, ordered, paired, streams, windowed
 from eventide.sources.text import read_text_folder, stream_text_folder
 from eventide.streaming.runner import StreamRun, run_until_done, to_parquet
 from eventide.streaming.topics import land_clicks, quarantined, relay_events
@@ -24,6 +24,13 @@ JOBS = [
     (streams.stream_interval_join, paired.JOIN_INTERVAL_SQL),
     (streams.stream_split_routes, streams.STREAM_SPLIT_ROUTES_SQL),
     (streams.stream_running_click_count, ordered.RUNNING_CLICK_COUNT_SQL),
+    (streams.stream_running_leader, ordered.RUNNING_LEADER_SQL),
+    (streams.stream_running_max_time, ordered.RUNNING_MAX_TIME_SQL),
+    (streams.stream_window_count_full, windowed.WINDOW_COUNT_FULL_SQL),
+    (streams.stream_window_count_sliding, windowed.WINDOW_COUNT_SLIDING_SQL),
+    (streams.stream_read_text_lines, basics.READ_TEXT_LINES_SQL),
+    (delivery.stream_append_clicks_jdbc, delivery.APPEND_CLICKS_JDBC_SQL),
+    (ingest.stream_ingest_rejects, ingest.STREAM_INGEST_REJECTS_SQL),
     (ingest.ingest_click_feed, ingest.INGEST_CLICK_FEED_SQL),
     (streams.stream_allowed_lateness, streams.STREAM_ALLOWED_LATENESS_SQL),
 ]

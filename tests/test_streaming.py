@@ -252,29 +252,6 @@ def test_stream_fold_equals_batch_running_values(spark, data_root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_stream_count_windows_equal_batch(spark, data_root):
-    from eventide.operators import windows
-    from eventide.streaming.stateful import stream_count_windows, stream_sliding_count_windows
-
-    clicks = _clicks(spark, data_root).select("seq", "user_key")
-    src = tempfile.mkdtemp(prefix="count-win-", dir="/tmp")
-    _stage(spark, clicks, src, 3)
-    for name, build, batch, schema in (
-            ("full", lambda s: stream_count_windows(s, "user_key", "seq", 3),
-             windows.count_windows(clicks, "user_key", "seq", 3)
-             .select("user_key", "window_no", "first_seq", "last_seq", "n"),
-             "user_key string, window_no bigint, first_seq bigint, last_seq bigint, n bigint"),
-            ("sliding", lambda s: stream_sliding_count_windows(s, "user_key", "seq", 3),
-             windows.sliding_count_windows(clicks, "user_key", "seq", 3, 1)
-             .select("user_key", "seq", "first_seq", "n"),
-             "user_key string, seq bigint, first_seq bigint, n bigint")):
-        run = StreamRun(spark, f"test-count-{name}")
-        stream = folder_stream(spark, src, clicks.schema, max_files_per_trigger=1)
-        run_until_done(to_parquet(build(stream), run.data, run.checkpoint))
-        got = read_parquet(spark, run.data, schema)
-        assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0, name
-
-
 def test_word_count_stream_restarts_without_double_counting(spark, data_root):
     from eventide.plans import basics, streams
 
