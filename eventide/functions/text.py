@@ -20,3 +20,18 @@ def tokens(value) -> Column:
     return (F.when(v == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
+
+
+def ddl_fields(schema: str) -> list[str]:
+    """The ``name type`` parts of a DDL schema, split at top-level commas only."""
+    parts, depth, start = [], 0, 0
+    for i, ch in enumerate(schema + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            if schema[start:i].strip():
+                parts.append(schema[start:i].strip())
+            start = i + 1
+    return parts

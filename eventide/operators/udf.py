@@ -25,24 +25,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.text import ddl_fields
 from eventide.operators.scan import BLOCK, plan_blocks
 from eventide.operators.windows import END, START, assign_tumbling
 
 
 def _fields(schema: str) -> list[str]:
     """Field names of a DDL schema such as ``"a bigint, b decimal(38,0)"``."""
-    names, depth, start = [], 0, 0
-    for i, ch in enumerate(schema + ","):
-        if ch in "(<":
-            depth += 1
-        elif ch in ")>":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            part = schema[start:i].strip()
-            if part:
-                names.append(part.split()[0].strip("`"))
-            start = i + 1
-    return names
+    return [part.split()[0].strip("`") for part in ddl_fields(schema)]
 
 
 def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

@@ -145,12 +145,11 @@ def sessionize(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
     plan = plan_blocks(kept, ts, rows_per_block)
     prev = running(kept, [key], order, [Agg("_prev_end", F.col(end), "max")],
                    inclusive=False, block_on=ts, plan=plan)
-    prev = cut_lineage(prev, "session-ends")
     is_new = F.col("_prev_end").isNull() | (F.col(ts) > F.col("_prev_end"))
-    tagged = running(prev.withColumn("_new_at", F.when(is_new, F.col(ts))),
-                     [key], order, [Agg(start, F.col("_new_at"), "max")],
-                     block_on=ts, plan=plan)
-    return tagged.drop("_prev_end", "_new_at")
+    marked = cut_lineage(prev.select(*df.columns, F.when(is_new, F.col(ts)).alias("_new_at")), "session-starts")
+    tagged = running(marked.withColumn(end, F.col(ts) + gap_col.cast("bigint")), [key], order,
+                     [Agg(start, F.col("_new_at"), "max")], block_on=ts, plan=plan)
+    return tagged.drop("_new_at")
 
 
 def session_windows(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,

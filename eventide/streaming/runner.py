@@ -56,18 +56,3 @@ def open_groups(spark: SparkSession, checkpoint: str, operator: int = 0) -> Data
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """The committed output of a file sink (only files listed in its log)."""
     return spark.read.schema(schema).parquet(path)
-
-
-def ddl_fields(schema: str) -> list[str]:
-    """The ``name type`` parts of a DDL schema, split at top-level commas only."""
-    parts, depth, start = [], 0, 0
-    for i, ch in enumerate(schema + ","):
-        if ch in "(<":
-            depth += 1
-        elif ch in ")>":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            if schema[start:i].strip():
-                parts.append(schema[start:i].strip())
-            start = i + 1
-    return parts

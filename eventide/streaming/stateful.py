@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventide.functions.text import ddl_fields
 from eventide.operators.scan import LAST, Agg, combine, running
-from eventide.streaming.runner import StreamRun, ddl_fields, run_until_done
+from eventide.streaming.runner import StreamRun, run_until_done
 from eventide.streaming.topics import read_batches
 
 COUNT_SCHEMA = "seq bigint, user_key string, n bigint"

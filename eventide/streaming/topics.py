@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.render import render_event
+from eventide.functions.text import ddl_fields
 from eventide.sources import topic
-from eventide.streaming.runner import StreamRun, ddl_fields, run_until_done
+from eventide.streaming.runner import StreamRun, run_until_done
 
 CLICK_TABLE_COLS = ["kpartition", "koffset", "ingest_ts", "user_key", "url", "ts_ms"]
 CLICK_TABLE_SCHEMA = ("kpartition int, koffset bigint, ingest_ts timestamp, user_key string, "
