@@ -46,7 +46,8 @@ def running_leader(clicks: DataFrame, *, rows_per_block: int | None = None) -> D
     The second scan has no key; its per-block carry table is broadcast.
     """
     kept = clicks.where(F.col("user_key").isNotNull()).select("seq", "user_key")
-    plan = plan_blocks(kept, "seq", rows_per_block)  # for both scans
+    cores = clicks.sparkSession.sparkContext.defaultParallelism
+    plan = plan_blocks(kept, "seq", rows_per_block, cores)  # for both scans
     counted = cut_lineage(running_count(kept, plan=plan), "running-counts")
     lead = running(counted, [], ["seq"],
                    [Agg("_lead", F.struct(F.col("n"), F.col("seq"), F.col("user_key")), "max")],

@@ -15,8 +15,9 @@ with no key at all, would put that share of the data on a single core.
    earlier blocks of the key -- a table of at most ``keys * blocks`` rows;
 4. the carry is joined back on ``(key, block)`` and combined with step 1.
 
-Every task then holds at most one block of one key.  There is at least one
-block per core, and the steps are the same for every input size.
+Every task then holds at most one block of one key.  A scan without a key has at
+least one block per core.  With a single block there is nothing to carry, and
+step 1 is the whole scan.
 """
 
 from __future__ import annotations
@@ -68,8 +69,8 @@ class BlockPlan:
         return placed.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).drop("_place")
 
 
-def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None) -> BlockPlan:
-    """Blocks of ``column`` with about ``rows_per_block`` rows each, and at least one per core.
+def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None, least: int = 1) -> BlockPlan:
+    """Blocks of ``column`` with about ``rows_per_block`` rows each, and at least ``least`` of them.
 
     The bounds are quantiles, exact to a tenth of a block, so values that bunch or
     lie far off leave the blocks balanced.  Only rows of one value stay together.
@@ -77,7 +78,7 @@ def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None) -
     values = df.select(F.col(column).cast("double").alias("v"))
     rows = values.count()
     blocks = max(math.ceil(rows / (rows_per_block or ROWS_PER_BLOCK)),
-                 min(rows, df.sparkSession.sparkContext.defaultParallelism), 1)
+                 min(rows, least), 1)
     shares = [i / blocks for i in range(1, blocks)]
     return BlockPlan(tuple(sorted(set(values.approxQuantile("v", shares, 0.1 / blocks)))) if shares else ())
 
@@ -106,7 +107,14 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     computing ``df`` once more just to size them (chained scans pass it on).
     """
     block_on = block_on or order[0]
-    plan = plan or plan_blocks(df, block_on, rows_per_block)
+    if plan is None:
+        least = 1 if keys else df.sparkSession.sparkContext.defaultParallelism
+        plan = plan_blocks(df, block_on, rows_per_block, least)
+    if plan.blocks == 1:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        return df.select("*", *[_FUNCS[a.how](a.expr).over(w).alias(a.name) for a in aggs])
+
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
