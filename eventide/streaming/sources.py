@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Input that one micro-batch takes at most; a larger file is a batch of its own.
-MAX_BYTES_PER_TRIGGER = 4 << 30
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the table ``<folder>/<name>.parquet``, a file or a folder that gets new files.
 
-def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the table ``<folder>/<name>.parquet``, a file or a folder that gets new files."""
+    All files that are there when a trigger fires make one micro-batch, whatever
+    their size: a table's part files are written in parallel, so neither their
+    names nor their times tell which rows come first.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     # As a pattern, the path may also be a single file.
-    return folder_stream(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema, max_files_per_trigger)
+    return folder_stream(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every parquet file that appears in ``folder``, a bounded amount at a time."""
+    """Stream every parquet file that appears in ``folder``.
+
+    ``max_files_per_trigger`` splits the input into micro-batches by the files'
+    modification times, for folders whose later files hold later rows.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     return reader.parquet(folder)

@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +58,40 @@ def test_added_files_continue_the_job(spark, data_root, job, sql):
     assert ok, message
 
 
+def _write_large(rows: list, path: str, modified: int) -> None:
+    """A parquet file of clicks that is 3 GiB long: a hole before its footer takes no disk space."""
+    schema = pa.schema([("seq", pa.int64()), ("user_key", pa.string()), ("url", pa.string()), ("ts_ms", pa.int64())])
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(rows, schema), sink)
+    data = sink.getvalue().to_pybytes()
+    footer = int.from_bytes(data[-8:-4], "little") + 8
+    with open(path, "wb") as out:
+        out.write(data[:-footer])
+        out.seek(3 << 30)
+        out.write(data[-footer:])
+    os.utime(path, (modified, modified))
+
+
+@pytest.mark.parametrize("job, sql", [
+    (streams.stream_running_click_count, ordered.RUNNING_CLICK_COUNT_SQL),
+    (streams.stream_running_leader, ordered.RUNNING_LEADER_SQL),
+    (streams.stream_window_count_full, windowed.WINDOW_COUNT_FULL_SQL),
+    (streams.stream_url_views, windowed.URL_VIEWS_SQL),
+    (streams.stream_user_sessions, windowed.USER_SESSIONS_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_large_part_files_in_any_order(spark, job, sql):
+    folder, day = tempfile.mkdtemp(prefix="large-"), 86_400_000
+    rows = [{"seq": i, "user_key": f"u{i % 3 * (i % 2)}", "url": f"./{i % 2}", "ts_ms": i * day} for i in range(30)]
+    os.makedirs(f"{folder}/click_events.parquet")
+    # The file with the latest clicks is the oldest.
+    for number, part in enumerate((rows[20:], rows[:10], rows[10:20])):
+        _write_large(part, f"{folder}/click_events.parquet/{number}.parquet", 1_700_000_000 + 60 * number)
+    con = duckdb.connect()
+    con.register("click_events", pa.Table.from_pylist(rows))
+    ok, message = compare(job(spark, folder), con, sql)
+    assert ok, message
+
+
 def _records(spark, rows: list, batches: list) -> object:
     folder = tempfile.mkdtemp(prefix="records-")
     frame = spark.createDataFrame(rows, "kpartition int, koffset bigint, ingest_ts timestamp, value string")
