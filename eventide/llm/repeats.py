@@ -8,15 +8,19 @@ same group.  Neighbouring strings mostly share an anchor and travel as one
 segment of text.
 
 1. The documents are packed into pages of some megabytes, stored once.
-2. Each page sends its anchors' hashes to groups, which answer which ones repeat.
+2. Each page sends its anchors' hashes to groups, which answer which ones repeat,
+   and which of those have too many different segments for one group.
 3. Each page sends the segments of repeating anchors.  The groups find the equal
-   strings with a Burrows-Wheeler transform and answer what to remove.
+   strings with a Burrows-Wheeler transform and answer what to remove.  Segments
+   of the too varied anchors go out string by string, each to the group that a
+   hash of the whole string names, so equal strings still meet.
 4. Each page cuts that from its documents.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +37,7 @@ from eventide.session import cut_lineage
 PAGE, GROUP = 2 << 20, 4 << 20
 #: Bytes that are hashed for an anchor; each string has ``length - ANCHOR + 1`` candidates.
 ANCHOR = 16
-#: Segment bytes that are sorted at once, about 60 bytes of memory each.
+#: Different segments of one anchor, in bytes, that are sorted in one group; each byte takes about 60 of memory.
 BLOCK = 2 << 20
 #: Never part of UTF-8: the end of a segment, and of a block.
 END, LAST = 0xFF, 0xFE
@@ -69,13 +73,14 @@ def _unpack(data: bytes) -> bytes:
 
 
 def segments(data: np.ndarray, ends: np.ndarray, length: int,
-             step: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor, first start and number of starts of each run of strings with one anchor.
+             step: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor, first start, number of starts and a short hash of each run of strings with one anchor.
 
     ``ends`` are the documents' ends in ``data``; no string crosses one.  The
     work is done in steps of bounded size, and a run stops at a step's end.
+    Periodic text has longer runs than other text; they are cut to that length.
     """
-    found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint16))]
     inside = np.ones(len(data), bool)
     for end in ends.tolist():
         inside[max(0, end - length + 1):end] = False
@@ -85,7 +90,9 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int,
         part = data[at:at + step + length - 1]
         if not len(starts) or len(part) < length:
             continue
-        least, size = _hashes(part), 1
+        hashes = _hashes(part)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
+        least, size = hashes, 1
         while size * 2 <= window:
             least = np.minimum(least[:-size], least[size:])
             size *= 2
@@ -94,9 +101,15 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int,
         least = least[starts]
         opens = np.flatnonzero(np.concatenate(
             ([True], (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1))))
-        found.append((least[opens], starts[opens] + at, np.diff(np.append(opens, len(starts)))))
-    anchors, starts, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-    return anchors, starts, counts
+        pieces = -(-np.diff(np.append(opens, len(starts))) // window)
+        opens = np.repeat(opens, pieces) + window * (
+            np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        counts = np.diff(np.append(opens, len(starts)))
+        first = starts[opens]
+        variants = (sums[first + counts + window - 1] - sums[first]) >> np.uint64(48)
+        found.append((least[opens], first + at, counts, variants.astype(np.uint16)))
+    anchors, starts, counts, variants = (np.concatenate(x) for x in zip(*found, strict=True))
+    return anchors, starts, counts, variants
 
 
 def _pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,7 +143,7 @@ class _Page:
         self.number = row["page"]
         self.text = _unpack(row["data"])
         self.ends, self.ids = np.frombuffer(row["ends"], np.int64), np.frombuffer(row["ids"], np.int64)
-        self.anchors, self.starts, self.counts = segments(
+        self.anchors, self.starts, self.counts, self.variants = segments(
             np.frombuffer(self.text, np.uint8), self.ends, length)
         self.group = (self.anchors % np.uint64(groups)).astype(np.int64)
         self.by_group = np.argsort(self.group, kind="stable")
@@ -148,39 +161,66 @@ def _send_anchors(groups: int, length: int):
             for _, row in batch.iterrows():
                 page = _Page(row, groups, length)
                 short = (page.anchors // np.uint64(groups)).astype(np.uint32)
-                yield pd.DataFrame([(g, page.number, short[m].tobytes()) for g, m in page.members()],
-                                   columns=["group", "page", "anchors"])
+                yield pd.DataFrame([(g, page.number, short[m].tobytes(), page.variants[m].tobytes())
+                                    for g, m in page.members()], columns=["group", "page", "anchors", "variants"])
     return run
 
 
-def _find_repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """Which anchors of a group occur more than once, as bits in the order they were sent."""
-    sent = [np.frombuffer(x, np.uint32) for x in rows["anchors"]]
-    _, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
-    bits = np.split(counts[which] > 1, np.cumsum([len(x) for x in sent])[:-1])
-    return pd.DataFrame({"page": rows["page"], "group": rows["group"],
-                         "repeated": [np.packbits(x).tobytes() for x in bits]})
+def _find_repeated(length: int, block: int):
+    """Which anchors of a group occur more than once, and which are too varied, as bits in the order they were sent."""
+    most = block / (2 * length - ANCHOR)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sent = [np.frombuffer(x, np.uint32) for x in rows["anchors"]]
+        _, which, counts = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+        varied = counts > most
+        if varied.any():
+            often = varied[which]
+            variants = np.frombuffer(b"".join(rows["variants"]), np.uint16)[often]
+            seen = np.bincount(np.unique(which[often] << 16 | variants) >> 16, minlength=len(counts))
+            # Different segments may share a 16-bit hash: their number follows from the share of hashes seen.
+            with np.errstate(divide="ignore"):
+                varied = -2 ** 16 * np.log1p(-seen / 2 ** 16) > most
+        ends = np.cumsum([len(x) for x in sent])[:-1]
+        bits = lambda of: [np.packbits(x).tobytes() for x in np.split(of[which], ends)]
+        return pd.DataFrame({"page": rows["page"], "group": rows["group"],
+                             "repeated": bits(counts > 1), "varied": bits(varied)})
+    return run
 
 
 def _send_segments(groups: int, length: int):
+    def message(group: int, page: _Page, starts: np.ndarray, counts: np.ndarray | int, owners: np.ndarray) -> tuple:
+        known: dict[bytes, int] = {}
+        data = page.text
+        which = [known.setdefault(data[a:b], len(known)) for a, b in
+                 zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)]
+        return (group, page.number, _pack(bytes([END]).join([*known, b""])),
+                np.array(which, np.int32).tobytes(), starts.tobytes(), owners.tobytes())
+
     def run(pages: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found = []
-        repeated = dict(zip(answers["group"], answers["repeated"], strict=True))
+        answer = {g: (r, v) for g, r, v in zip(answers["group"], answers["repeated"], answers["varied"], strict=True)}
         for _, row in pages.iterrows():
             page = _Page(row, groups, length)
-            data = page.text
             owner = page.ids[np.searchsorted(page.ends, page.starts, side="right")]
+            apart = [np.empty(0, np.int64)]
             for group, members in page.members():
-                bits = np.unpackbits(np.frombuffer(repeated[group], np.uint8), count=len(members))
-                members = members[bits.astype(bool)]
-                if not len(members):
-                    continue
-                known: dict[bytes, int] = {}
-                starts = page.starts[members]
-                which = [known.setdefault(data[a:b], len(known)) for a, b in
-                         zip(starts.tolist(), (starts + page.counts[members] + length - 1).tolist(), strict=True)]
-                found.append((group, page.number, _pack(bytes([END]).join([*known, b""])),
-                              np.array(which, np.int32).tobytes(), starts.tobytes(), owner[members].tobytes()))
+                repeated, varied = (np.unpackbits(np.frombuffer(x, np.uint8), count=len(members)).astype(bool)
+                                    for x in answer[group])
+                apart.append(members[varied])
+                members = members[repeated & ~varied]
+                if len(members):
+                    found.append(message(group, page, page.starts[members], page.counts[members], owner[members]))
+            members = np.concatenate(apart)
+            counts = page.counts[members]
+            starts = np.arange(counts.sum()) + np.repeat(page.starts[members] - (np.cumsum(counts) - counts), counts)
+            owners = np.repeat(owner[members], counts)
+            # Groups of their own: no other segment has one of these strings.
+            to = np.array([groups + zlib.crc32(page.text[a:a + length]) % groups for a in starts.tolist()], np.int64)
+            order = np.argsort(to, kind="stable")
+            heads = np.flatnonzero(np.diff(to[order], prepend=-1))
+            found += [message(int(to[part[0]]), page, starts[part], 1, owners[part])
+                      for part in np.split(order, heads)[1:]]
         return pd.DataFrame(found, columns=["group", "page", "texts", "which", "starts", "owners"])
     return run
 
@@ -212,7 +252,9 @@ def _find_strings(length: int):
         owners = np.concatenate([np.frombuffer(x, np.int64) for x in rows["owners"]])
         first = np.full(len(known), NO_ID)
         np.minimum.at(first, which, owners)
-        earliest = earliest_owners(list(known), first, length)
+        # Single strings are compared by the dictionary already.
+        single = all(len(t) == length for t in known)
+        earliest = first.reshape(-1, 1) if single else earliest_owners(list(known), first, length)
         found = []
         for (_, row), numbers in zip(rows.iterrows(), sent, strict=True):
             starts, owner = np.frombuffer(row["starts"], np.int64), np.frombuffer(row["owners"], np.int64)
@@ -254,7 +296,26 @@ def _cut(length: int):
     return run
 
 
-def remove(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeating_segments(pages: DataFrame, groups: int, length: int, block: int = BLOCK) -> DataFrame:
+    """What the pages send to each group: texts, and the places and documents where they stand."""
+    anchors = pages.mapInPandas(_send_anchors(groups, length),
+                                "group int, page bigint, anchors binary, variants binary")
+    repeated = anchors.groupBy("group").applyInPandas(
+        _find_repeated(length, block), "page bigint, group int, repeated binary, varied binary")
+    return pages.groupBy("page").cogroup(repeated.groupBy("page")).applyInPandas(
+        _send_segments(groups, length),
+        "group int, page bigint, texts binary, which binary, starts binary, owners binary")
+
+
+def store_pages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents' ids and texts, packed into pages and stored."""
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    return cut_lineage(rows.mapInPandas(
+        _pages, "page bigint, data binary, size bigint, ends binary, ids binary, no_id binary"), "pages")
+
+
+def remove(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text",
+           block: int = BLOCK) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
     Texts are compared as UTF-8 bytes.  A byte is removed if a ``length``-byte
@@ -262,21 +323,15 @@ def remove(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str
     counts the maximal removed runs, and ``kept`` is what remains, which may cut
     through a character.  Rows with the same id don't remove each other's text.
     Rows without an id come last.  Null texts are empty; texts under ``length``
-    bytes stay whole.  Ids must be integers.
+    bytes stay whole.  Ids must be integers.  ``block`` bounds the different
+    segments of one anchor that are sorted together, in bytes.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    pages = cut_lineage(rows.mapInPandas(
-        _pages, "page bigint, data binary, size bigint, ends binary, ids binary, no_id binary"), "pages")
+    pages = store_pages(docs, doc_id, text)
     size = pages.agg(F.sum("size")).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP))
-    anchors = pages.mapInPandas(_send_anchors(groups, length), "group int, page bigint, anchors binary")
-    repeated = anchors.groupBy("group").applyInPandas(
-        _find_repeated, "page bigint, group int, repeated binary")
-    sent = pages.groupBy("page").cogroup(repeated.groupBy("page")).applyInPandas(
-        _send_segments(groups, length),
-        "group int, page bigint, texts binary, which binary, starts binary, owners binary")
+    sent = repeating_segments(pages, groups, length, block)
     runs = sent.groupBy("group").applyInPandas(_find_strings(length), "page bigint, runs binary")
     return pages.groupBy("page").cogroup(runs.groupBy("page")).applyInPandas(
         _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

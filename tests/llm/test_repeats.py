@@ -37,15 +37,26 @@ def expected(rows: list, length: int) -> list:
     return sorted(found, key=repr)
 
 
-@pytest.mark.parametrize("length", [20, 50])
-def test_removal_matches_brute_force(spark, length):
+@pytest.mark.parametrize("length, block", [(20, repeats.BLOCK), (50, repeats.BLOCK), (50, 200), (20, 1)])
+def test_removal_matches_brute_force(spark, length, block):
     base = [prose(i, 60) for i in range(8)]
     texts = [*base, base[2], base[1][:70] + base[3][30:200] + base[1][40:], base[5] + base[5],
              "ab" * 200, "ab" * 90 + "c", "x" * length, "x" * (length - 1), *ODD[:6]]
     docs = documents(spark, texts, clash=True)
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove(docs, length).collect()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove(docs, length, block=block).collect()]
     assert sorted(got, key=repr) == expected([(r.doc_id, r.text) for r in docs.collect()], length)
 
 
+def test_phrase_in_different_surroundings_is_spread_over_groups(spark):
+    pick = random.Random(7)
+    other = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(40))
+    docs = documents(spark, [f"{other()} all rights reserved by the owner {other()}" for _ in range(30_000)])
+    sent = repeats.repeating_segments(repeats.store_pages(docs), 16, 50)
+    sizes = {}
+    for r in sent.collect():
+        sizes[r.group] = sizes.get(r.group, 0) + len(r.which) // 4
+    assert max(sizes.values()) < sum(sizes.values()) / 8
+
+
 def test_empty_table(spark):
     assert repeats.remove(documents(spark, [])).count() == 0
