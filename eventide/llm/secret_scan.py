@@ -26,8 +26,8 @@ KINDS = ("assign", "access", "hex", "identifier", "value", "endpoint")
 #: Weak parts of a credential: a named account, a long mixed value and a service address.
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?(?:key_?)?id)\b"""
                         r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._+-]{3,})""", re.IGNORECASE | re.ASCII)
-VALUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9A-Z+/_=-]*[a-z])"
-                   r"(?=[0-9a-z+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{20,200}(?![A-Za-z0-9+/_=-])")
+VALUE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+MIXED = [re.compile(kind) for kind in ("[0-9]", "[a-z]", "[A-Z]")]
 ENDPOINT = re.compile(r"\b(?:https?|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?|s3|ssh|ftp)"
                       r"""://[^\s"'<>]{4,}""", re.ASCII)
 
@@ -84,7 +84,7 @@ def secret_spans(text: str | None, reach: int = 300) -> list[Span]:
         identifiers = [("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
         identifiers += [s for s in found if s[0] == "access"]
         if identifiers:
-            values = [("value", *m.span()) for m in VALUE.finditer(text)]
+            values = [("value", *m.span()) for m in VALUE.finditer(text) if all(k.search(m[0]) for k in MIXED)]
             values += [s for s in found if s[0] in ("assign", "hex")]
             scopes = [m.end() for m in re.finditer(r"\n[ \t\r]*\n", text)]
             found += linked_parts(sorted(identifiers, key=lambda s: s[1]), values, endpoints,
