@@ -8,12 +8,15 @@ marks its words as hit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.columns import fresh_name, text_function
+from eventide.session import cut_lineage, run_dir
 
 #: Bytes to keep in words (0-9, a-z and all non-ASCII), capitals in lower case, others a space.
 _WORD_BYTES = bytes(
@@ -156,21 +159,30 @@ class ItemAutomaton:
         return runs, names
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str,
-                block_words: int = BLOCK_WORDS) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The test items as lists of at most ``block_words`` words (or one longer item)."""
-    block, size = [], 0
-    named = items.select(F.col(item_id).cast("string"), F.col(text)).distinct()
-    for name, value in named.toLocalIterator():
-        words = words_of(value)
-        if block and size + len(words) > block_words:
-            yield block
-            block, size = [], 0
-        if words:
-            block.append((name, words))
-            size += len(words)
-    if block:
-        yield block
+class SharedItems:
+    """Test items for all tasks; each Python worker builds their automaton when it first needs it."""
+
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.items, self.window = items, window
+        self.automaton: ItemAutomaton | None = None
+
+    def find(self, text: str | None) -> tuple[int, list[dict], list[str]]:
+        """A text's number of words, its hit runs and the sorted ids of the items found."""
+        if self.automaton is None:
+            self.automaton = ItemAutomaton([(n, words_of(t)) for n, t in self.items], self.window)
+        words = words_of(text)
+        runs, names = self.automaton.find(words)
+        return (len(words), [dict(zip(("start", "end", "longest"), r, strict=True)) for r in runs],
+                sorted(names - {None}))
+
+
+def item_blocks(items: DataFrame, item_id: str, text: str, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, int]:
+    """The stored test items as ``name, text, block``, with about ``block_words`` words in each block, and the number of blocks."""
+    count = text_function(lambda texts: [(len(words_of(t)),) for t in texts], "n bigint")
+    named = items.select(F.col(item_id).cast("string").alias("name"), F.col(text).alias("text")).distinct()
+    stored = cut_lineage(named.withColumn("n_words", count("text")["n"]), "items")
+    blocks = max(1, math.ceil((stored.agg(F.sum("n_words")).first()[0] or 0) / block_words))
+    return stored.select("name", "text", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)).alias("block")), blocks
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str = "text",
@@ -182,36 +194,43 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str
     ``start, end, longest`` (word positions, end exclusive, and the longest
     match inside); ``items``, the sorted ids of items with a window in the text.
 
-    The items are read in blocks of bounded size, one automaton and one pass
-    over the rows of ``docs`` for each.  Null texts and items have no words; an
-    item without an id marks words but is not listed.  Without items nothing is
-    hit.  Repeated rows are judged alike and all kept.
+    The items are read in blocks of bounded size.  With more than one, ``docs``
+    is stored and read once for each block, so that no process holds more than
+    one block; the hits are stored and merged by row.  Null texts and items have
+    no words; an item without an id marks words but is not listed.  Without
+    items nothing is hit.  Repeated rows are judged alike and all kept.
     """
     spark = docs.sparkSession
-    schema = ("n_words bigint, runs array<struct<start:int, end:int, longest:int>>, "
-              "items array<string>")
-    parts: list[str] = []
-    for block in list(item_blocks(items, item_id, item_text, block_words)) or [[]]:
-        shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
-
-        def rows(texts: list, shared=shared) -> list[tuple]:
-            found = []
-            for value in texts:
-                words = words_of(value)
-                runs, names = shared.value.find(words)
-                found.append((len(words), [dict(zip(("start", "end", "longest"), r, strict=True))
-                                           for r in runs], sorted(names - {None})))
-            return found
-
-        parts.append(fresh_name(docs, f"{out}_{len(parts)}_"))
-        docs = docs.withColumn(parts[-1], text_function(rows, schema)(text))
-    if len(parts) == 1:
-        return docs.withColumn(out, F.col(parts[0])).drop(*parts)
-    runs = F.array_sort(F.flatten(F.array(*[F.col(p)["runs"] for p in parts])))
-    names = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p)["items"] for p in parts]))))
-    merged = F.struct(F.col(parts[0])["n_words"].alias("n_words"), join_runs(runs).alias("runs"),
-                      names.alias("items"))
-    return docs.withColumn(out, merged).drop(*parts)
+    schema = "n_words bigint, runs array<struct<start:int, end:int, longest:int>>, items array<string>"
+    stored_items, blocks = item_blocks(items, item_id, item_text, block_words)
+
+    def share(block: int):
+        rows = stored_items.where(F.col("block") == block).select("name", "text").collect()
+        return spark.sparkContext.broadcast(SharedItems([tuple(r) for r in rows], window))
+
+    if blocks == 1:
+        shared = share(0)
+        return docs.withColumn(out, text_function(lambda texts: [shared.value.find(t) for t in texts], schema)(text))
+    row, base = fresh_name(docs, "row"), run_dir(spark, "passages")
+    stored = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    for block in range(blocks):
+        shared = share(block)
+
+        def hits(batches: Iterator[pd.DataFrame], shared=shared, first=block == 0) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = [(key, *shared.value.find(value)) for key, value in zip(batch["row"], batch["text"], strict=True)]
+                # The first block also gives the number of words of every row.
+                yield pd.DataFrame([f for f in found if first or f[2]], columns=["row", "n_words", "runs", "items"])
+
+        texts = stored.select(F.col(row).alias("row"), F.col(text).alias("text"))
+        texts.mapInPandas(hits, f"row bigint, {schema}").write.parquet(f"{base}/{block}")
+        shared.unpersist()
+    together = lambda name: F.flatten(F.collect_list(name))
+    merged = spark.read.parquet(*[f"{base}/{block}" for block in range(blocks)]).groupBy(F.col("row").alias(row)).agg(
+        F.max("n_words").alias("n_words"), F.array_sort(together("runs")).alias("runs"),
+        F.array_sort(F.array_distinct(together("items"))).alias("items"))
+    passages = F.struct("n_words", join_runs(F.col("runs")).alias("runs"), "items").alias(out)
+    return stored.join(merged.select(row, passages), row).select(*docs.columns, out)
 
 
 def join_runs(runs):

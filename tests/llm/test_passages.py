@@ -49,6 +49,15 @@ def test_documents_in_one_and_in_several_blocks(spark):
     assert dc.find_passages(docs, table.limit(0)).where("size(passages.runs) > 0").count() == 0
 
 
+def test_tasks_build_the_automata(spark, monkeypatch):
+    monkeypatch.setattr(dc, "ItemAutomaton", None)  # in this process only
+    table = spark.createDataFrame([(str(i), prose(i, 40)) for i in range(6)], "item_id string, text string")
+    docs = documents(spark, [prose(i, 40) for i in range(6)])
+    for block in (1000, 60):
+        found = dc.find_passages(docs, table, block_words=block).where("doc_id is not null").collect()
+        assert all(r.passages["items"] == [str(r.doc_id)] for r in found) and len(found) == 7
+
+
 def test_cutting_leaves_the_rest():
     assert dc.cut_passages("One, two THREE four! five", [(1, 3)]) == "One,  four! five"
     assert dc.cut_passages(None, []) is None
