@@ -32,11 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are passages of benchmark items."""
+    """Drop documents of which a twentieth or more are passages of benchmark items; cut passages from the others."""
     items = table(spark, folder, "benchmark", "item_id", "text")
     out = fresh_name(docs, "passages")
     judged = decontaminate.judge(decontaminate.find_passages(docs, items, out=out), out)
-    return judged.where(~F.col("contaminated")).select(*docs.columns)
+    return decontaminate.cut(judged.where(~F.col("contaminated")), out).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

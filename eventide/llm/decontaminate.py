@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.columns import fresh_name, text_function
+from eventide.llm.columns import fresh_name, replace_text, text_function
 from eventide.session import cut_lineage, run_dir
 
 #: Bytes to keep in words (0-9, a-z and all non-ASCII), capitals in lower case, others a space.
@@ -26,6 +26,9 @@ _WORD_BYTES = bytes(
 #: Words of test items that one automaton holds, about 1 kB each in every Python worker.
 BLOCK_WORDS = 100_000
 
+#: Runs are cut from a text if they hold a match of so many words: a full window, but no shorter item.
+CUT_WORDS = 13
+
 
 def words_of(text: str | None) -> list[bytes]:
     """A text's normalised words as UTF-8; null has none."""
@@ -257,6 +260,16 @@ def judge(found: DataFrame, passages: str = "passages", min_coverage: float = 0.
                         & (F.col("n_hit") * rate >= part["n_words"])))
 
 
+def cut(found: DataFrame, passages: str = "passages", text: str = "text", min_words: int = CUT_WORDS) -> DataFrame:
+    """``found`` with its texts freed of the runs that hold a match of ``min_words`` words or more."""
+    def rows(values: list) -> list[tuple]:
+        return [(cut_passages(v["text"], [(r["start"], r["end"]) for r in v["runs"]]),) for v in values]
+
+    long = F.filter(F.col(passages)["runs"], lambda r: r["longest"] >= min_words)
+    both = F.struct(F.col(text).alias("text"), long.alias("runs"))
+    return replace_text(found, text_function(rows, "text string")(both)["text"], text)
+
+
 def cut_passages(text: str | None, runs: list[tuple[int, int]]) -> str | None:
     """The text without the characters from the first to the last word of each run."""
     if not runs or text is None:
