@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.columns import text_function
@@ -210,9 +210,9 @@ class Labeller:
         return out
 
 
-def train(docs: DataFrame, sample: int = 1500, words: int = 250, doc_id: str = "doc_id",
+def train(docs: DataFrame, sample: int = 375, words: int = 250, doc_id: str = "doc_id",
           text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit a model on at most ``sample`` documents, with a run of at most ``words`` words of each.
+    """Fit a model on at most ``sample`` documents of each language, with a run of at most ``words`` words of each.
 
     The documents are chosen by a hash of their id, and the run's place by another.
     Rows without a language or text don't count.  Without any, the model knows no
@@ -220,10 +220,12 @@ def train(docs: DataFrame, sample: int = 1500, words: int = 250, doc_id: str = "
     """
     known = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     known = known.where("lang is not null and text is not null")
-    chosen = known.select(F.col("id").alias("known_id")).distinct().orderBy(F.xxhash64("known_id"), "known_id").limit(sample)
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = (known.select("id", "lang").distinct().withColumn("place", F.row_number().over(by_hash))
+              .where(F.col("place") <= sample).select("id", "lang"))
     split = F.split(F.trim("text"), r"\s+")
-    runs = (known.join(F.broadcast(chosen), F.col("id") == F.col("known_id"))
-            .select("id", "lang", split.alias("w")).dropDuplicates(["id"])
+    runs = (known.join(F.broadcast(chosen), ["id", "lang"])
+            .select("id", "lang", split.alias("w")).dropDuplicates(["id", "lang"])
             .select("lang", F.slice("w", 1 + F.pmod(F.xxhash64("id", F.lit("run")), F.greatest(
                 F.lit(1), F.size("w") - words)).cast("int"), words).alias("run")))
     data = sorted((r.lang, r.run) for r in runs.toLocalIterator())

@@ -34,6 +34,13 @@ def test_odd_rows(spark):
     assert docs.select(language.predict(docs, nothing)["lang"].alias("x")).distinct().collect()[0].x == "und"
 
 
+def test_rare_languages_are_learned(spark):
+    rare = "id = 7777"
+    docs = spark.range(15_000).selectExpr("id as doc_id", f"if({rare}, 'bb', 'aa') as lang",
+                                          f"if({rare}, 'welb strum glorp', 'kato mika taki') as text")
+    assert language.train(docs).languages == ["aa", "bb"]
+
+
 def test_code_switched_text_is_labelled_in_parts():
     runs = [("aa", ["kato", "mika", "taki"] * 60), ("bb", ["welb", "strum", "glorp"] * 60)]
     model = language.LanguageModel(["aa", "bb"]).fit(runs)
