@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (bpe, decontaminate, host_rules, language, licenses, quality_model, repeats,
-                          secret_scan, simhash, url_filter)
+from eventide.llm import (bpe, decontaminate, host_rules, language, licenses, merkle, page_text, phrases,
+                          quality_model, repeats, secret_scan, simhash, url_filter)
 from eventide.sources.tables import table
 
 #: Address rules: the longest one that fits decides.
@@ -113,3 +113,23 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         F.array_join(names, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
                         "score")
+
+
+def audit_documents(docs: DataFrame, received_text: str = "received_text") -> DataFrame:
+    """The manifest of ``docs`` with a proof for each row, checked against the text that was received for it."""
+    values = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.withColumns({"leaf": merkle.leaf(*values, "text"), "received": merkle.leaf(*values, received_text)})
+    return merkle.prove(rows, received="received")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    found = phrases.top(phrases.collocations(table(spark, folder, "documents", "lang", "text")))
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = table(spark, folder, "pages", "page_id", "url", "html")
+    found = pages.select("page_id", "url", page_text.extract(pages).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
