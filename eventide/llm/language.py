@@ -9,7 +9,6 @@ that of most of its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -24,7 +23,10 @@ SIZE = 1 << 15
 #: The language of a text without letters.
 UNKNOWN = "und"
 
-_NO_LETTER = re.compile(r"[\W\d_]+")
+
+def letters_of(word: str) -> str:
+    """A word's letters in lower case, without digits, fractions, circled numbers and signs."""
+    return (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
 
 
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
@@ -33,7 +35,7 @@ def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
     They are its runs of three bytes, marked at both ends, its first and last
     four bytes, and the language whose lexicon has it.
     """
-    letters = (word if word.isalpha() else _NO_LETTER.sub("", word)).lower()
+    letters = letters_of(word)
     if not letters:
         return []
     marked = b"^" + letters.encode() + b"$"
@@ -110,7 +112,7 @@ class LanguageModel:
         seen: dict[str, Counter] = defaultdict(Counter)
         pieces = []
         for language, words in runs:
-            letters = [w for w in (_NO_LETTER.sub("", x).lower() for x in words) if w]
+            letters = list(filter(None, map(letters_of, words)))
             for word in letters:
                 seen[word][code[language]] += 1
             while letters:
@@ -220,8 +222,12 @@ def train(docs: DataFrame, sample: int = 375, words: int = 250, doc_id: str = "d
     """
     known = docs.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     known = known.where("lang is not null and text is not null")
+    # The smallest hashes of each language; a bound above them keeps most ids out of the ranking.
+    sizes = known.groupBy("lang").agg(F.count_distinct("id").alias("ids"))
+    hashed = F.xxhash64("id") / 2.0 ** 64 + 0.5
+    near = known.join(sizes, "lang").where(hashed * F.col("ids") <= 2 * sample + 100)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (known.select("id", "lang").distinct().withColumn("place", F.row_number().over(by_hash))
+    chosen = (near.select("id", "lang").distinct().withColumn("place", F.row_number().over(by_hash))
               .where(F.col("place") <= sample).select("id", "lang"))
     split = F.split(F.trim("text"), r"\s+")
     runs = (known.join(F.broadcast(chosen), ["id", "lang"])

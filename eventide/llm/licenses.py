@@ -3,7 +3,8 @@
 All runs of ``GRAM`` words of all texts are joined with those of the templates.
 A match says where the template would start in the text: its diagonal.  A notice
 gathers many votes on one diagonal, or on neighbouring ones if words were added
-or left out.
+or left out.  What neighbouring diagonals have found is verified together: each
+part of the template counts once, and only in the template's order.
 """
 
 from __future__ import annotations
@@ -67,21 +68,26 @@ def templates(spark: SparkSession, phrases: list[tuple[str, str]],
 
 
 def votes(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_words, template, label, exact, grams, start, votes`` per diagonal.
+    """``doc_id, text_key, n_words, template, label, exact, grams, start, ats`` per diagonal.
 
-    Texts without a match have one row with a null template.  ``votes`` counts
-    the template's distinct runs on the diagonal as bits, so repeated rows do not
-    vote twice; 64 of its positions share one group.
+    Texts without a match have one row with a null template.  ``ats`` are the
+    places in the template that vote for the diagonal, so repeated rows do not
+    vote twice.
     """
     words = docs.select("doc_id", text_key().alias("text_key"), words_of("text").alias("w"))
     runs = words.select("doc_id", "text_key", F.size("w").cast("bigint").alias("n_words"),
                         F.posexplode_outer(_grams("w")).alias("place", "hash"))
     hits = runs.join(F.broadcast(table), "hash", "left")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("at") % 64)
     keys = ["doc_id", "text_key", "n_words", "template", "label", "exact", "grams"]
-    voted = hits.groupBy(*keys, (F.col("place") - F.col("at")).alias("start"),
-                         F.floor(F.col("at") / 64).alias("part")).agg(F.bit_or(bit).alias("bits"))
-    return voted.groupBy(*keys, "start").agg(F.sum(F.bit_count("bits")).cast("int").alias("votes"))
+    return hits.groupBy(*keys, (F.col("place") - F.col("at")).alias("start")).agg(F.collect_set("at").alias("ats"))
+
+
+def in_order(hits: Column) -> Column:
+    """How many of the hits ``at, place``, sorted, follow each other in the template and in the text."""
+    none = F.struct(F.lit(-1).alias("at"), F.lit(-1).alias("place"), F.lit(0).alias("n"))
+    return F.aggregate(hits, none, lambda last, hit: F.when(
+        (hit["at"] > last["at"]) & (hit["place"] > last["place"]),
+        F.struct(hit["at"].alias("at"), hit["place"].alias("place"), (last["n"] + 1).alias("n"))).otherwise(last))["n"]
 
 
 def find(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
@@ -92,7 +98,7 @@ def find(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
     ``places`` lists ``start, end, label, exact, share`` in words from 0, end
     exclusive.  A phrase stands where all its runs vote for one diagonal.  For a
     notice, diagonals at most ``slack`` words apart are joined, and the span is
-    confirmed if at least ``coverage`` of the notice's runs were found in it.
+    confirmed if at least ``coverage`` of the notice's runs stand in it in order.
     ``labels`` are the distinct labels in order.  ``score`` is the largest share of
     a template that was found, confirmed or not.  Texts are judged whole; null
     and short ones have no places.  Repeated rows come back each.
@@ -106,9 +112,10 @@ def find(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
              | (F.col("start") - F.lag("start").over(near) > slack))
     groups = (votes(named, table).withColumn("opens", opens.cast("int"))
               .withColumn("group", F.sum("opens").over(near)))
-    spans = groups.groupBy(*key, "group", "label", "exact", "grams").agg(
+    hits = F.transform("ats", lambda at: F.struct(at.alias("at"), (F.col("start") + at).alias("place")))
+    spans = groups.withColumn("hits", hits).groupBy(*key, "group", "label", "exact", "grams").agg(
         F.min("start").alias("start"), F.max("start").alias("last"),
-        F.when(F.col("template").isNotNull(), F.least(F.lit(1.0), F.sum("votes") / F.col("grams")))
+        F.when(F.col("template").isNotNull(), in_order(F.array_sort(F.flatten(F.collect_list("hits")))) / F.col("grams"))
         .alias("share"))
     sure = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(coverage)
     first = F.greatest(F.lit(0), F.col("start"))

@@ -27,9 +27,10 @@ import pandas as pd
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.ranking import top_k
 from eventide.session import cut_lineage
 
 #: Bytes of text in a page, and words of the corpus for each group.
@@ -330,5 +331,4 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, text: str
 
 def top(found: DataFrame, most: int = 2000) -> DataFrame:
     """The first ``most`` phrases of each language with their ``rank``: by score, occurrences, then text."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return top_k(found, ["lang"], [F.desc("score"), F.desc("a"), F.col("phrase")], most, "phrase")

@@ -10,7 +10,9 @@ segment of text.
 1. The documents are packed into pages of some megabytes, stored once.
 2. Each page sends its anchors' hashes to groups, which answer which ones repeat,
    and which of those have too many different segments for one group.
-3. Each page sends the segments of repeating anchors.  The groups find the equal
+3. Each page sends the segments of repeating anchors.  Of equal ones it sends only
+   the earliest document's and removes the others itself, so a passage in every
+   document costs each page one segment.  The groups find the equal
    strings with a Burrows-Wheeler transform and answer what to remove.  Segments
    of the too varied anchors go out string by string, each to the group that a
    hash of the whole string names, so equal strings still meet.
@@ -189,13 +191,18 @@ def _find_repeated(length: int, block: int):
 
 
 def _send_segments(groups: int, length: int):
-    def message(group: int, page: _Page, starts: np.ndarray, counts: np.ndarray | int, owners: np.ndarray) -> tuple:
+    def message(group: int, page: _Page, starts: np.ndarray, counts: np.ndarray, owners: np.ndarray,
+                gone: list[np.ndarray]) -> tuple:
         known: dict[bytes, int] = {}
         data = page.text
-        which = [known.setdefault(data[a:b], len(known)) for a, b in
-                 zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)]
+        which = np.array([known.setdefault(data[a:b], len(known)) for a, b in
+                          zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)], np.int32)
+        first = np.full(len(known), NO_ID)
+        np.minimum.at(first, which, owners)
+        later = owners > first[which]
+        gone.append(np.stack((starts[later], (starts + counts)[later]), axis=1))
         return (group, page.number, _pack(bytes([END]).join([*known, b""])),
-                np.array(which, np.int32).tobytes(), starts.tobytes(), owners.tobytes())
+                which[~later].tobytes(), starts[~later].tobytes(), owners[~later].tobytes(), b"")
 
     def run(pages: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -203,14 +210,14 @@ def _send_segments(groups: int, length: int):
         for _, row in pages.iterrows():
             page = _Page(row, groups, length)
             owner = page.ids[np.searchsorted(page.ends, page.starts, side="right")]
-            apart = [np.empty(0, np.int64)]
+            apart, gone = [np.empty(0, np.int64)], [np.empty((0, 2), np.int64)]
             for group, members in page.members():
                 repeated, varied = (np.unpackbits(np.frombuffer(x, np.uint8), count=len(members)).astype(bool)
                                     for x in answer[group])
                 apart.append(members[varied])
                 members = members[repeated & ~varied]
                 if len(members):
-                    found.append(message(group, page, page.starts[members], page.counts[members], owner[members]))
+                    found.append(message(group, page, page.starts[members], page.counts[members], owner[members], gone))
             members = np.concatenate(apart)
             counts = page.counts[members]
             starts = np.arange(counts.sum()) + np.repeat(page.starts[members] - (np.cumsum(counts) - counts), counts)
@@ -219,9 +226,11 @@ def _send_segments(groups: int, length: int):
             to = np.array([groups + zlib.crc32(page.text[a:a + length]) % groups for a in starts.tolist()], np.int64)
             order = np.argsort(to, kind="stable")
             heads = np.flatnonzero(np.diff(to[order], prepend=-1))
-            found += [message(int(to[part[0]]), page, starts[part], 1, owners[part])
+            found += [message(int(to[part[0]]), page, starts[part], np.ones(len(part), np.int64), owners[part], gone)
                       for part in np.split(order, heads)[1:]]
-        return pd.DataFrame(found, columns=["group", "page", "texts", "which", "starts", "owners"])
+            # What the page removes by itself passes through some group, as the answers do.
+            found.append((page.number % groups, page.number, _pack(b""), b"", b"", b"", np.concatenate(gone).tobytes()))
+        return pd.DataFrame(found, columns=["group", "page", "texts", "which", "starts", "owners", "gone"])
     return run
 
 
@@ -246,16 +255,16 @@ def _find_strings(length: int):
         which, sent = [], []
         for _, row in rows.iterrows():
             texts = _unpack(row["texts"]).split(bytes([END]))[:-1]
-            numbers = np.array([known.setdefault(t, len(known)) for t in texts])
+            numbers = np.array([known.setdefault(t, len(known)) for t in texts], np.int64)
             sent.append(numbers[np.frombuffer(row["which"], np.int32)])
         which = np.concatenate(sent)
         owners = np.concatenate([np.frombuffer(x, np.int64) for x in rows["owners"]])
         first = np.full(len(known), NO_ID)
         np.minimum.at(first, which, owners)
         # Single strings are compared by the dictionary already.
-        single = all(len(t) == length for t in known)
+        single = all(len(t) == length for t in known)  # also if there are none
         earliest = first.reshape(-1, 1) if single else earliest_owners(list(known), first, length)
-        found = []
+        found = [(page, gone) for page, gone in zip(rows["page"], rows["gone"], strict=True) if gone]
         for (_, row), numbers in zip(rows.iterrows(), sent, strict=True):
             starts, owner = np.frombuffer(row["starts"], np.int64), np.frombuffer(row["owners"], np.int64)
             runs = []
@@ -304,7 +313,7 @@ def repeating_segments(pages: DataFrame, groups: int, length: int, block: int =
         _find_repeated(length, block), "page bigint, group int, repeated binary, varied binary")
     return pages.groupBy("page").cogroup(repeated.groupBy("page")).applyInPandas(
         _send_segments(groups, length),
-        "group int, page bigint, texts binary, which binary, starts binary, owners binary")
+        "group int, page bigint, texts binary, which binary, starts binary, owners binary, gone binary")
 
 
 def store_pages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -48,12 +48,17 @@ def certain_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def apart(a: Span, b: Span) -> bool:
+    return a[2] <= b[1] or b[2] <= a[1]
+
+
 def linked_parts(identifiers: list[Span], values: list[Span], endpoints: list[Span],
                  scopes: list[int], reach: int) -> list[Span]:
     """Weak parts that complete a credential: all three within ``reach`` characters in one scope.
 
     An interval join: for each secret value, the identifiers and endpoints are
-    those that start in the interval around it, cut at the scope's bounds.
+    those that start in the interval around it, cut at the scope's bounds.  Parts
+    that overlap are one part and don't complete each other.
     ``scopes`` holds the sorted places where a new scope starts.
     """
     found: set[Span] = set()
@@ -64,8 +69,10 @@ def linked_parts(identifiers: list[Span], values: list[Span], endpoints: list[Sp
         high = min(value[2] + reach, scopes[scope] if scope < len(scopes) else value[2] + reach)
         near = [part[bisect_left(at, low):bisect_left(at, high)]
                 for part, at in zip((identifiers, endpoints), starts, strict=True)]
-        if all(near):
-            found.update([value], *near)
+        names, places = ([s for s in part if apart(s, value)] for part in near)
+        linked = [(a, b) for a in names for b in places if apart(a, b)]
+        if linked:
+            found.update([value], *linked)
     return list(found)
 
 
@@ -102,7 +109,7 @@ def spans(reach: int = 300, text: str = "text") -> Column:
 
 
 def scan(docs: DataFrame, reach: int = 300, text: str = "text", out: str = "secrets") -> DataFrame:
-    """``docs`` with the secrets of each text in ``out``; rows and other columns stay as they are."""
+    """``docs`` with the secrets of each text in ``out``, which replaces a column of that name; all else stays."""
     return docs.withColumn(out, spans(reach, text))
 
 

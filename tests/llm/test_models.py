@@ -22,7 +22,7 @@ def test_quality_of_held_out_documents(spark, data_root):
 
 
 def test_odd_rows(spark):
-    docs = documents(spark, ODD, clash=True)
+    docs = documents(spark, [*ODD, "½ ² ①", "x²"], clash=True)
     no_labels = spark.createDataFrame([], "doc_id bigint, quality int")
     model = quality_model.train(docs, no_labels)
     assert all(0 <= r.s <= 1 for r in docs.select(quality_model.score(docs, model).alias("s")).collect())

@@ -58,6 +58,11 @@ def test_tasks_build_the_automata(spark, monkeypatch):
         assert all(r.passages["items"] == [str(r.doc_id)] for r in found) and len(found) == 7
 
 
-def test_cutting_leaves_the_rest():
-    assert dc.cut_passages("One, two THREE four! five", [(1, 3)]) == "One,  four! five"
-    assert dc.cut_passages(None, []) is None
+def test_cutting_leaves_the_rest(spark):
+    items = spark.createDataFrame([("1", "two three"), ("2", "six"), ("3", "é ü")], "item_id string, text string")
+    texts = ["One, two THREE four! five", "SIX", "ß é, ü so. Two three! 🙂 end", "nothing here", "", None]
+    docs = spark.createDataFrame([(t, len(t or ""), True) for t in texts], "text string, n_chars int, contaminated boolean")
+    kept = dc.cut(dc.find_passages(docs, items), min_words=2).collect()
+    assert [r.text for r in kept] == ["One,  four! five", "SIX", "ß  so. ! 🙂 end", "nothing here", "", None]
+    assert all(r.n_chars == (r.text and len(r.text)) or not r.text for r in kept) and all(r.contaminated for r in kept)
+    assert dc.cut(dc.find_passages(docs, items), min_words=1).collect()[1].text == ""
