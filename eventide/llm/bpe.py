@@ -81,7 +81,7 @@ class Vocabulary:
         for token, rank in self.ranks.items():
             self.token[rank] = token
         self.longest = max(map(len, self.ranks), default=0)
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._spines: dict[int, dict[bytes, list]] = {0: {}, -1: {}}
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
@@ -122,11 +122,12 @@ class Vocabulary:
         """
         if left < 0:
             return True
-        known = self._pairs.get((left, right))
+        pair = left << 32 | right  # one number takes a third of a tuple's memory
+        known = self._pairs.get(pair)
         if known is None:
             if len(self._pairs) >= MEMORY:
                 self._pairs.clear()
-            known = self._pairs[left, right] = self._apart(self.token[left], self.token[right])
+            known = self._pairs[pair] = self._apart(self.token[left], self.token[right])
         return known
 
     def last_token(self, prefix: bytes, last: Callable[[int], int]) -> int:

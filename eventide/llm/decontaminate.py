@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.columns import fresh_name, replace_text, text_function
@@ -175,8 +176,9 @@ class SharedItems:
             self.automaton = ItemAutomaton([(n, words_of(t)) for n, t in self.items], self.window)
         words = words_of(text)
         runs, names = self.automaton.find(words)
-        return (len(words), [dict(zip(("start", "end", "longest"), r, strict=True)) for r in runs],
-                sorted(names - {None}))
+        places = word_places(text, words) if runs else []
+        return (len(words), [{"start": a, "end": b, "longest": longest, "first": places[a][0], "last": places[b - 1][1]}
+                             for a, b, longest in runs], sorted(names - {None}))
 
 
 def item_blocks(items: DataFrame, item_id: str, text: str, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, int]:
@@ -194,8 +196,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str
     """``docs`` with a struct ``out``: what each whole text shares with the test items.
 
     Its fields: ``n_words``; ``runs``, the hit words as maximal runs of
-    ``start, end, longest`` (word positions, end exclusive, and the longest
-    match inside); ``items``, the sorted ids of items with a window in the text.
+    ``start, end, longest, first, last`` (word positions, end exclusive, the longest
+    match inside, and the same run in characters); ``items``, the sorted ids of
+    items with a window in the text.
 
     The items are read in blocks of bounded size.  With more than one, ``docs``
     is stored and read once for each block, so that no process holds more than
@@ -204,7 +207,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str
     items nothing is hit.  Repeated rows are judged alike and all kept.
     """
     spark = docs.sparkSession
-    schema = "n_words bigint, runs array<struct<start:int, end:int, longest:int>>, items array<string>"
+    schema = "n_words bigint, runs array<struct<start:int, end:int, longest:int, first:int, last:int>>, items array<string>"
     stored_items, blocks = item_blocks(items, item_id, item_text, block_words)
 
     def share(block: int):
@@ -213,7 +216,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str
 
     if blocks == 1:
         shared = share(0)
-        return docs.withColumn(out, text_function(lambda texts: [shared.value.find(t) for t in texts], schema)(text))
+        find = text_function(lambda texts: [shared.value.find(t) for t in texts], schema)
+        # Else a filter on the result would search all texts twice.
+        return docs.withColumn(out, find.asNondeterministic()(text))
     row, base = fresh_name(docs, "row"), run_dir(spark, "passages")
     stored = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
     for block in range(blocks):
@@ -240,7 +245,8 @@ def join_runs(runs):
     """Sorted runs with those that touch joined into one."""
     last = lambda done: F.element_at(done, -1)
     joined = lambda a, b: F.struct(a["start"].alias("start"), F.greatest(a["end"], b["end"]).alias("end"),
-                                   F.greatest(a["longest"], b["longest"]).alias("longest"))
+                                   F.greatest(a["longest"], b["longest"]).alias("longest"),
+                                   a["first"].alias("first"), F.greatest(a["last"], b["last"]).alias("last"))
     return F.aggregate(
         runs, F.slice(runs, 1, 0),
         lambda done, run: F.when(
@@ -249,41 +255,44 @@ def join_runs(runs):
         ).otherwise(F.concat(done, F.array(run))))
 
 
+def hit_words(passages: Column) -> Column:
+    """The number of words inside hit runs."""
+    return F.aggregate(passages["runs"], F.lit(0).cast("bigint"), lambda n, r: n + (r["end"] - r["start"]).cast("bigint"))
+
+
+def is_contaminated(passages: Column, min_coverage: float = 0.05) -> Column:
+    """Whether some word is hit, and at least ``min_coverage`` of all."""
+    n_hit = hit_words(passages)
+    return (n_hit > 0) & (n_hit * F.lit(round(1 / min_coverage)).cast("bigint") >= passages["n_words"])
+
+
 def judge(found: DataFrame, passages: str = "passages", min_coverage: float = 0.05) -> DataFrame:
-    """Add ``n_hit`` and ``contaminated``: some word is hit, and at least ``min_coverage`` of all."""
+    """Add ``n_hit`` and ``contaminated``, in place of columns with these names."""
     part = F.col(passages)
-    n_hit = F.aggregate(part["runs"], F.lit(0).cast("bigint"),
-                        lambda n, r: n + (r["end"] - r["start"]).cast("bigint"))
-    rate = F.lit(round(1 / min_coverage)).cast("bigint")
-    return (found.withColumn("n_hit", n_hit)
-            .withColumn("contaminated", (F.col("n_hit") > 0)
-                        & (F.col("n_hit") * rate >= part["n_words"])))
+    return found.withColumns({"n_hit": hit_words(part), "contaminated": is_contaminated(part, min_coverage)})
 
 
 def cut(found: DataFrame, passages: str = "passages", text: str = "text", min_words: int = CUT_WORDS) -> DataFrame:
-    """``found`` with its texts freed of the runs that hold a match of ``min_words`` words or more."""
-    def rows(values: list) -> list[tuple]:
-        return [(cut_passages(v["text"], [(r["start"], r["end"]) for r in v["runs"]]),) for v in values]
+    """``found`` with its texts freed of the runs that hold a match of ``min_words`` words or more.
 
-    long = F.filter(F.col(passages)["runs"], lambda r: r["longest"] >= min_words)
-    both = F.struct(F.col(text).alias("text"), long.alias("runs"))
-    return replace_text(found, text_function(rows, "text string")(both)["text"], text)
+    A run goes from the first letter of its first word to the last of its last one.
+    """
+    runs = F.filter(F.col(passages)["runs"], lambda r: r["longest"] >= min_words)
+    begin = lambda i: F.coalesce(F.get(runs, i - 1)["last"], F.lit(0))
+    kept = F.transform(F.sequence(F.lit(0), F.size(runs)), lambda i: F.substring(
+        F.col(text), begin(i) + 1, F.coalesce(F.get(runs, i)["first"], F.length(text)) - begin(i)))
+    return replace_text(found, F.when(F.size(runs) > 0, F.array_join(kept, "")).otherwise(F.col(text)), text)
 
 
-def cut_passages(text: str | None, runs: list[tuple[int, int]]) -> str | None:
-    """The text without the characters from the first to the last word of each run."""
-    if not runs or text is None:
-        return text
+def word_places(text: str, words: list[bytes]) -> list[tuple[int, int]]:
+    """Where each of a text's words begins and ends, in characters."""
     data = text.encode()
     plain = data.translate(_WORD_BYTES)
-    ends, at, begins = [], 0, []
-    for word in plain.split():
-        at = plain.index(word, at)
-        begins.append(at)
-        at += len(word)
-        ends.append(at)
-    kept, at = [], 0
-    for start, end in runs:
-        kept.append(data[at:begins[start]])
-        at = ends[end - 1]
-    return b"".join([*kept, data[at:]]).decode()
+    # Characters before each byte: those after a character's first byte begin with the bits 10.
+    before = np.concatenate(([0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80))).tolist()
+    found, at = [], 0
+    for word in words:
+        start = plain.index(word, at)
+        at = start + len(word)
+        found.append((before[start], before[at]))
+    return found

@@ -255,12 +255,11 @@ def keep_one(docs: DataFrame, shingle: int = 4, radius: int = 4, doc_id: str = "
     like others.  Columns stay as they are.
     """
     found = near_duplicates(docs, shingle, radius, doc_id, text)
-    names = {c: fresh_name(docs, f"kept_{c}") for c in ("doc_id", "text_key")}
+    # Keys without nulls, so that repeated rows are dropped where the join has put them and texts move once.
+    keys = [fresh_name(docs, "row_id"), fresh_name(docs, "row_text")]
+    row_id = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
     chosen = (found.where("doc_id <=> component_id").groupBy("root")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.*")
-              .toDF(*names.values()))
-    mark = fresh_name(docs, "row_text_key")
-    return (docs.withColumn(mark, text_key(text))
-            .join(chosen, (F.col(mark) == F.col(names["text_key"]))
-                  & F.col(doc_id).eqNullSafe(F.col(names["doc_id"])))
-            .dropDuplicates([mark, doc_id]).drop(mark, *names.values()))
+              .agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
+              .select(row_id("one.doc_id").alias(keys[0]), F.col("one.text_key").alias(keys[1])))
+    return (docs.withColumns({keys[0]: row_id(doc_id), keys[1]: text_key(text)})
+            .join(chosen, keys).dropDuplicates(keys).drop(*keys))
