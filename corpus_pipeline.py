@@ -35,8 +35,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop documents of which a twentieth or more are passages of benchmark items; cut passages from the others."""
     items = table(spark, folder, "benchmark", "item_id", "text")
     out = fresh_name(docs, "passages")
-    judged = decontaminate.judge(decontaminate.find_passages(docs, items, out=out), out)
-    return decontaminate.cut(judged.where(~F.col("contaminated")), out).select(*docs.columns)
+    found = decontaminate.find_passages(docs, items, out=out)
+    return decontaminate.cut(found.where(~decontaminate.is_contaminated(F.col(out))), out).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
