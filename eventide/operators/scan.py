@@ -47,7 +47,7 @@ class Agg:
     how: str
 
 
-_FUNCS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+FUNCS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 #: A group's last running value, found without an order: running counts and maxima only rise.
 LAST = {"count": F.max, "max": F.max, "min": F.min}
 
@@ -113,24 +113,24 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *
     if plan.blocks == 1:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-        return df.select("*", *[_FUNCS[a.how](a.expr).over(w).alias(a.name) for a in aggs])
+        return df.select("*", *[FUNCS[a.how](a.expr).over(w).alias(a.name) for a in aggs])
 
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
     staged = plan.assign(df, block_on).select("*", *[a.expr.alias(f"_val_{a.name}") for a in aggs])
-    windowed = staged.select("*", *[_FUNCS[a.how](f"_val_{a.name}").over(upto).alias(f"_upto_{a.name}")
+    windowed = staged.select("*", *[FUNCS[a.how](f"_val_{a.name}").over(upto).alias(f"_upto_{a.name}")
                                     for a in aggs])
     if not inclusive:
-        windowed = windowed.select("*", *[_FUNCS[a.how](f"_val_{a.name}").over(before).alias(f"_before_{a.name}")
+        windowed = windowed.select("*", *[FUNCS[a.how](f"_val_{a.name}").over(before).alias(f"_before_{a.name}")
                                           for a in aggs])
     totals = windowed.groupBy(*keys, BLOCK).agg(*[
         (F.sum(f"_val_{a.name}") if a.how == "sum" else LAST[a.how](f"_upto_{a.name}")).alias(f"_total_{a.name}")
         for a in aggs])
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, BLOCK, *[
-        (F.sum if a.how == "count" else _FUNCS[a.how])(f"_total_{a.name}").over(earlier).alias(f"_carry_{a.name}")
+        (F.sum if a.how == "count" else FUNCS[a.how])(f"_total_{a.name}").over(earlier).alias(f"_carry_{a.name}")
         for a in aggs])
     if not keys:  # one row per block, a number known here
         carry = F.broadcast(carry)

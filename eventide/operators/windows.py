@@ -5,19 +5,20 @@ and half-open.  Aggregation over them is an ordinary ``groupBy`` with a
 partial (map-side) aggregate before the shuffle, so a hot key costs one
 pre-aggregated row per task, not its raw rows.
 
-Count and session windows depend on order; they use the balanced prefix scan
-of ``operators.scan`` instead of one window partition per key.
+Sessions are merged from short intervals.  Count windows, and sessions whose gap
+differs from row to row, depend on order; they use the balanced prefix scan of
+``operators.scan`` instead of one window partition per key.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
-from eventide.operators.scan import Agg, plan_blocks, running
+from eventide.operators.scan import FUNCS, Agg, plan_blocks, running
 from eventide.session import cut_lineage
 
 START = "window_start_ms"
@@ -70,6 +71,25 @@ def window_aggregate(df: DataFrame, keys: list[str], ts: str, size_ms: int,
     return assigned.groupBy(*keys, START, END).agg(*aggs)
 
 
+#: How the values of panes combine to that of a window.
+PANES = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
+
+
+def sliding_aggregate(df: DataFrame, keys: list[str], ts: str, size_ms: int, slide_ms: int, aggs: list[Agg], *,
+                      offset_ms: int = 0) -> DataFrame:
+    """``keys, window_start_ms, window_end_ms`` and the values of ``aggs`` per key and sliding window.
+
+    Rows are aggregated once, in panes: the longest spans that no window bound
+    cuts.  Each pane is then copied to the windows that it lies in, so a busy key
+    costs a few panes per window, not all of its rows.
+    """
+    pane = math.gcd(size_ms, slide_ms)
+    panes = (assign_tumbling(df.where(F.col(ts).isNotNull()), ts, pane, offset_ms)
+             .groupBy(*keys, F.col(START).alias("_pane")).agg(*[FUNCS[a.how](a.expr).alias(a.name) for a in aggs]))
+    return (assign_sliding(panes, "_pane", size_ms, slide_ms, offset_ms).groupBy(*keys, START, END)
+            .agg(*[PANES[a.how](a.name).alias(a.name) for a in aggs]))
+
+
 def count_per_window(df: DataFrame, keys: list[str], ts: str, size_ms: int, *,
                      slide_ms: int | None = None, offset_ms: int = 0,
                      name: str = "n") -> DataFrame:
@@ -77,8 +97,11 @@ def count_per_window(df: DataFrame, keys: list[str], ts: str, size_ms: int, *,
     kept = df
     for k in keys:
         kept = kept.where(F.col(k).isNotNull())
-    out = window_aggregate(kept, keys, ts, size_ms, [F.count(F.lit(1)).alias(name)],
-                           slide_ms=slide_ms, offset_ms=offset_ms)
+    if slide_ms and slide_ms < size_ms:
+        out = sliding_aggregate(kept, keys, ts, size_ms, slide_ms, [Agg(name, F.lit(1), "count")], offset_ms=offset_ms)
+    else:
+        out = window_aggregate(kept, keys, ts, size_ms, [F.count(F.lit(1)).alias(name)],
+                               slide_ms=slide_ms, offset_ms=offset_ms)
     return out.select(*keys, START, END, name)
 
 
@@ -125,18 +148,49 @@ def sliding_count_windows(df: DataFrame, key: str, order: str, size: int, slide:
                          F.least(F.col("_n"), F.lit(size)).cast("bigint").alias("n"))
 
 
+def _merged_buckets(df: DataFrame, key: str, ts: str, gap_ms: int, start: str) -> DataFrame:
+    """``key, _bucket, <start>, _last, n``: the rows of each ``gap_ms`` of a key, and the session they belong to.
+
+    Rows of one bucket are less than a gap apart, so they share a session and are
+    merged before the shuffle.  A key then has at most one interval for each gap
+    of time that it spans, however many rows it has, and only these are put in order.
+    """
+    buckets = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+               .groupBy(key, F.floor(F.col(ts) / F.lit(gap_ms)).alias("_bucket"))
+               .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy(key).orderBy("_bucket")
+    before = F.lag("_last").over(order)
+    opens = F.when(before.isNull() | (F.col("_first") - before > gap_ms), F.col("_first"))
+    opened = buckets.withColumn("_opens", opens)
+    return opened.select(key, "_bucket", F.max("_opens").over(order).alias(start), "_last", "n")
+
+
 def sessionize(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
                start: str = "session_start_ms", end: str = "_session_end",
                rows_per_block: int | None = None) -> DataFrame:
     """Tag each row with the start of its session.
 
-    Each row opens ``[ts, ts + gap)``; intervals of one key that overlap or
-    touch merge transitively.  ``gap`` is milliseconds, a number or a column
-    computed per row.  In ``(ts, tiebreak)`` order a row starts a new session
-    when its time is past every earlier interval's end; the session start is
-    the latest such time.  Both steps are balanced prefix scans blocked on
-    event time, so a user active all week does not occupy one task.
-    Adds ``start`` and ``end`` (the row's own interval end).
+    Each row opens ``[ts, ts + gap)``; intervals of one key that overlap or touch
+    merge transitively.  ``gap`` is milliseconds, a number or a column computed
+    per row.  With a number, sessions are merged from short intervals and joined
+    back to the rows; with a column they need the rows' order (``tiebreak`` decides
+    between equal times).  Adds ``start`` and ``end`` (the row's own interval end).
+    """
+    if not isinstance(gap, (int, float)) or gap < 1:
+        return _sessionize_by_scan(df, key, ts, gap, tiebreak, start, end, rows_per_block)
+    merged = _merged_buckets(df, key, ts, int(gap), start).select(key, "_bucket", start)
+    rows = df.where(F.col(ts).isNotNull()).withColumn("_bucket", F.floor(F.col(ts) / F.lit(int(gap))))
+    return rows.join(merged, [key, "_bucket"]).select(*df.columns, (F.col(ts) + F.lit(int(gap))).alias(end), start)
+
+
+def _sessionize_by_scan(df: DataFrame, key: str, ts: str, gap, tiebreak: str, start: str, end: str,
+                        rows_per_block: int | None) -> DataFrame:
+    """Sessions whose gap differs from row to row.
+
+    In ``(ts, tiebreak)`` order a row starts a new session when its time is past
+    every earlier interval's end; the session start is the latest such time.
+    Both steps are balanced prefix scans blocked on event time, so a user active
+    all week does not occupy one task.
     """
     gap_col = _col(gap) if not isinstance(gap, (int, float)) else F.lit(int(gap))
     kept = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
@@ -154,7 +208,11 @@ def sessionize(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
 
 def session_windows(df: DataFrame, key: str, ts: str, gap, tiebreak: str, *,
                     rows_per_block: int | None = None) -> DataFrame:
-    """``key, session_start_ms, session_end_ms, n`` per session."""
+    """``key, session_start_ms, session_end_ms, n`` per session; see ``sessionize``."""
+    if isinstance(gap, (int, float)) and gap >= 1:
+        merged = _merged_buckets(df, key, ts, int(gap), "session_start_ms")
+        return merged.groupBy(key, "session_start_ms").agg(
+            (F.max("_last") + F.lit(int(gap))).alias("session_end_ms"), F.sum("n").alias("n"))
     tagged = sessionize(df, key, ts, gap, tiebreak, rows_per_block=rows_per_block)
     return (tagged.groupBy(key, "session_start_ms")
             .agg(F.max("_session_end").alias("session_end_ms"), F.count(F.lit(1)).alias("n")))

@@ -15,8 +15,15 @@ RECORD_COLS = ["kpartition", "koffset", "ingest_ts", "value"]
 
 
 def read_click_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of topic ``clicks`` as delivered, copies included."""
-    return tables.click_feed(spark, folder, *RECORD_COLS)
+    """The records of topic ``clicks`` as delivered, copies included.
+
+    The stored records have the columns of a topic source, so they go through the
+    same mapping as a live subscription (``sources.topic.subscribe_topic``).
+    """
+    delivered = tables.click_feed(spark, folder, *RECORD_COLS).select(
+        F.col("kpartition").alias("partition"), F.col("koffset").alias("offset"),
+        F.col("ingest_ts").alias("timestamp"), F.col("value").cast("binary").alias("value"))
+    return topic.records(delivered)
 
 
 READ_CLICK_TOPIC_SQL = "SELECT kpartition, koffset, ingest_ts, value FROM click_feed"

@@ -1,7 +1,8 @@
-"""Running a streaming query over the input that is available now."""
+"""Running a streaming query over the input that is available now, and what it keeps between micro-batches."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,10 @@ class StreamRun:
     def sub(self, name: str) -> str:
         return f"{self.base}/{name}"
 
+    def kept(self, name: str) -> str:
+        """Where the job keeps values between micro-batches: in the checkpoint, so both are restored together."""
+        return f"{self.checkpoint}/kept/{name}"
+
 
 def to_parquet(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
                partition_by: list[str] | None = None, available_now: bool = True,
@@ -53,6 +58,23 @@ def open_groups(spark: SparkSession, checkpoint: str, operator: int = 0) -> Data
     return spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
 
 
+class LostState(RuntimeError):
+    """A micro-batch cannot continue, because what the one before it has kept is gone."""
+
+
+def kept_rows(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """What micro-batch ``batch_id`` has kept under ``root``; no rows before the first one."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/batch_id={batch_id}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise LostState(f"{root} has nothing of micro-batch {batch_id}: restore the whole checkpoint, or start "
+                        "a new one to begin from zero") from err
+
+
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """The committed output of a file sink (only files listed in its log)."""
     return spark.read.schema(schema).parquet(path)

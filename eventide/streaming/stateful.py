@@ -2,9 +2,10 @@
 
 A running count must emit after every click, while Spark's update mode emits
 once per key and micro-batch.  So each micro-batch is a prefix scan, whose
-values continue from the users' latest ones.  Those are stored under the batch's
-id, as its results are: a retried or restarted query starts from the same state
-and repeats no row.  Clicks of a later micro-batch come later in ``seq``.
+values continue from the users' latest ones.  Those are kept in the checkpoint
+under the batch's id: a retried or restarted query starts from the same state and
+repeats no row, and a query whose state is gone stops.  Clicks of a later
+micro-batch come later in ``seq``.
 
 ``stream_running_fold`` does the same for a caller's own function, with
 Spark's state store.
@@ -23,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.text import ddl_fields
 from eventide.operators.scan import LAST, Agg, combine, running
-from eventide.streaming.runner import StreamRun, run_until_done
+from eventide.streaming.runner import StreamRun, kept_rows, run_until_done
 from eventide.streaming.topics import read_batches
 
 COUNT_SCHEMA = "seq bigint, user_key string, n bigint"
@@ -36,11 +37,6 @@ def _store(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _stored(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """What a batch has stored; nothing before the first one."""
-    return read_batches(spark, f"{root}/batch_id={batch_id}", schema)
-
-
 def _run(stream: DataFrame, run: StreamRun, write: Callable[[DataFrame, int], None],
          available_now: bool) -> None:
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
@@ -54,8 +50,8 @@ def land_running(batch: DataFrame, batch_id: int, run: StreamRun, aggs: list[Agg
 
     ``types`` is the DDL of the values.  Each user's latest ones are stored as well.
     """
-    names, root = [a.name for a in aggs], run.sub("state")
-    state = _stored(batch.sparkSession, root, batch_id - 1, f"user_key string, {types}")
+    names, root = [a.name for a in aggs], run.kept("values")
+    state = kept_rows(batch.sparkSession, root, batch_id - 1, f"user_key string, {types}")
     carried = state.select("user_key", *[F.col(n).alias(f"_carried_{n}") for n in names])
     kept = batch.where(F.col("user_key").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     rows = running(kept, ["user_key"], ["seq"], aggs, rows_per_block=rows_per_block).join(
@@ -103,12 +99,12 @@ def run_running_leader(spark: SparkSession, clicks: DataFrame, run: StreamRun,
 
     The leader is found among the batch's clicks and the leader that the batch before left.
     """
-    out, last = run.sub("leaders"), run.sub("leader_state")
+    out, last = run.sub("leaders"), run.kept("leader")
     lead = F.struct("n", "seq", "user_key")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = land_running(batch, batch_id, run, _count(), "n bigint", rows_per_block)
-        prior = _stored(spark, last, batch_id - 1, "n bigint, seq bigint, user_key string")
+        prior = kept_rows(spark, last, batch_id - 1, "n bigint, seq bigint, user_key string")
         # The prior leader's own click takes part: its seq is before the batch's.
         scanned = running(prior.unionByName(rows), [], ["seq"], [Agg("lead", lead, "max")],
                           rows_per_block=rows_per_block)
@@ -131,17 +127,17 @@ def run_count_windows(spark: SparkSession, clicks: DataFrame, run: StreamRun, si
     ``n`` numbers the user's clicks, and ``first_seq`` is the first of the last
     ``size``.  Each user's last ``size - 1`` clicks are kept for the next batch.
     """
-    tails, windows = run.sub("tails"), run.sub("windows")
+    tails, windows = run.kept("tails"), run.sub("windows")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = land_running(batch, batch_id, run, _count(), "n bigint")
-        known = _stored(spark, tails, batch_id - 1, COUNT_SCHEMA).unionByName(rows)
+        known = kept_rows(spark, tails, batch_id - 1, COUNT_SCHEMA).unionByName(rows)
         firsts = known.select("user_key", F.col("n").alias("_first"), F.col("seq").alias("first_seq"))
         fired = rows.where(F.col("n") % slide == 0).withColumn(
             "_first", F.greatest(F.col("n") - (size - 1), F.lit(1)))
         _store(fired.join(firsts, ["user_key", "_first"]).select("user_key", "seq", "first_seq", "n"),
                windows, batch_id)
-        totals = _stored(spark, run.sub("state"), batch_id, "user_key string, n bigint")
+        totals = kept_rows(spark, run.kept("values"), batch_id, "user_key string, n bigint")
         last = known.join(totals.withColumnRenamed("n", "_total"), "user_key").where(
             F.col("n") > F.col("_total") - (size - 1))
         _store(last.select("seq", "user_key", "n"), tails, batch_id)

@@ -5,7 +5,6 @@ import tempfile
 import pytest
 
 from eventide.plans import delivery, ingest
-from eventide.sinks.jdbc import append_once
 
 
 def test_labelled_lines_are_written(spark, data_root):
@@ -24,22 +23,48 @@ def test_rejected_records_are_written_with_their_raw_value(spark, data_root):
     assert rejects.where("value is null or reject_reason is null").count() == 0
 
 
-def test_half_written_batch_is_completed_on_retry(spark):
-    table = tempfile.mkdtemp(prefix="table-") + "/clicks"
-    schema = "user_key string, url string, batch_id bigint"
-    spark.createDataFrame([("old", "./x", 0)], schema).write.parquet(table)
-    rows = [("a", "./x"), ("a", "./x"), ("a", "./x"), (None, "./y"), ("b", None)]
-    batch = spark.createDataFrame(rows, "user_key string, url string")
-    read = lambda n: spark.read.schema(schema).parquet(table).where(f"batch_id = {n}")
+class RecordedTable:
+    """A made-up table for the test: rows in lists, and writes that can break half-way."""
 
-    def breaks_half_way(new):
-        new.limit(3).write.mode("append").parquet(table)
-        raise ConnectionError("lost after three rows")
+    def __init__(self, fail: list[str]):
+        self.rows, self.staged, self.batches, self.fail = [("old", "./x")], {}, [], fail
 
-    with pytest.raises(ConnectionError):
-        append_once(batch, 7, read, breaks_half_way)
+    def _break(self, step: str) -> None:
+        if step in self.fail:
+            self.fail.remove(step)
+            raise ConnectionError(step)
+
+    def has(self, batch):
+        return batch in self.batches
+
+    def stage(self, rows, batch):
+        assert rows.columns == ["user", "url"]
+        found = [tuple(r) for r in rows.collect()]
+        self.staged[batch] = found[:3]
+        self._break("stage")
+        self.staged[batch] = found
+
+    def publish(self, batch):
+        self._break("before")
+        self.rows += self.staged.pop(batch)
+        self.batches.append(batch)
+        self._break("after")
+
+
+@pytest.mark.parametrize("step", ["stage", "before", "after"])
+def test_table_gains_each_row_once_when_a_batch_breaks(spark, data_root, step):
+    folder, target = f"{data_root}/odd", tempfile.mkdtemp(prefix="append-")
+    table = RecordedTable([step])
+    with pytest.raises(Exception, match=step):
+        delivery.stream_append_clicks_jdbc(spark, folder, table, target)
     for _ in range(2):
-        append_once(batch, 7, read, lambda new: new.write.mode("append").parquet(table))
-        got = read(7).select("user_key", "url").collect()
-        assert sorted(map(tuple, got), key=repr) == sorted(rows, key=repr)
-    assert read(0).count() == 1
+        gained = delivery.stream_append_clicks_jdbc(spark, folder, table, target)
+    want = sorted(map(tuple, delivery.append_clicks_jdbc(spark, folder).collect()), key=repr)
+    assert sorted(map(tuple, gained.collect()), key=repr) == want
+    assert table.rows[0] == ("old", "./x") and sorted(table.rows[1:], key=repr) == want
+
+
+def test_whole_table_is_appended_beside_earlier_rows(spark, data_root):
+    table = RecordedTable([])
+    rows = delivery.append_clicks_jdbc(spark, f"{data_root}/sf0.001", table)
+    assert len(table.rows) == rows.count() + 1

@@ -1,11 +1,17 @@
 """Streams equal their batch forms and survive a restart from the checkpoint."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import running
+from eventide.plans import ordered, streams, windowed
+from eventide.sources import topic
 from eventide.streaming import stateful
 from eventide.streaming.runner import StreamRun, read_parquet, run_until_done, to_parquet
 from eventide.streaming.sources import folder_stream
@@ -276,3 +282,58 @@ def test_stream_jobs_resume_without_duplicates(spark, data_root):
         first = sorted(map(str, job(spark, folder, target=target).collect()))
         again = sorted(map(str, job(spark, folder, target=target).collect()))
         assert first == again and first, job.__name__
+
+
+@pytest.mark.parametrize("job, batch", [
+    (streams.stream_running_click_count, ordered.running_click_count),
+    (streams.stream_running_leader, ordered.running_leader),
+    (streams.stream_running_max_time, ordered.running_max_time),
+    (streams.stream_window_count_full, windowed.window_count_full),
+    (streams.stream_window_count_sliding, windowed.window_count_sliding)])
+def test_checkpoint_alone_continues_running_values(spark, data_root, job, batch):
+    clicks = _clicks(spark, data_root)
+    mid = clicks.approxQuantile("seq", [0.5], 0.01)[0]
+    folder = tempfile.mkdtemp(prefix="restored-", dir="/tmp")
+    _stage(spark, clicks.where(F.col("seq") <= mid), f"{folder}/click_events.parquet", 1)
+    first, restored = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    early = job(spark, folder, target=first).collect()
+    shutil.copytree(f"{first}/checkpoint", f"{restored}/checkpoint")
+    _stage(spark, clicks.where(F.col("seq") > mid), f"{folder}/click_events.parquet", 1)
+    late = job(spark, folder, target=restored).collect()
+    assert early and late and sorted(early + late) == sorted(batch(spark, folder).collect())
+
+
+def test_lost_values_stop_the_query(spark, data_root):
+    folder, target = (tempfile.mkdtemp(prefix="lost-", dir="/tmp") for _ in range(2))
+    _stage(spark, _clicks(spark, data_root).limit(50), f"{folder}/click_events.parquet", 1)
+    streams.stream_running_click_count(spark, folder, target)
+    os.rename(f"{target}/checkpoint/kept", f"{target}/elsewhere")
+    _stage(spark, _clicks(spark, data_root).limit(50), f"{folder}/click_events.parquet", 1)
+    with pytest.raises(Exception, match="restore the whole checkpoint"):
+        streams.stream_running_click_count(spark, folder, target)
+
+
+def test_subscription_passes_its_options_and_maps_records(spark):
+    class Reader:
+        """A made-up topic source that notes its options."""
+
+        def __init__(self):
+            self.options = {}
+
+        def format(self, name):
+            self.options["format"] = name
+            return self
+
+        def option(self, name, value):
+            self.options[name] = value
+            return self
+
+        def load(self):
+            return spark.createDataFrame([(2, 7, dt.datetime(2025, 6, 2), "é, ./x, 1".encode())],
+                                         "partition int, offset bigint, timestamp timestamp, value binary")
+
+    reader = Reader()
+    found = topic.subscribe_topic(SimpleNamespace(readStream=reader), "broker:9092", options={"kafka.group.id": "a"})
+    assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "clicks",
+                              "startingOffsets": "latest", "kafka.group.id": "a"}
+    assert found.columns == ["kpartition", "koffset", "ingest_ts", "value"] and found.first().value == "é, ./x, 1"
