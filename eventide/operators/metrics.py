@@ -64,6 +64,25 @@ def approx_unique_visitors(clicks: DataFrame, size_ms: int = 3_600_000,
                              F.approx_count_distinct("user_key", rsd).alias("uv_est")])
 
 
+def visitor_summaries(clicks: DataFrame, size_ms: int = 10_000, lg_size: int = 14) -> DataFrame:
+    """``window bounds, pv, visitors``: clicks and a sketch of the distinct users, for ``merge_visitors``.
+
+    A sketch takes a few bytes for each user until it has ``2 ** lg_size`` registers.
+    """
+    return window_aggregate(clicks, [], "ts_ms", size_ms, [
+        F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("user_key", lg_size).alias("visitors")])
+
+
+def merge_visitors(summaries: DataFrame, size_ms: int) -> DataFrame:
+    """``window bounds, pv, uv_est`` of longer windows, from stored summaries alone.
+
+    A user in many summaries counts once.  ``size_ms`` must be a multiple of theirs.
+    """
+    merged = window_aggregate(summaries.withColumn("_at", F.col(START)).drop(START, END), [], "_at", size_ms, [
+        F.sum("pv").alias("pv"), F.hll_union_agg("visitors").alias("_all")])
+    return merged.select(START, END, "pv", F.coalesce(F.hll_sketch_estimate("_all"), F.lit(0)).alias("uv_est"))
+
+
 def window_sum(numbers: DataFrame, size_ms: int = 10_000) -> DataFrame:
     """``window bounds, n, total``: 64-bit sum of the readings."""
     kept = numbers.where(F.col("num").isNotNull())

@@ -12,20 +12,28 @@ logic that has no built-in form.  Each one keeps the work distributed:
                           accumulators per task, merged per key afterwards;
 * ``process_windows``  -- a caller's function over one key and window's rows;
 * ``process_pairs`` / ``process_cogroups`` -- output from matched pairs or
-                          from both sides' groups.
+                          from both sides' groups;
+* ``process_window_cogroups`` -- the same for both sides' rows of a key and window;
+* ``rows_with_state``   -- a table function that keeps state along a key's rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from eventide.functions.text import ddl_fields
+from eventide.functions.time import window_start
 from eventide.operators.scan import BLOCK, plan_blocks
 from eventide.operators.windows import END, START, assign_tumbling
 
@@ -288,3 +296,60 @@ def process_cogroups(left: DataFrame, right: DataFrame, keys: list[str],
                      schema: str) -> DataFrame:
     """``fn(left_rows, right_rows)`` per key present on either side."""
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+
+
+def process_window_cogroups(left: DataFrame, right: DataFrame, key: str, ts: str, size_ms: int,
+                            fn: Callable[[object, int, list[dict], list[dict]], Iterable[tuple]],
+                            schema: str) -> DataFrame:
+    """``fn(key, start_ms, left_rows, right_rows)`` once per key and window in which either side has a row.
+
+    Rows are dictionaries, in no particular order; ``fn`` returns tuples in ``schema``
+    order.  Both sides are sorted by key and window together, and each partition is
+    walked once, so small windows cost no call to Spark.  Rows without a key or
+    time are left out.
+    """
+    def side(df: DataFrame, name: str, other: DataFrame, other_name: str) -> DataFrame:
+        empty = F.lit(None).cast(StructType(other.schema.fields))
+        columns = {name: F.struct(*df.columns).alias(name), other_name: empty.alias(other_name)}
+        return df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+            F.col(key).alias("_key"), window_start(ts, size_ms).alias("_start"), columns["_left"], columns["_right"])
+
+    both = side(left, "_left", right, "_right").union(side(right, "_right", left, "_left"))
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        found: list[tuple] = []
+        for (name, start), group in groupby(rows, lambda row: row[:2]):
+            members = list(group)
+            found += fn(name, start, [m[2] for m in members if m[2]], [m[3] for m in members if m[3]])
+            if len(found) >= 10_000:
+                yield _record_batch(found, arrow)
+                found = []
+        if found:
+            yield _record_batch(found, arrow)
+
+    return _clustered(both, ["_key", "_start"]).mapInArrow(run, schema)
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def rows_with_state(fn: Callable[[dict, Row], Iterable[tuple]], schema: str) -> UserDefinedTableFunction:
+    """A table function that calls ``fn(state, row)`` for one row after another of each key.
+
+    ``state`` is a dictionary, empty for every key; ``fn`` returns any number of rows
+    in ``schema``.  The caller of the function names key and order.  In SQL, once
+    registered: ``SELECT * FROM f(TABLE(clicks) PARTITION BY user_key ORDER BY (ts_ms, seq))``.
+    All rows of a key go to one task, as each depends on those before it.
+    """
+    class Walk:
+        def __init__(self) -> None:
+            self.state: dict = {}
+
+        def eval(self, row: Row) -> Iterator[tuple]:
+            yield from fn(self.state, row)
+
+    return F.udtf(Walk, returnType=schema)

@@ -7,8 +7,11 @@ twin (named in its docstring) that the tests compare it with.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import joins, udf
@@ -162,3 +165,43 @@ SELECT o.order_id, o.user_key, o.ts_ms AS order_ts_ms, c.seq AS click_seq, c.url
 FROM shop_orders o JOIN click_events c
   ON o.user_key = c.user_key AND c.ts_ms BETWEEN o.ts_ms - 5000 AND o.ts_ms + 10000
 """
+
+
+def _pair_one_to_one(user: str, start_ms: int, orders: list[dict], clicks: list[dict]) -> list[tuple]:
+    """A caller's function: each order, in order of time, takes the latest earlier click that is left."""
+    left = sorted((c["ts_ms"], c["seq"]) for c in clicks)
+    found = []
+    for order in sorted(orders, key=lambda o: (o["ts_ms"], o["order_id"])):
+        at = bisect_right(left, (order["ts_ms"], float("inf")))
+        found.append((order["order_id"], user, start_ms, left.pop(at - 1)[1] if at else None))
+    return found
+
+
+def udf_cogroup_process(spark: SparkSession, folder: str, size_ms: int = 1_000) -> DataFrame:
+    """Each order with a click of its own from the same user and 1 s window, paired by a caller's function."""
+    orders = tables.orders(spark, folder, "order_id", "user_key", "ts_ms").dropDuplicates(["order_id"])
+    return udf.process_window_cogroups(
+        orders, tables.clicks(spark, folder, "seq", "user_key", "ts_ms"), "user_key", "ts_ms", size_ms,
+        _pair_one_to_one, "order_id string, user_key string, window_start_ms bigint, click_seq bigint")
+
+
+def drop_quick_repeats(wait_ms: int = 100_000) -> Callable[[dict, Row], list[tuple]]:
+    """A caller's function: emit a click unless its page was emitted less than ``wait_ms`` before."""
+    def run(shown: dict, click: Row) -> list[tuple]:
+        if click.ts_ms - shown.get(click.url, -float("inf")) < wait_ms:
+            return []
+        if len(shown) >= 1_000:  # pages whose wait is over need no memory
+            for url in [u for u, at in shown.items() if click.ts_ms - at >= wait_ms]:
+                del shown[url]
+        shown[click.url] = click.ts_ms
+        return [(click.seq, click.user_key, click.url, click.ts_ms)]
+    return run
+
+
+def udtf_user_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks without quick repeat views of a page, by a table function that SQL calls for every user."""
+    spark.udtf.register("without_quick_repeats", udf.rows_with_state(
+        drop_quick_repeats(), "seq bigint, user_key string, url string, ts_ms bigint"))
+    clicks = tables.clicks(spark, folder).where("user_key is not null and url is not null and ts_ms is not null")
+    return spark.sql("SELECT * FROM without_quick_repeats(TABLE({clicks}) PARTITION BY user_key ORDER BY (ts_ms, seq))",
+                     clicks=clicks)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
 from eventide.operators import lateness, running
-from eventide.operators.windows import END, START
-from eventide.sources import tables
+from eventide.operators.windows import END, START, assign_tumbling
+from eventide.plans.ingest import PARSED_CLICKS_SQL
+from eventide.sources import tables, topic
 
 CLICK_COLS = ["seq", "user_key", "url", "ts_ms"]
 
@@ -158,3 +160,40 @@ SELECT url, window_start_ms, count(*) FILTER (WHERE class = 'on_time') AS on_tim
        count(*) FILTER (WHERE class = 'too_late') AS too_late
 FROM ({_CLASSIFIED_SQL}) GROUP BY 1, 2
 """
+
+
+def classify_union_lateness(spark: SparkSession, folder: str, size_ms: int = 10_000,
+                            lateness_ms: int = 60_000) -> DataFrame:
+    """Typed clicks and topic clicks as one stream, each classified under the watermark of the slower source."""
+    events = tables.clicks(spark, folder, "seq", "ts_ms").select(
+        F.lit(0).alias("kpartition"), F.col("seq").alias("position"), "ts_ms", F.col("seq").alias("_arrival"))
+    records = topic.distinct_records(tables.click_feed(spark, folder, "kpartition", "koffset", "ingest_ts", "value"))
+    feed = topic.valid(topic.parse_records(records, ["kpartition", "koffset", "ingest_ts"])).select(
+        "kpartition", F.col("koffset").alias("position"), "ts_ms", F.unix_micros("ingest_ts").alias("_arrival"))
+    merged = lateness.merged_max_times(
+        {"events": events, "feed": feed}, {"events": ["_arrival"], "feed": ["_arrival", "kpartition", "position"]},
+        name="h_ms")
+    windowed = assign_tumbling(merged, "ts_ms", size_ms)
+    return windowed.select("source", "kpartition", "position", "ts_ms", "h_ms", lateness.lateness_class(
+        F.col("h_ms"), F.col(END), 0, lateness_ms).alias("class"))
+
+
+CLASSIFY_UNION_LATENESS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT kpartition, koffset, ingest_ts, ts_ms FROM ({PARSED_CLICKS_SQL}) WHERE reject_reason IS NULL),
+r AS (
+  SELECT 0 AS s, 0 AS kpartition, seq AS position, ts_ms, row_number() OVER (ORDER BY seq) AS o
+  FROM click_events WHERE ts_ms IS NOT NULL
+  UNION ALL
+  SELECT 1, kpartition, koffset, ts_ms, row_number() OVER (ORDER BY ingest_ts, kpartition, koffset) FROM f),
+m AS (SELECT *, max(ts_ms) OVER (PARTITION BY s ORDER BY o) AS m FROM r),
+h AS (
+  SELECT *, max(CASE WHEN s = 0 THEN ts_ms END) OVER w AS a, max(CASE WHEN s = 1 THEN ts_ms END) OVER w AS b FROM m
+  WINDOW w AS (ORDER BY m, s, o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+l AS (
+  SELECT *, CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN least(a, b) END AS h_ms,
+         ts_ms - ((ts_ms % 10000) + 10000) % 10000 + 10000 AS e FROM h)
+SELECT CASE s WHEN 0 THEN 'events' ELSE 'feed' END AS source, kpartition, position, ts_ms, h_ms,
+       CASE WHEN h_ms IS NULL OR h_ms < e THEN 'on_time' WHEN h_ms < e + 60000 THEN 'late' ELSE 'too_late' END AS class
+FROM l
+"""

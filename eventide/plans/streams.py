@@ -20,6 +20,7 @@ from eventide.operators.windows import END, START
 from eventide.plans.ingest import PARSED_CLICKS_SQL
 from eventide.sinks import keyvalue
 from eventide.sources import tables, topic
+from eventide.sources.click_source import ClickSource
 from eventide.streaming import lateness as stream_lateness
 from eventide.streaming import stateful
 from eventide.streaming.runner import StreamRun, open_groups, read_parquet, run_until_done, to_parquet
@@ -156,6 +157,31 @@ def stream_interval_join(spark: SparkSession, folder: str, target: str | None =
                                          "click_seq bigint, url string, click_ts_ms bigint")
 
 
+def stream_join_window(spark: SparkSession, folder: str, target: str | None = None,
+                       size: str = "5 seconds") -> DataFrame:
+    """Each order with the same user's clicks in the same 5 s window, as two streams.
+
+    The window is part of the join key and carries the watermark, so Spark drops
+    the rows that it holds for a window once the watermark has passed its end.
+    """
+    run = StreamRun(spark, "stream-join-window", base=target)
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        timed = rows.where(F.col("user_key").isNotNull() & F.col("ts_ms").isNotNull())
+        return timed.withColumn("ts", event_time("ts_ms")).withWatermark("ts", WATERMARK_DELAY).withColumn(
+            "window", F.window("ts", size)).drop("ts")
+
+    orders = windowed(table_stream(spark, folder, "shop_orders").select("order_id", "user_key", "ts_ms"))
+    clicks = windowed(_clicks(spark, folder)).select(
+        "user_key", "window", F.col("seq").alias("click_seq"), "url", F.col("ts_ms").alias("click_ts_ms"))
+    pairs = orders.join(clicks, ["user_key", "window"]).select(
+        "order_id", "user_key", F.col("ts_ms").alias("order_ts_ms"), "click_seq", "url", "click_ts_ms",
+        _window_bounds()[0])
+    run_until_done(to_parquet(pairs, run.data, run.checkpoint))
+    return read_parquet(spark, run.data, "order_id string, user_key string, order_ts_ms bigint, click_seq bigint, "
+                                         "url string, click_ts_ms bigint, window_start_ms bigint")
+
+
 def stream_cogroup_window(spark: SparkSession, folder: str, target: str | None = None,
                           size: str = "1 second") -> DataFrame:
     """Orders and clicks per user and 1 s window on streams, emitted when the window closes."""
@@ -358,3 +384,14 @@ WHERE o.ws + 12000 <= top.hi
 UNION ALL
 SELECT l.url, l.ws, coalesce(o.n, 0) + l.k, 'revision' FROM l LEFT JOIN o ON l.url = o.url AND l.ws = o.ws
 """
+
+
+def stream_generate_clicks(spark: SparkSession, folder: str, target: str | None = None, seed: int = 42) -> DataFrame:
+    """As many synthetic clicks as the click table has, from a live source that is run to its end."""
+    run = StreamRun(spark, "generate-clicks", base=target)
+    rows, start_ms = tables.clicks(spark, folder, "ts_ms").agg(F.count(F.lit(1)), F.coalesce(F.min("ts_ms"), F.lit(0))).first()
+    spark.dataSource.register(ClickSource)
+    clicks = (spark.readStream.format("generated_clicks").option("rows", rows).option("start_ms", start_ms)
+              .option("seed", seed).option("clicks_per_second", 0).load())
+    run_until_done(to_parquet(clicks, run.data, run.checkpoint))
+    return read_parquet(spark, run.data, "seq bigint, user_key string, url string, ts_ms bigint")
