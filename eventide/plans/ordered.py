@@ -9,6 +9,7 @@ from eventide.functions.time import event_time
 from eventide.operators import lateness, running
 from eventide.operators.windows import END, START, assign_tumbling
 from eventide.plans.ingest import PARSED_CLICKS_SQL
+from eventide.session import cut_lineage
 from eventide.sources import tables, topic
 
 CLICK_COLS = ["seq", "user_key", "url", "ts_ms"]
@@ -171,7 +172,7 @@ def classify_union_lateness(spark: SparkSession, folder: str, size_ms: int = 10_
     feed = topic.valid(topic.parse_records(records, ["kpartition", "koffset", "ingest_ts"])).select(
         "kpartition", F.col("koffset").alias("position"), "ts_ms", F.unix_micros("ingest_ts").alias("_arrival"))
     merged = lateness.merged_max_times(
-        {"events": events, "feed": feed}, {"events": ["_arrival"], "feed": ["_arrival", "kpartition", "position"]},
+        {"events": events, "feed": cut_lineage(feed, "feed-clicks")}, {"events": ["_arrival"], "feed": ["_arrival", "kpartition", "position"]},
         name="h_ms")
     windowed = assign_tumbling(merged, "ts_ms", size_ms)
     return windowed.select("source", "kpartition", "position", "ts_ms", "h_ms", lateness.lateness_class(
