@@ -225,9 +225,10 @@ def train(docs: DataFrame, sample: int = 375, words: int = 250, doc_id: str = "d
     # The smallest hashes of each language; a bound above them keeps most ids out of the ranking.
     sizes = known.groupBy("lang").agg(F.count_distinct("id").alias("ids"))
     hashed = F.xxhash64("id") / 2.0 ** 64 + 0.5
-    near = known.join(sizes, "lang").where(hashed * F.col("ids") <= 2 * sample + 100)
+    # One row for each language, of which the driver gets whole samples below; else the join deals texts by language.
+    near = known.select("id", "lang").join(F.broadcast(sizes), "lang").where(hashed * F.col("ids") <= 2 * sample + 100)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (near.select("id", "lang").distinct().withColumn("place", F.row_number().over(by_hash))
+    chosen = (near.distinct().withColumn("place", F.row_number().over(by_hash))
               .where(F.col("place") <= sample).select("id", "lang"))
     split = F.split(F.trim("text"), r"\s+")
     runs = (known.join(F.broadcast(chosen), ["id", "lang"])
