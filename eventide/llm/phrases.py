@@ -38,6 +38,9 @@ PAGE, GROUP = 4 << 20, 4 << 20
 #: Occurrences of a word pair that one group takes.
 MOST = 1 << 20
 
+#: Languages whose word counts are sent to every task, a few bytes each.
+MANY = 100_000
+
 #: A-Z in lower case, a space for a tab, and a line feed where a piece ends.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b
               for b in range(256))
@@ -321,6 +324,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, text: str
     part = lambda side, f: counts.select("lang", F.col("phrase").alias(side), F.col("f").alias(f))
     known = cut_lineage(cuts.join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"]), "cuts")
     score = F.expr("(1000 * cast(a as decimal(19,0)) * cast(n as decimal(16,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
+    if sizes.count() <= MANY:  # else a join would deal a language's phrases to one task
+        sizes = F.broadcast(sizes)
     best = (known.join(sizes, "lang").groupBy("lang", "phrase", "a", "n")
             .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
     inside = (known.where("k = size - 1 and l = a").select("lang", F.col("first").alias("phrase"))
