@@ -9,6 +9,7 @@ marks its words as hit.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,12 @@ _WORD_BYTES = bytes(
 #: Words of test items that one automaton holds, about 1 kB each in every Python worker.
 BLOCK_WORDS = 100_000
 
+#: Word groups whose hashes name longer runs of words.
+GROUP_WORDS = 5
+
+#: Tasks over which texts with the same anchor are spread.
+ANCHOR_TASKS = 8
+
 #: Runs are cut from a text if they hold a match of so many words: a full window, but no shorter item.
 CUT_WORDS = 13
 
@@ -181,13 +188,58 @@ class SharedItems:
                              for a, b, longest in runs], sorted(names - {None}))
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, int]:
-    """The stored test items as ``name, text, block``, with about ``block_words`` words in each block, and the number of blocks."""
-    count = text_function(lambda texts: [(len(words_of(t)),) for t in texts], "n bigint")
+def anchors(words: list[bytes], size: int) -> set[int]:
+    """Hashes that stand for the runs of ``size`` words: equal runs have the same one.
+
+    Each run is named by the smallest hash among its short word groups, so
+    neighbouring runs mostly share theirs: a text has far fewer hashes than runs.
+    """
+    if not 0 < size <= len(words):
+        return set()
+    group = min(GROUP_WORDS, size)
+    codes = np.fromiter((zlib.crc32(w) for w in words), np.uint64, len(words))
+    mixed = np.zeros(len(words) - group + 1, np.uint64)
+    for k in range(group):
+        mixed = (mixed ^ codes[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    smallest = np.lib.stride_tricks.sliding_window_view(mixed, size - group + 1).min(axis=1)
+    return set(smallest.view(np.int64).tolist())
+
+
+def item_pieces(text: str | None, window: int, most: int) -> list[tuple[str, int, list[int]]]:
+    """A test item as pieces of at most ``most`` windows: their words, number of words and anchors.
+
+    Neighbouring pieces overlap, so each window is whole in one of them.
+    """
+    words = words_of(text)
+    found = []
+    for start in range(0, max(1, len(words) - window + 1) if words else 0, most):
+        piece = words[start:start + most + window - 1]
+        found.append((b" ".join(piece).decode(), len(piece), sorted(anchors(piece, min(window, len(piece))))))
+    return found
+
+
+def item_blocks(items: DataFrame, item_id: str, text: str, window: int,
+                block_words: int = BLOCK_WORDS) -> tuple[DataFrame, int]:
+    """The stored test items as ``name, text, n_words, anchors, block``, and the number of blocks.
+
+    A block has about ``block_words`` words.  Longer items are split.
+    """
+    cut_up = text_function(lambda texts: [(item_pieces(t, window, block_words),) for t in texts],
+                           "pieces array<struct<text:string, n_words:int, anchors:array<bigint>>>")
     named = items.select(F.col(item_id).cast("string").alias("name"), F.col(text).alias("text")).distinct()
-    stored = cut_lineage(named.withColumn("n_words", count("text")["n"]), "items")
+    stored = cut_lineage(named.select("name", F.inline(cut_up("text")["pieces"])), "items")
     blocks = max(1, math.ceil((stored.agg(F.sum("n_words")).first()[0] or 0) / block_words))
-    return stored.select("name", "text", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)).alias("block")), blocks
+    return stored.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks))), blocks
+
+
+def possible_hits(marked: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct ``row, block`` of texts and item blocks that share an anchor."""
+    # A third of all texts may hold the same passage: its anchor is spread over several tasks.
+    spread = F.explode(F.sequence(F.lit(0), F.lit(ANCHOR_TASKS - 1)))
+    known = items.select(F.explode("anchors").alias("anchor"), "block").distinct().withColumn("task", spread)
+    seen = marked.select("row", F.explode("anchors").alias("anchor")).withColumn("task", F.pmod("row", F.lit(ANCHOR_TASKS)).cast("int"))
+    return seen.join(known, ["anchor", "task"]).select("row", "block").distinct()
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str = "text",
@@ -200,15 +252,19 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str
     match inside, and the same run in characters); ``items``, the sorted ids of
     items with a window in the text.
 
-    The items are read in blocks of bounded size.  With more than one, ``docs``
-    is stored and read once for each block, so that no process holds more than
-    one block; the hits are stored and merged by row.  Null texts and items have
-    no words; an item without an id marks words but is not listed.  Without
-    items nothing is hit.  Repeated rows are judged alike and all kept.
+    The items are held in blocks of bounded size.  With more than one, ``docs``
+    is stored, and a join of word hashes finds the blocks that a text may have
+    passages of; only those blocks' automata read it.  Matches that run on past
+    the end of a piece of a split item count as long as within it.
+
+    Null texts and items have no words; an item without an id marks words but is
+    not listed.  Without items nothing is hit.  Repeated rows are judged alike
+    and all kept.
     """
     spark = docs.sparkSession
-    schema = "n_words bigint, runs array<struct<start:int, end:int, longest:int, first:int, last:int>>, items array<string>"
-    stored_items, blocks = item_blocks(items, item_id, item_text, block_words)
+    hit_schema = "runs array<struct<start:int, end:int, longest:int, first:int, last:int>>, items array<string>"
+    schema = f"n_words bigint, {hit_schema}"
+    stored_items, blocks = item_blocks(items, item_id, item_text, window, block_words)
 
     def share(block: int):
         rows = stored_items.where(F.col("block") == block).select("name", "text").collect()
@@ -219,22 +275,38 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text: str
         find = text_function(lambda texts: [shared.value.find(t) for t in texts], schema)
         # Else a filter on the result would search all texts twice.
         return docs.withColumn(out, find.asNondeterministic()(text))
+
     row, base = fresh_name(docs, "row"), run_dir(spark, "passages")
     stored = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    texts = stored.select(F.col(row).alias("row"), F.col(text).alias("text"))
+    # At most ``window`` different sizes: shorter items are windows of their own.
+    sizes = [r[0] for r in stored_items.select(F.least("n_words", F.lit(window))).distinct().collect()]
+
+    def mark(text: str | None) -> tuple[int, list[int]]:
+        words = words_of(text)
+        return len(words), list(set().union(*[anchors(words, size) for size in sizes]))
+
+    marks = text_function(lambda texts: [mark(t) for t in texts], "n_words bigint, anchors array<bigint>")
+    marked = cut_lineage(texts.select("row", marks("text").alias("marks")).select("row", "marks.*"), "anchors")
+    candidates = texts.join(possible_hits(marked, stored_items), "row")
+    candidates.hint("rebalance", "block").write.partitionBy("block").parquet(f"{base}/texts")
+    candidates = spark.read.schema("row bigint, text string, block bigint").parquet(f"{base}/texts")
     for block in range(blocks):
         shared = share(block)
 
-        def hits(batches: Iterator[pd.DataFrame], shared=shared, first=block == 0) -> Iterator[pd.DataFrame]:
+        def hits(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = [(key, *shared.value.find(value)) for key, value in zip(batch["row"], batch["text"], strict=True)]
-                # The first block also gives the number of words of every row.
-                yield pd.DataFrame([f for f in found if first or f[2]], columns=["row", "n_words", "runs", "items"])
+                yield pd.DataFrame([f for f in found if f[2]], columns=["row", "n_words", "runs", "items"])
 
-        texts = stored.select(F.col(row).alias("row"), F.col(text).alias("text"))
-        texts.mapInPandas(hits, f"row bigint, {schema}").write.parquet(f"{base}/{block}")
+        candidates.where(F.col("block") == block).select("row", "text").mapInPandas(
+            hits, f"row bigint, {schema}").write.parquet(f"{base}/hits/{block}")
         shared.unpersist()
+    found = spark.read.schema(f"row bigint, {schema}").parquet(*[f"{base}/hits/{block}" for block in range(blocks)])
     together = lambda name: F.flatten(F.collect_list(name))
-    merged = spark.read.parquet(*[f"{base}/{block}" for block in range(blocks)]).groupBy(F.col("row").alias(row)).agg(
+    # Lists leave out nulls, so texts without a hit get empty ones.
+    merged = marked.select("row", "n_words").unionByName(found, allowMissingColumns=True).groupBy(
+        F.col("row").alias(row)).agg(
         F.max("n_words").alias("n_words"), F.array_sort(together("runs")).alias("runs"),
         F.array_sort(F.array_distinct(together("items"))).alias("items"))
     passages = F.struct("n_words", join_runs(F.col("runs")).alias("runs"), "items").alias(out)

@@ -49,6 +49,36 @@ def test_documents_in_one_and_in_several_blocks(spark):
     assert dc.find_passages(docs, table.limit(0)).where("size(passages.runs) > 0").count() == 0
 
 
+def test_equal_runs_share_an_anchor():
+    words = dc.words_of(prose(5, 300))
+    for size in (1, 3, 5, 6, 13):
+        found = dc.anchors(words, size)
+        assert all(dc.anchors(words[i:i + size], size) <= found for i in range(len(words) - size + 1))
+    assert len(dc.anchors(words, 13)) < 100
+    assert dc.anchors(words, 301) == dc.anchors([], 1) == set()
+
+
+def test_ten_blocks_search_only_texts_that_may_have_passages(spark, monkeypatch):
+    items = [(str(i), prose(i, 60)) for i in range(10)] + [("long", prose(50, 400)), ("short", "two three")]
+    table = spark.createDataFrame(items, "item_id string, text string")
+    passage = " ".join(prose(50, 400).split()[40:75])
+    texts = [prose(100 + i, 80) for i in range(30)] + [f"{prose(200 + i, 30)} {passage} two three" for i in range(30)]
+    docs, seen, real = documents(spark, texts), [], dc.possible_hits
+
+    def watched(*args):
+        seen.append(real(*args))
+        return seen[-1]
+
+    monkeypatch.setattr(dc, "possible_hits", watched)
+    found = dc.find_passages(docs, table, block_words=100).collect()
+    assert len(found) == len(texts) + 2
+    for r in found:
+        n, hit, names = by_windows(r.text, items, 13)
+        assert (r.passages.n_words, r.passages["items"]) == (n, names)
+        assert {p for run in r.passages.runs for p in range(run.start, run.end)} == hit
+    assert seen[0].select("row").distinct().count() == 31  # the last row comes twice
+
+
 def test_tasks_build_the_automata(spark, monkeypatch):
     monkeypatch.setattr(dc, "ItemAutomaton", None)  # in this process only
     table = spark.createDataFrame([(str(i), prose(i, 40)) for i in range(6)], "item_id string, text string")
