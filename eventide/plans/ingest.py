@@ -9,7 +9,7 @@ from eventide.session import run_dir
 from eventide.sources import generate, tables, topic
 from eventide.streaming import topics as stream_topics
 from eventide.streaming.runner import StreamRun
-from eventide.streaming.sources import table_stream
+from eventide.streaming.sources import BATCH_BYTES, table_stream
 
 RECORD_COLS = ["kpartition", "koffset", "ingest_ts", "value"]
 
@@ -76,7 +76,8 @@ SELECT kpartition, koffset, user_key, url, ts_ms, reject_reason FROM ({PARSED_CL
 """
 
 
-def ingest_click_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def ingest_click_feed(spark: SparkSession, folder: str, target: str | None = None,
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Land the topic as a typed click table, once per record; rejects quarantined.
 
     Runs the streaming job over the records available now and returns the
@@ -85,7 +86,7 @@ def ingest_click_feed(spark: SparkSession, folder: str, target: str | None = Non
     same target resumes from the checkpoint.
     """
     run = StreamRun(spark, "ingest-click-feed", base=target)
-    records = table_stream(spark, folder, "click_feed").select(*RECORD_COLS)
+    records = table_stream(spark, folder, "click_feed", batch_bytes).select(*RECORD_COLS)
     return stream_topics.land_clicks(spark, records, run)
 
 
@@ -95,10 +96,12 @@ WHERE reject_reason IS NULL
 """
 
 
-def stream_ingest_rejects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_ingest_rejects(spark: SparkSession, folder: str, target: str | None = None,
+                          batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The records of the topic that cannot be parsed, once each, with raw value and reason."""
     run = StreamRun(spark, "ingest-rejects", base=target)
-    stream_topics.land_clicks(spark, table_stream(spark, folder, "click_feed").select(*RECORD_COLS), run)
+    records = table_stream(spark, folder, "click_feed", batch_bytes).select(*RECORD_COLS)
+    stream_topics.land_clicks(spark, records, run)
     return stream_topics.quarantined(spark, run).select("kpartition", "koffset", "value", "reject_reason")
 
 

@@ -24,7 +24,7 @@ from eventide.sources.click_source import ClickSource
 from eventide.streaming import lateness as stream_lateness
 from eventide.streaming import stateful
 from eventide.streaming.runner import StreamRun, open_groups, read_parquet, run_until_done, to_parquet
-from eventide.streaming.sources import table_stream
+from eventide.streaming.sources import BATCH_BYTES, table_stream
 from eventide.streaming.topics import read_batches, showable
 
 # No row in the tables is later than this, so nothing is dropped as late.
@@ -208,7 +208,8 @@ def stream_cogroup_window(spark: SparkSession, folder: str, target: str | None =
                                                     listed("_cseq").alias("click_seqs"))
 
 
-def stream_word_count(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_word_count(spark: SparkSession, folder: str, target: str | None = None,
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Word counts over text lines read as a stream, updated every trigger.
 
     The query runs in update mode: each micro-batch writes the words whose
@@ -216,7 +217,7 @@ def stream_word_count(spark: SparkSession, folder: str, target: str | None = Non
     row of the latest batch.
     """
     run = StreamRun(spark, "stream-word-count", base=target)
-    words = (table_stream(spark, folder, "text_lines").select(F.explode(tokens("value")).alias("word"))
+    words = (table_stream(spark, folder, "text_lines", batch_bytes).select(F.explode(tokens("value")).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     updates_root = run.sub("updates")
 
@@ -267,18 +268,20 @@ def stream_window_count_sliding(spark: SparkSession, folder: str, target: str |
     return fired.withColumn("n", F.least("n", F.lit(size)).cast("bigint"))
 
 
-def stream_read_text_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_read_text_lines(spark: SparkSession, folder: str, target: str | None = None,
+                           batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Every line of the text files, read as a stream that picks up new files."""
     run = StreamRun(spark, "stream-text-lines", base=target)
-    lines = table_stream(spark, folder, "text_lines").select("line_id", "path", "value")
+    lines = table_stream(spark, folder, "text_lines", batch_bytes).select("line_id", "path", "value")
     run_until_done(to_parquet(lines, run.data, run.checkpoint))
     return read_parquet(spark, run.data, "line_id bigint, path string, value string")
 
 
-def stream_split_routes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_split_routes(spark: SparkSession, folder: str, target: str | None = None,
+                        batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Route the stream to ``main``, ``bob`` and ``mary`` folders; return their union."""
     run = StreamRun(spark, "stream-split-routes", base=target)
-    clicks = table_stream(spark, folder, "click_events").select(*CLICK_COLS)
+    clicks = table_stream(spark, folder, "click_events", batch_bytes).select(*CLICK_COLS)
     routed = routing.route(clicks, [("bob", routing.user_is("Bob")), ("mary", routing.user_is("Mary"))])
     run_until_done(to_parquet(routed, run.data, run.checkpoint, partition_by=["route"]))
     schema = "seq bigint, user_key string, url string, ts_ms bigint, route string"

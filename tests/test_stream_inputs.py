@@ -92,6 +92,23 @@ def test_large_part_files_in_any_order(spark, job, sql):
     assert ok, message
 
 
+@pytest.mark.parametrize("job, sql", [
+    (streams.stream_word_count, basics.WORD_COUNT_SQL),
+    (streams.stream_read_text_lines, basics.READ_TEXT_LINES_SQL),
+    (streams.stream_split_routes, streams.STREAM_SPLIT_ROUTES_SQL),
+    (delivery.stream_append_clicks_jdbc, delivery.APPEND_CLICKS_JDBC_SQL),
+    (ingest.stream_ingest_rejects, ingest.STREAM_INGEST_REJECTS_SQL),
+    (ingest.ingest_click_feed, ingest.INGEST_CLICK_FEED_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_one_file_per_batch_in_any_order(spark, data_root, job, sql):
+    source, folder, target = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="job-")
+    for name in ("click_events", "click_feed", "text_lines"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    ok, message = compare(job(spark, folder, target=target, batch_bytes=1), duck(source), sql)
+    assert ok, message
+    assert len([name for name in os.listdir(f"{target}/checkpoint/commits") if name.isdigit()]) >= 4
+
+
 def _records(spark, rows: list, batches: list) -> object:
     folder = tempfile.mkdtemp(prefix="records-")
     frame = spark.createDataFrame(rows, "kpartition int, koffset bigint, ingest_ts timestamp, value string")
