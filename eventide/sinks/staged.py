@@ -14,9 +14,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyarrow import fs
+from pyarrow import RecordBatch, fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 
@@ -43,17 +43,17 @@ class Part(WriterCommitMessage):
     name: str
 
 
-class StagedWriter(DataSourceWriter):
+class StagedWriter(DataSourceArrowWriter):
     """One attempt at a write."""
 
     def __init__(self, store: Store, name: str):
         self.store, self.name, self.attempt = store, name, uuid.uuid4().hex
         store.begin(self.attempt)
 
-    def write(self, iterator: Iterator) -> Part:
+    def write(self, iterator: Iterator[RecordBatch]) -> Part:
         # A repeated task makes a part of its own; only the one that Spark reports is published.
         part = uuid.uuid4().hex
-        self.store.stage(self.attempt, part, (row.asDict(recursive=True) for row in iterator))
+        self.store.stage(self.attempt, part, (row for batch in iterator for row in batch.to_pylist()))
         return Part(part)
 
     def commit(self, messages: list) -> None:
@@ -87,6 +87,7 @@ class StagedSink:
 class JsonFolder:
     """A store of JSON lines in a shared folder, with one subfolder ``write=<name>`` for each write.
 
+    Values that JSON lacks, such as times, are written as text.
     Readers skip the folder ``_staged``.  A write appears by renaming a folder, which
     is one step on local disks and HDFS.  If Spark's driver is lost during a write, what
     was put aside stays under ``_staged``.
@@ -109,7 +110,7 @@ class JsonFolder:
             raise FileNotFoundError(f"attempt {attempt} was discarded")
         with files.open_output_stream(f"{base}/_staged/{attempt}/{part}.json") as out:
             for row in rows:
-                out.write(json.dumps(row, ensure_ascii=False).encode() + b"\n")
+                out.write(json.dumps(row, ensure_ascii=False, default=str).encode() + b"\n")
 
     def publish(self, attempt: str, write: str, parts: list[str]) -> None:
         files, base = self._open()

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from eventide.plans import delivery
 from eventide.sinks.staged import JsonFolder, Part, StagedSink, StagedWriter
 from tests.compare import compare, duck
 
+ROW = pa.RecordBatch.from_pylist([{"id": 0}])
+
 
 def _files(folder: str) -> list[str]:
     return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".json")]
@@ -37,20 +40,19 @@ def test_a_failed_task_leaves_nothing(spark):
     assert _files(folder) == [] and os.listdir(f"{folder}/_staged") == []
 
 
-def test_a_task_that_outlives_its_write_stages_nothing(spark):
+def test_a_task_that_outlives_its_write_stages_nothing():
     folder = tempfile.mkdtemp(prefix="store-")
     writer = StagedWriter(JsonFolder(folder), "a")
     writer.abort([None])
     with pytest.raises(FileNotFoundError):
-        writer.write(iter([spark.range(1).first()]))
+        writer.write(iter([ROW]))
     assert _files(folder) == []
 
 
-def test_only_reported_parts_of_repeated_tasks_count(spark):
+def test_only_reported_parts_of_repeated_tasks_count():
     folder = tempfile.mkdtemp(prefix="store-")
     writer = StagedWriter(JsonFolder(folder), "a")
-    row = spark.range(1).first()
-    first, again = writer.write(iter([row])), writer.write(iter([row]))
+    first, again = writer.write(iter([ROW])), writer.write(iter([ROW]))
     assert first != again
     writer.commit([again])
     assert _files(folder) == [f"{again.name}.json"] and isinstance(again, Part)
