@@ -49,18 +49,28 @@ NO_ID = np.iinfo(np.int64).max
 _TABLE = np.random.default_rng(20).integers(0, 2 ** 63, 256, dtype=np.uint64)
 
 
+def _join(a: np.ndarray, b: np.ndarray, odd: int) -> np.ndarray:
+    mixed = a * np.uint64(odd)
+    mixed ^= mixed >> np.uint64(29)
+    mixed += b
+    return mixed * np.uint64(0x9E3779B97F4A7C15)
+
+
 def _hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``ANCHOR`` bytes from each position on, in doubling steps."""
-    def join(a: np.ndarray, b: np.ndarray, odd: int) -> np.ndarray:
-        mixed = a * np.uint64(odd)
-        mixed ^= mixed >> np.uint64(29)
-        mixed += b
-        return mixed * np.uint64(0x9E3779B97F4A7C15)
+    two = _join(_TABLE[data[:-1]], _TABLE[data[1:]], 0xC2B2AE3D27D4EB4F)
+    four = _join(two[:-2], two[2:], 0x165667B19E3779F9)
+    eight = _join(four[:-4], four[4:], 0xD6E8FEB86659FD93)
+    return _join(eight[:-8], eight[8:], 0xFF51AFD7ED558CCD)
 
-    two = join(_TABLE[data[:-1]], _TABLE[data[1:]], 0xC2B2AE3D27D4EB4F)
-    four = join(two[:-2], two[2:], 0x165667B19E3779F9)
-    eight = join(four[:-4], four[4:], 0xD6E8FEB86659FD93)
-    return join(eight[:-8], eight[8:], 0xFF51AFD7ED558CCD)
+
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on; the last step overlaps."""
+    found, size = _hashes(data), ANCHOR
+    while size < length:
+        step = min(size, length - size)
+        found, size = _join(found[:-step], found[step:], 0xA0761D6478BD642F), size + step
+    return found
 
 
 _COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
@@ -234,49 +244,88 @@ def _send_segments(groups: int, length: int):
     return run
 
 
-def earliest_owners(texts: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each start of a ``length``-byte string in each text, the smallest owner of a text with that string."""
-    data = np.frombuffer(bytes([END]).join([*texts, bytes([LAST])]), np.uint8)
+def _slices(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all slices ``start, start + 1, ...`` of the given sizes, one slice after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _in_common(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first starts and numbers of starts of the runs of strings whose hash occurs more than once."""
+    hashes = _string_hashes(data, length)[starts]
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    same = np.flatnonzero(hashes[1:] == hashes[:-1])
+    often = np.zeros(len(data) + 1, np.int8)
+    often[starts[order[same]]] = often[starts[order[same + 1]]] = 1
+    edges = np.flatnonzero(np.diff(often, prepend=0))
+    return edges[::2], edges[1::2] - edges[::2]
+
+
+def earliest_owners(texts: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each start of a ``length``-byte string in each text, the smallest owner of a text with that string.
+
+    The texts' starts follow one another; the second array says where those of each text begin.
+    Equal strings have equal hashes, so strings with a hash of their own are not sorted.
+    """
+    data = np.frombuffer(bytes([END]).join([*texts, b""]), np.uint8)
     sizes = np.array([len(t) for t in texts])
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    order, classes = common_prefix_classes(data, length)
-    of = np.full(len(data), NO_ID)
     counts = sizes - length + 1
-    starts = np.arange(counts.sum()) + np.repeat(begins - (np.cumsum(counts) - counts), counts)
+    starts = _slices(np.cumsum(sizes + 1) - sizes - 1, counts)
+    of = np.full(len(data), NO_ID)
     of[starts] = np.repeat(owners, counts)
-    least = np.minimum.reduceat(of[order], classes)
-    of[order] = np.repeat(least, np.diff(np.append(classes, len(order))))
-    return np.split(of[starts], np.cumsum(counts)[:-1])
+    first, number = _in_common(data, starts, length)
+    if len(first):
+        taken = number + length  # with one more byte, for the end
+        part = data[np.minimum(_slices(first, taken), len(data) - 1)]
+        ends = np.cumsum(taken)
+        part[ends - 1] = END
+        order, classes = common_prefix_classes(np.append(part, np.uint8(LAST)), length)
+        owner = np.full(len(part) + 1, NO_ID)
+        here = _slices(ends - taken, number)
+        there = _slices(first, number)
+        owner[here] = of[there]
+        least = np.minimum.reduceat(owner[order], classes)
+        owner[order] = np.repeat(least, np.diff(np.append(classes, len(order))))
+        of[there] = owner[here]
+    return of[starts], np.cumsum(counts) - counts
 
 
 def _find_strings(length: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         known: dict[bytes, int] = {}
-        which, sent = [], []
-        for _, row in rows.iterrows():
-            texts = _unpack(row["texts"]).split(bytes([END]))[:-1]
+        sent = []
+        for packed, which in zip(rows["texts"], rows["which"], strict=True):
+            texts = _unpack(packed).split(bytes([END]))[:-1]
             numbers = np.array([known.setdefault(t, len(known)) for t in texts], np.int64)
-            sent.append(numbers[np.frombuffer(row["which"], np.int32)])
-        which = np.concatenate(sent)
-        owners = np.concatenate([np.frombuffer(x, np.int64) for x in rows["owners"]])
-        first = np.full(len(known), NO_ID)
-        np.minimum.at(first, which, owners)
-        # Single strings are compared by the dictionary already.
-        single = all(len(t) == length for t in known)  # also if there are none
-        earliest = first.reshape(-1, 1) if single else earliest_owners(list(known), first, length)
+            sent.append(numbers[np.frombuffer(which, np.int32)])
         found = [(page, gone) for page, gone in zip(rows["page"], rows["gone"], strict=True) if gone]
-        for (_, row), numbers in zip(rows.iterrows(), sent, strict=True):
-            starts, owner = np.frombuffer(row["starts"], np.int64), np.frombuffer(row["owners"], np.int64)
-            runs = []
-            for number, start, own in zip(numbers.tolist(), starts.tolist(), owner.tolist(), strict=True):
-                gone = earliest[number] < own
-                if gone.all():
-                    runs.append((start, start + len(gone)))
-                elif gone.any():
-                    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)) + start
-                    runs += edges.reshape(-1, 2).tolist()
-            if runs:
-                found.append((row["page"], np.array(runs, np.int64).tobytes()))
+        if known:
+            which = np.concatenate(sent)
+            owners = np.concatenate([np.frombuffer(x, np.int64) for x in rows["owners"]])
+            first = np.full(len(known), NO_ID)
+            np.minimum.at(first, which, owners)
+            # Single strings are compared by the dictionary already.
+            single = all(len(t) == length for t in known)
+            earliest, begins = (first, np.arange(len(known))) if single else earliest_owners(list(known), first, length)
+            counts = np.diff(np.append(begins, len(earliest)))
+            least, most = np.minimum.reduceat(earliest, begins), np.maximum.reduceat(earliest, begins)
+            for page, starts, own, numbers in zip(rows["page"], rows["starts"], rows["owners"], sent, strict=True):
+                starts, own = np.frombuffer(starts, np.int64), np.frombuffer(own, np.int64)
+                whole = most[numbers] < own
+                runs = [np.stack((starts[whole], starts[whole] + counts[numbers[whole]]), axis=1)]
+                # In the others, an earlier document has some of the strings.
+                some = np.flatnonzero(~whole & (least[numbers] < own))
+                if len(some):
+                    sizes = counts[numbers[some]]
+                    gone = earliest[_slices(begins[numbers[some]], sizes)] < np.repeat(own[some], sizes)
+                    at = _slices(starts[some], sizes)[gone]
+                    # A run ends where the next start doesn't follow, or belongs to another segment.
+                    segment = np.repeat(np.arange(len(some)), sizes)[gone]
+                    ends = np.flatnonzero((np.diff(at) != 1) | (np.diff(segment) != 0))
+                    runs.append(np.stack((at[np.append(0, ends + 1)], at[np.append(ends, len(at) - 1)] + 1), axis=1))
+                runs = np.concatenate(runs)
+                if len(runs):
+                    found.append((page, runs.tobytes()))
         return pd.DataFrame(found, columns=["page", "runs"])
     return run
 

@@ -47,6 +47,19 @@ def test_removal_matches_brute_force(spark, length, block):
     assert sorted(got, key=repr) == expected([(r.doc_id, r.text) for r in docs.collect()], length)
 
 
+def test_only_strings_in_common_are_sorted(monkeypatch):
+    sorted_bytes = []
+    sort = repeats.common_prefix_classes
+    monkeypatch.setattr(repeats, "common_prefix_classes", lambda text, n: sorted_bytes.append(len(text)) or sort(text, n))
+    texts = [prose(i, 60).encode() for i in range(20)]
+    shared = b"a passage of sixty bytes that stands in two of all the texts"
+    texts[3], texts[8] = texts[3] + shared, shared + texts[8]
+    earliest, begins = repeats.earliest_owners(texts, np.arange(20), 50)
+    changed = np.split(earliest, begins[1:])
+    assert changed[8][:len(shared) - 49].tolist() == [3] * (len(shared) - 49)
+    assert sum(sorted_bytes) < 4 * len(shared)
+
+
 def test_phrase_in_different_surroundings_is_spread_over_groups(spark):
     pick = random.Random(7)
     other = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(40))
