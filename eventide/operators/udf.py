@@ -36,6 +36,7 @@ from eventide.functions.text import ddl_fields
 from eventide.functions.time import window_start
 from eventide.operators.scan import BLOCK, plan_blocks
 from eventide.operators.windows import END, START, assign_tumbling
+from eventide.session import cut_lineage
 
 
 def _fields(schema: str) -> list[str]:
@@ -43,6 +44,16 @@ def _fields(schema: str) -> list[str]:
     return [part.split()[0].strip("`") for part in ddl_fields(schema)]
 
 
+def _key_changes(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Which rows of a key-sorted batch have another key than the row before; the first one has."""
+    change = np.zeros(len(pdf), dtype=bool)
+    change[:1] = True
+    for k in keys:
+        col, null = pdf[k].to_numpy(), pdf[k].isna().to_numpy()
+        change[1:] |= (col[1:] != col[:-1]) & ~(null[1:] & null[:-1])
+    return change
+
+
 def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Complete groups of ``keys`` from the Arrow batches of a key-sorted partition.
 
@@ -59,12 +70,7 @@ def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
         n = len(pdf)
         if n == 0:
             continue
-        change = np.zeros(n, dtype=bool)
-        change[0] = True
-        for k in keys:
-            col = pdf[k].to_numpy()
-            change[1:] |= col[1:] != col[:-1]
-        starts = np.flatnonzero(change).tolist()
+        starts = np.flatnonzero(_key_changes(pdf, keys)).tolist()
         for a, b in zip(starts[:-1], starts[1:]):
             yield pdf.iloc[a:b]
         pending = pdf.iloc[starts[-1]:]
@@ -99,13 +105,37 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
-def _fold(rows: pd.DataFrame, values: list[str], fn, start=None) -> list[tuple]:
-    acc = start
-    out = []
-    for rec in rows[values].itertuples(index=False, name=None):
-        acc = rec if acc is None else tuple(fn(acc, rec))
-        out.append(acc)
-    return out
+def _fold_sorted(df: DataFrame, keys: list[str], order: list[str], values: list[str],
+                 fn: Callable[[tuple, tuple], tuple], *, inclusive: bool = True) -> DataFrame:
+    """``df`` with ``values`` replaced by their fold per ``keys``, or by the fold before the row (null at the first).
+
+    Partitions are sorted by key and walked once, so many small keys cost no more than few large ones.
+    """
+    schema = df.schema
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc, last = None, None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            opens = _key_changes(pdf, keys)
+            if last is not None:
+                opens[0] = _key_changes(pd.concat([last, pdf[keys].iloc[:1]]), keys)[1]
+            last = pdf[keys].iloc[-1:]
+            found = []
+            for new, rec in zip(opens.tolist(), pdf[values].itertuples(index=False, name=None)):
+                before = None if new else acc
+                acc = rec if new else tuple(fn(acc, rec))
+                found.append(acc if inclusive else before)
+            for i, v in enumerate(values):
+                pdf[v] = pd.Series([None if a is None else a[i] for a in found], index=pdf.index,
+                                   dtype=None if inclusive else object)
+            yield pdf
+
+    # Rows without a place in the order come last.
+    ordered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(
+        *keys, *[F.col(o).asc_nulls_last() for o in order])
+    return ordered.mapInPandas(run, schema)
 
 
 def fold_running(df: DataFrame, keys: list[str], order: list[str], values: list[str],
@@ -121,64 +151,33 @@ def fold_running(df: DataFrame, keys: list[str], order: list[str], values: list[
     block of one key.  By default ``fn`` may be any function, and each key is
     folded in one task, row by row, at every input size.
     """
-    cols = [*keys, *order, *values]
-    schema = df.select(*cols).schema
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-    def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        accs = _fold(pdf, values, fn)
-        out = pdf[[*keys, *order]].copy()
-        for i, v in enumerate(values):
-            out[v] = [a[i] for a in accs]
-        return out
-
-    if not associative:
-        return df.select(*cols).groupBy(*keys).applyInPandas(fold_group, ddl)
-
-    plan = plan_blocks(df, order[0], rows_per_block)
-    block_ddl = f"{ddl}, `{BLOCK}` bigint"
-    base = plan.assign(df.select(*cols), order[0])
-
-    def fold_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = fold_group(pdf.drop(columns=[BLOCK]))
-        out[BLOCK] = pdf[BLOCK].iloc[0]
-        return out
-
-    inner = base.groupBy(*keys, BLOCK).applyInPandas(fold_block, block_ddl)
-    last = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order]))
-    totals = (inner.groupBy(*keys, BLOCK).agg(last.alias("_last"))
-              .select(*keys, BLOCK, *[F.col(f"_last.{v}").alias(v) for v in values]))
+    rows = df.select(*keys, *order, *values)
+    plan = plan_blocks(df, order[0], rows_per_block) if associative else None
+    if plan is None or plan.blocks == 1:
+        return _fold_sorted(rows, keys, order, values, fn)
+
+    # Read twice: for the blocks' totals, and to join these to the rows.
+    inner = cut_lineage(_fold_sorted(plan.assign(rows, order[0]), [*keys, BLOCK], order, values, fn), "folded-blocks")
+    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
+    totals = inner.groupBy(*keys, BLOCK).agg(last).select(*keys, BLOCK, *[F.col(f"_last.{v}").alias(v) for v in values])
+    carried = _fold_sorted(totals, keys, [BLOCK], values, fn, inclusive=False)
     carry_names = [f"_carry_{v}" for v in values]
-    carry_ddl = ", ".join([*(f"`{k}` {schema[k].dataType.simpleString()}" for k in keys),
-                           f"`{BLOCK}` bigint",
-                           *(f"`{c}` {schema[v].dataType.simpleString()}"
-                             for c, v in zip(carry_names, values))])
-
-    def carry_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLOCK, kind="stable")
-        accs = _fold(pdf, values, fn)
-        out = pdf[[*keys, BLOCK]].copy().reset_index(drop=True)
-        prev = [None] + accs[:-1]
-        for i, c in enumerate(carry_names):
-            out[c] = [None if p is None else p[i] for p in prev]
-        return out
-
-    carry = totals.groupBy(*keys).applyInPandas(carry_group, carry_ddl)
-    joined = inner.join(carry, on=[*keys, BLOCK], how="left")
+    at = [f"_at_{k}" for k in [*keys, BLOCK]]
+    carry = carried.toDF(*at, *carry_names)
+    same = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip([*keys, BLOCK], at, strict=True)]
+    joined = inner.join(carry, same, "left").select(*rows.columns, *carry_names)
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = pdf[[*keys, *order]].copy()
-            merged = []
-            for row, car in zip(pdf[values].itertuples(index=False, name=None),
-                                pdf[carry_names].itertuples(index=False, name=None)):
-                merged.append(row if pd.isna(car[0]) else tuple(fn(car, row)))
+            merged = [row if first else tuple(fn(car, row)) for first, row, car in zip(
+                pdf[carry_names[0]].isna().tolist(), pdf[values].itertuples(index=False, name=None),
+                pdf[carry_names].itertuples(index=False, name=None))]
             for i, v in enumerate(values):
                 out[v] = [m[i] for m in merged]
             yield out
 
-    return joined.mapInPandas(combine, ddl)
+    return joined.mapInPandas(combine, rows.schema)
 
 
 @dataclass

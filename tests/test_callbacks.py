@@ -28,6 +28,17 @@ def test_any_function_folds_alike_at_every_size(spark):
         assert {r.k: r.n for r in got.groupBy("k").agg(F.max("n").alias("n")).collect()} == {0: 499, 1: 500}
 
 
+def test_keys_are_folded_in_one_walk_even_without_a_key(spark):
+    rows = [(k, i) for i, k in enumerate([None, 1, None, 2, 1, None, 2, None, 1] * 4)]
+    df = spark.createDataFrame(rows, "k int, seq bigint").withColumn("n", F.lit(1).cast("bigint"))
+    want = [(i, sum(k == other for other, _ in rows[:i + 1])) for i, (k, _) in enumerate(rows)]
+    for rows_per_block in (None, 5):
+        got = udf.fold_running(df, ["k"], ["seq"], ["n"], callbacks.add_counts,
+                               associative=True, rows_per_block=rows_per_block)
+        assert sorted((r.seq, r.n) for r in got.collect()) == want
+        assert "FlatMapGroupsInPandas" not in got._jdf.queryExecution().toString()
+
+
 def test_accumulator_equals_builtin_mean(spark):
     rows = [("u", "./x", t) for t in (1000, 1001, 1002, 15000, 15001)] + [("v", "./y", 3)]
     df = rows_table(spark, rows, "user_key string, url string, ts_ms bigint")
