@@ -146,6 +146,39 @@ def run_count_windows(spark: SparkSession, clicks: DataFrame, run: StreamRun, si
     return read_batches(spark, windows, "user_key string, seq bigint, first_seq bigint, n bigint")
 
 
+def run_pairs(spark: SparkSession, orders: DataFrame, clicks: DataFrame, run: StreamRun,
+              join: Callable[[DataFrame, DataFrame], DataFrame], schema: str, *, reach_ms: int, delay_ms: int,
+              available_now: bool = True) -> DataFrame:
+    """Every pair that ``join(orders, clicks)`` finds, emitted once the later of its rows has arrived.
+
+    Both sides' rows are kept in a table for later partners, at most ``reach_ms``
+    apart, until both sides' latest times are ``delay_ms`` past them.  So the rows
+    held need no memory between joins, however many they are.
+    """
+    root, out = run.kept("waiting"), run.sub("pairs")
+    held_schema = "user_key string, ts_ms bigint, order_id string, seq bigint, url string, is_order boolean, batch bigint"
+    sides = orders.select("user_key", "ts_ms", "order_id", F.lit(True).alias("is_order")).unionByName(
+        clicks.select("user_key", "ts_ms", "seq", "url", F.lit(False).alias("is_order")), allowMissingColumns=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = kept_rows(spark, root, batch_id - 1, held_schema)
+        latest = held.groupBy("is_order").agg(F.max("ts_ms")).collect()
+        if len(latest) == 2:
+            held = held.where(F.col("ts_ms") >= min(at for _, at in latest) - delay_ms - reach_ms)
+        arrived = batch.where("user_key is not null and ts_ms is not null").withColumn("batch", F.lit(batch_id).cast("bigint"))
+        _store(held.unionByName(arrived), root, batch_id)
+        held = kept_rows(spark, root, batch_id, held_schema)
+        new = F.col("batch") == batch_id
+        held_orders, held_clicks = held.where("is_order"), held.where("not is_order")
+        pairs = join(held_orders.where(new), held_clicks)
+        if batch_id:
+            pairs = pairs.union(join(held_orders.where(~new), held_clicks.where(new)))
+        _store(pairs, out, batch_id)
+
+    _run(sides, run, write, available_now)
+    return read_batches(spark, out, schema)
+
+
 def _plain(value):
     """Plain Python values (state must not hold numpy scalars or arrays)."""
     if isinstance(value, np.generic):
