@@ -337,3 +337,20 @@ def test_subscription_passes_its_options_and_maps_records(spark):
     assert reader.options == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "clicks",
                               "startingOffsets": "latest", "kafka.group.id": "a"}
     assert found.columns == ["kpartition", "koffset", "ingest_ts", "value"] and found.first().value == "é, ./x, 1"
+
+
+def test_joined_rows_wait_in_a_table_until_the_watermark_passes(spark):
+    day = 86_400_000
+    folder, target = (tempfile.mkdtemp(prefix="pairs-", dir="/tmp") for _ in range(2))
+    steps = [([("o1", "u", 1_000)], [(1, "u", "./a", 2_000), (2, "u", "./b", 9 * day)]),
+             ([("o2", "u", 9 * day)], [(3, "u", "./c", 4_000)]),
+             ([("o3", "v", 9 * day)], [(4, "u", "./d", 9 * day + 1)])]
+    for orders, clicks in steps:
+        spark.createDataFrame(orders, "order_id string, user_key string, ts_ms bigint").write.mode(
+            "append").parquet(f"{folder}/shop_orders.parquet")
+        spark.createDataFrame(clicks, "seq bigint, user_key string, url string, ts_ms bigint").write.mode(
+            "append").parquet(f"{folder}/click_events.parquet")
+        found = streams.stream_join_window(spark, folder, target)
+    assert sorted((r.order_id, r.click_seq) for r in found.collect()) == [("o1", 1), ("o1", 3), ("o2", 2), ("o2", 4)]
+    waiting = spark.read.parquet(f"{target}/checkpoint/kept/waiting/batch_id=2")
+    assert waiting.agg(F.min("ts_ms")).first()[0] == 9 * day
