@@ -21,7 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -336,19 +338,42 @@ def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-def rows_with_state(fn: Callable[[dict, Row], Iterable[tuple]], schema: str) -> UserDefinedTableFunction:
+@cache
+def row_type(names: tuple[str, ...]) -> type[Row]:
+    """Rows whose columns are found by place, as ``Row`` looks for the name at every access."""
+    columns = {name: property(itemgetter(i)) for i, name in enumerate(names) if not hasattr(Row, name)}
+    return type("Row", (Row,), {**columns, "__fields__": list(names)})
+
+
+def rows_with_state(fn: Callable[[dict, Row], Iterable[tuple]], schema: str, *keys: str) -> UserDefinedTableFunction:
     """A table function that calls ``fn(state, row)`` for one row after another of each key.
 
     ``state`` is a dictionary, empty for every key; ``fn`` returns any number of rows
     in ``schema``.  The caller of the function names key and order.  In SQL, once
     registered: ``SELECT * FROM f(TABLE(clicks) PARTITION BY user_key ORDER BY (ts_ms, seq))``.
     All rows of a key go to one task, as each depends on those before it.
+
+    Spark starts the function anew for each partition, which costs as much as many
+    rows.  With many small keys, name their columns as ``keys`` and let partitions hold several, in
+    order: ``PARTITION BY pmod(hash(user_key), 1000) ORDER BY (user_key, ts_ms, seq)``.
     """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
     class Walk:
         def __init__(self) -> None:
             self.state: dict = {}
+            self.key: object = None
+
+        def eval(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            names = rows.schema.names
+            row, found = row_type(tuple(names)), []
+            key_of = itemgetter(*[names.index(k) for k in keys]) if keys else lambda _: None
+            for values in zip(*[c.to_pylist() for c in rows.columns], strict=True):
+                key = key_of(values)
+                if key != self.key:
+                    self.state, self.key = {}, key
+                found += fn(self.state, tuple.__new__(row, values))
+            if found:
+                yield _record_batch(found, arrow)
 
-        def eval(self, row: Row) -> Iterator[tuple]:
-            yield from fn(self.state, row)
-
-    return F.udtf(Walk, returnType=schema)
+    return F.arrow_udtf(Walk, returnType=schema)

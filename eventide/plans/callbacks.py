@@ -201,7 +201,7 @@ def drop_quick_repeats(wait_ms: int = 100_000) -> Callable[[dict, Row], list[tup
 def udtf_user_state(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks without quick repeat views of a page, by a table function that SQL calls for every user."""
     spark.udtf.register("without_quick_repeats", udf.rows_with_state(
-        drop_quick_repeats(), "seq bigint, user_key string, url string, ts_ms bigint"))
+        drop_quick_repeats(), "seq bigint, user_key string, url string, ts_ms bigint", "user_key"))
     clicks = tables.clicks(spark, folder).where("user_key is not null and url is not null and ts_ms is not null")
-    return spark.sql("SELECT * FROM without_quick_repeats(TABLE({clicks}) PARTITION BY user_key ORDER BY (ts_ms, seq))",
-                     clicks=clicks)
+    return spark.sql("SELECT * FROM without_quick_repeats(TABLE({clicks}) "
+                     "PARTITION BY pmod(hash(user_key), 1000) ORDER BY (user_key, ts_ms, seq))", clicks=clicks)

@@ -1,6 +1,7 @@
 """Caller-function operators equal their built-in twins, including blocked folds."""
 
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
 from eventide.operators import routing, running, udf, windows
 from eventide.operators.windows import END, START, assign_tumbling
@@ -111,3 +112,24 @@ def test_process_aggregated_windows(spark):
     got = udf.process_aggregated(nums, [], "ts_ms", 10_000, [F.min("num").alias("lo"), F.max("num").alias("hi")],
                                  spread, f"{START} bigint, {END} bigint, spread int")
     assert sorted(tuple(r) for r in got.collect()) == [(0, 10_000, 7), (10_000, 20_000, 0)]
+
+
+def test_table_function_walks_a_key_across_batches_with_the_cost_of_a_call_per_row(spark):
+    def numbered(state, row):
+        state["n"] = state.get("n", 0) + 1
+        assert row["v"] == row.v == row[1] and row.asDict() == {"k": row.k, "v": row.v}
+        return [(row.k, row.v, state["n"])] * (row.v % 2)
+
+    rows = spark.range(25_000).selectExpr("if(id % 5 = 0, 'b', 'a') AS k", "id AS v")
+    seen, want = {"a": 0, "b": 0}, set()
+    for v in range(25_000):
+        k = "a" if v % 5 else "b"
+        seen[k] += 1
+        if v % 2:
+            want.add((k, v, seen[k]))
+    for keys, parts in (([], "PARTITION BY k ORDER BY v"), (["k"], "PARTITION BY length(k) ORDER BY (k, v)")):
+        walk = udf.rows_with_state(numbered, "k string, v bigint, n bigint", *keys)
+        assert walk.evalType == PythonEvalType.SQL_ARROW_UDTF  # rows are not handed over one by one
+        spark.udtf.register("numbered", walk)
+        got = spark.sql("SELECT * FROM numbered(TABLE({rows}) " + parts + ")", rows=rows).collect()
+        assert len(got) == len(want) and set(map(tuple, got)) == want
