@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import lateness, metrics, selection, udf, windows
+from eventide.operators import lateness, metrics, scan, selection, udf, windows
 from eventide.operators.scan import Agg
 from eventide.plans import callbacks, insights, ordered, paired, streams
 from eventide.sources import tables
@@ -87,6 +87,13 @@ def test_panes_give_counts_sums_and_maxima_of_uneven_windows(spark):
             key: (len(v), sum(v), max(v)) for key, v in want.items()}
 
 
+def test_panes_are_dealt_to_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 50)
+    df = spark.range(1_000).selectExpr("id % 2 AS k", "id * 70 - 9000 AS t")
+    got = windows.sliding_aggregate(df, ["k"], "t", 10, 2, [Agg("n", F.lit(1), "count")])
+    assert got.rdd.getNumPartitions() == 20 and got.agg(F.sum("n")).first()[0] == 5_000
+
+
 def test_orders_take_one_click_each(spark, data_root):
     folder = f"{data_root}/odd"
     got = callbacks.udf_cogroup_process(spark, folder).collect()
