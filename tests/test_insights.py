@@ -94,6 +94,27 @@ def test_panes_are_dealt_to_more_tasks_the_more_rows_there_are(spark, monkeypatc
     assert got.rdd.getNumPartitions() == 20 and got.agg(F.sum("n")).first()[0] == 5_000
 
 
+def test_neighbours_are_found_across_stretches_with_one_shuffle(spark):
+    pick = random.Random(3)
+    rows = [(i, pick.choice("ab"), pick.choice("xyz"), pick.randint(-400, 400)) for i in range(500)]
+    rows += [(900 + i, "c", "x", t) for i, t in enumerate((0, 5, 10, 16, 200, 205, 195))]  # 100 and 200 open a stretch
+    df = spark.createDataFrame(rows, "seq bigint, k string, v string, t bigint")
+    found = windows.with_neighbours(df, "k", "t", "seq", 5, before="v", after="seq")
+    once = {}
+    for seq, k, v, t in rows:
+        once.setdefault((k, v, t), seq)
+    want = set()
+    for key in "abc":
+        line = sorted((t, seq, v) for (k, v, t), seq in once.items() if k == key)
+        for i, (t, seq, v) in enumerate(line):
+            before = line[i - 1] if i and t - line[i - 1][0] <= 5 else (None, None, None)
+            after = line[i + 1] if i + 1 < len(line) and line[i + 1][0] - t <= 5 else (None, None, None)
+            want.add((seq, key, v, t, before[2], after[1]))
+    got = found.collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_orders_take_one_click_each(spark, data_root):
     folder = f"{data_root}/odd"
     got = callbacks.udf_cogroup_process(spark, folder).collect()
