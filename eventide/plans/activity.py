@@ -83,10 +83,8 @@ FROM o LEFT JOIN m USING (order_id)
 def page_transitions(spark: SparkSession, folder: str, gap_ms: int = 100_000) -> DataFrame:
     """How often users go from one page straight to another, and the share of each next page."""
     clicks = tables.clicks(spark, folder, "seq", "user_key", "url", "ts_ms").dropna()
-    once = cut_lineage(clicks.groupBy("user_key", "url", "ts_ms").agg(F.min("seq").alias("seq")), "clicks")
-    steps = running(once, ["user_key"], ["ts_ms", "seq"], [Agg("before", F.struct("ts_ms", "seq", "url"), "max")],
-                    inclusive=False).where(F.col("ts_ms") - F.col("before.ts_ms") <= gap_ms)
-    pairs = steps.groupBy(F.col("before.url").alias("from_url"), F.col("url").alias("to_url")).agg(
+    steps = windows.with_neighbours(clicks, "user_key", "ts_ms", "seq", gap_ms, before="url").where("_before is not null")
+    pairs = steps.groupBy(F.col("_before").alias("from_url"), F.col("url").alias("to_url")).agg(
         F.count(F.lit(1)).alias("n"))
     return pairs.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_url")))
 
