@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
 from eventide.operators.scan import Agg, dense_position, running
 
 
@@ -83,3 +84,12 @@ def test_one_far_off_value_leaves_blocks_balanced(spark):
     df = spark.createDataFrame([(i,) for i in range(5000)] + [(2 ** 62,)], "t bigint")
     sizes = [r["count"] for r in plan_blocks(df, "t", rows_per_block=100).assign(df, "t").groupBy(BLOCK).count().collect()]
     assert sum(sizes) == 5001 and max(sizes) <= 150
+
+
+def test_blocks_without_a_key_stay_small_as_rows_grow(spark, monkeypatch):
+    planned, plan = [], scan.plan_blocks
+    monkeypatch.setattr(scan, "plan_blocks", lambda *args: planned.append(plan(*args)) or planned[-1])
+    rows = spark.range(4_000_000)
+    got = running(rows, [], ["id"], [Agg("n", F.lit(1), "count")])
+    assert got.where(F.col("n") != F.col("id") + 1).count() == 0
+    assert planned[0].blocks >= 8
