@@ -130,6 +130,18 @@ def test_rolling_text_files_hold_each_line_once_after_restart(spark, data_root):
     assert lines.select("line").exceptAll(written).count() == 0
 
 
+def test_rolling_text_takes_a_large_table_in_several_micro_batches(spark, data_root):
+    from eventide.plans import delivery
+
+    folder, target = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(prefix="rolling-", dir="/tmp")
+    clicks = spark.read.parquet(f"{data_root}/odd/click_events.parquet")
+    clicks.repartition(3, "seq").write.parquet(f"{folder}/click_events.parquet")
+    lines = delivery.write_rolling_text(spark, folder, target=target, batch_bytes=1)
+    written = spark.read.text(f"{target}/data")
+    assert lines.count() == written.count() == clicks.where("ts_ms is not null").count()
+    assert sorted(f for f in os.listdir(f"{target}/checkpoint/commits") if f.isdigit()) == ["0", "1", "2"]
+
+
 def test_ingest_lands_each_record_once_after_restart(spark, data_root):
     from eventide.plans import ingest
     from eventide.streaming import topics
