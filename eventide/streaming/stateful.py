@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -29,6 +29,8 @@ from eventide.streaming.topics import read_batches
 
 COUNT_SCHEMA = "seq bigint, user_key string, n bigint"
 LEADER_SCHEMA = "seq bigint, leader string, leader_n bigint"
+#: Windows of clicks that are put in order together.
+RUN = 10_000
 
 
 def _store(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -126,17 +128,21 @@ def run_count_windows(spark: SparkSession, clicks: DataFrame, run: StreamRun, si
 
     ``n`` numbers the user's clicks, and ``first_seq`` is the first of the last
     ``size``.  Each user's last ``size - 1`` clicks are kept for the next batch.
+    A user's clicks are put in order in runs, each with copies of the ``size - 1``
+    before it, so the first click of a window needs no join.
     """
     tails, windows = run.kept("tails"), run.sub("windows")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = land_running(batch, batch_id, run, _count(), "n bigint")
         known = kept_rows(spark, tails, batch_id - 1, COUNT_SCHEMA).unionByName(rows)
-        firsts = known.select("user_key", F.col("n").alias("_first"), F.col("seq").alias("first_seq"))
-        fired = rows.where(F.col("n") % slide == 0).withColumn(
-            "_first", F.greatest(F.col("n") - (size - 1), F.lit(1)))
-        _store(fired.join(firsts, ["user_key", "_first"]).select("user_key", "seq", "first_seq", "n"),
-               windows, batch_id)
+        before = kept_rows(spark, tails, batch_id - 1, COUNT_SCHEMA).withColumn("_new", F.lit(False))
+        runs = [F.floor((F.col("n") + ahead) / (RUN * size)) for ahead in (0, size - 1)]
+        line = Window.partitionBy("user_key", "_run").orderBy("n").rowsBetween(1 - size, 0)
+        placed = before.unionByName(rows.withColumn("_new", F.lit(True))).withColumn("_run", F.explode(F.sequence(*runs)))
+        fired = placed.withColumn("first_seq", F.first("seq").over(line)).where(
+            F.col("_new") & (F.col("n") % slide == 0) & (F.col("_run") == runs[0]))
+        _store(fired.select("user_key", "seq", "first_seq", "n"), windows, batch_id)
         totals = kept_rows(spark, run.kept("values"), batch_id, "user_key string, n bigint")
         last = known.join(totals.withColumnRenamed("n", "_total"), "user_key").where(
             F.col("n") > F.col("_total") - (size - 1))
