@@ -185,6 +185,39 @@ def run_pairs(spark: SparkSession, orders: DataFrame, clicks: DataFrame, run: St
     return read_batches(spark, out, schema)
 
 
+def run_closing(spark: SparkSession, rows: DataFrame, run: StreamRun, group: Callable[[DataFrame], DataFrame],
+                merge: Callable[[DataFrame], DataFrame], schema: str, end: str, *, reach_ms: int, delay_ms: int,
+                available_now: bool = True) -> DataFrame:
+    """Windows or sessions of a stream, each emitted once, when the latest time is ``delay_ms`` past its ``end``.
+
+    ``group`` makes those of a micro-batch, with their latest time in ``latest_ms``, and
+    ``merge`` joins them with the open ones.  These are kept in a table, so they need no
+    memory between micro-batches; they are part of the result when the input ends.
+    Rows are dropped if what they belong to, up to ``reach_ms`` after them, has been emitted.
+    """
+    root, out = run.kept("open"), run.sub("closed")
+    schema = f"{schema}, latest_ms bigint"
+
+    def passed(groups: DataFrame) -> int | None:
+        latest = groups.agg(F.max("latest_ms")).first()[0]
+        return None if latest is None else latest - delay_ms
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = kept_rows(spark, root, batch_id - 1, schema)
+        before = passed(held)
+        new = group(batch) if before is None else group(batch.where(F.col("ts_ms") + reach_ms > before)).where(
+            F.col(end) > before)
+        groups = _store(merge(held.unionByName(new)), run.sub("merged"), batch_id)
+        closed = F.col(end) <= F.lit(passed(groups))
+        _store(groups.where(closed), out, batch_id)
+        _store(groups.where(~F.coalesce(closed, F.lit(False))), root, batch_id)
+
+    _run(rows.where("user_key is not null and ts_ms is not null"), run, write, available_now)
+    kept = read_batches(spark, root, f"batch_id bigint, {schema}")
+    still_open = kept.where(F.col("batch_id") == F.lit(kept.agg(F.max("batch_id")).first()[0]))
+    return read_batches(spark, out, schema).drop("latest_ms").unionByName(still_open.drop("batch_id", "latest_ms"))
+
+
 def _plain(value):
     """Plain Python values (state must not hold numpy scalars or arrays)."""
     if isinstance(value, np.generic):
