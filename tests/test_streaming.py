@@ -142,6 +142,22 @@ def test_rolling_text_takes_a_large_table_in_several_micro_batches(spark, data_r
     assert sorted(f for f in os.listdir(f"{target}/checkpoint/commits") if f.isdigit()) == ["0", "1", "2"]
 
 
+def test_open_groups_are_kept_in_a_table_and_emitted_once(spark):
+    folder, day = tempfile.mkdtemp(dir="/tmp"), 86_400_000
+    one = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+        f"{folder}/{name}.parquet")
+    one([("o1", "a", 900)], "order_id string, user_key string, ts_ms bigint", "shop_orders")
+    sessions, windows = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    # The third start has a click of a window that is over, which is dropped, and one that goes on.
+    for clicks in ([(1, 100), (2, 950)], [(3, 800), (4, 9 * day)], [(5, 850), (6, 9 * day + 500)]):
+        one([(seq, "a", "./x", ts) for seq, ts in clicks], "seq bigint, user_key string, url string, ts_ms bigint", "click_events")
+        found = streams.stream_user_sessions(spark, folder, sessions).collect()
+        grouped = streams.stream_cogroup_window(spark, folder, windows).collect()
+    assert sorted(map(tuple, found)) == [("a", 100, 100_950, 3), ("a", 9 * day, 9 * day + 100_500, 2)]
+    assert sorted(map(tuple, grouped)) == [("a", 0, 1000, ["o1"], [1, 2, 3]), ("a", 9 * day, 9 * day + 1000, [], [4, 6])]
+    assert not any(os.path.exists(f"{target}/checkpoint/state") for target in (sessions, windows))
+
+
 def test_ingest_lands_each_record_once_after_restart(spark, data_root):
     from eventide.plans import ingest
     from eventide.streaming import topics
