@@ -4,7 +4,9 @@ A sequence of tokens is the BPE encoding of its bytes exactly if each pair of
 neighbouring tokens is the encoding of its own bytes.  So each prefix of a byte
 string has one valid last token, and dynamic programming finds it from the
 last tokens of the shorter prefixes.  The table of last tokens stays valid when
-bytes are appended, and after an edit only the entries near it change.
+bytes are appended, and after an edit only the entries near it change.  A piece
+that is encoded once needs no table: its tokens are chosen from the left, the
+longest first, and taken back where no valid neighbour follows.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Callable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-#: Entries that a worker's memories of pieces, prefixes and pairs hold before they start afresh.
+#: Entries that a worker's memories of pieces and pairs hold before they start afresh.
 MEMORY = 500_000
 
 
@@ -138,6 +140,32 @@ class Vocabulary:
                 return token
         raise ValueError(f"the vocabulary has no token for byte {prefix[-1]}")
 
+    def encode(self, data: bytes) -> list[int]:
+        """The encoding of a piece, in time that grows with its length.
+
+        Each prefix has one encoding, so no position is reached twice, however
+        often tokens are taken back.
+        """
+        ranks, longest, adjacent, size = self.ranks, self.longest, self.adjacent, len(data)
+        found, starts = [-1], []
+        start, end = 0, min(size, longest)
+        while start < size:
+            while end > start:
+                token = ranks.get(data[start:end])
+                if token is not None and adjacent(found[-1], token):
+                    break
+                end -= 1
+            if end > start:
+                found.append(token)
+                starts.append(start)
+                start, end = end, min(size, end + longest)
+            elif starts:
+                found.pop()
+                start, end = starts.pop(), start - 1
+            else:
+                raise ValueError(f"the vocabulary has no tokens for {data[:longest]!r}")
+        return found[1:]
+
     def _apart(self, left: bytes, right: bytes) -> bool:
         lefts, rights = self._spine(left, -1), self._spine(right, 0)
         i = j = 0
@@ -204,43 +232,33 @@ class PrefixTable:
 
 
 class _Pieces(dict):
-    """Encodings of the pieces met so far; a missing one is worked out on demand.
+    """Encodings of the pieces met so far, as bytes of 32-bit ids; a missing one is worked out on demand.
 
-    The last tokens of all prefixes are kept too, so a new word costs only the
-    letters after the longest beginning that it shares with an earlier one.
+    When the memory is full, it becomes the older one, and pieces that are met
+    again move back from there.  So common words are never worked out twice.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
-        self.last = {b"": -1}
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        if whole is None and len(data) > 64:
-            return PrefixTable(self.vocabulary, data).tokens()
-        found = (whole,) if whole is not None else self._from_prefixes(data)
-        if len(self) >= MEMORY:
-            self.clear()
-        self[piece] = found
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.pop(piece, None)
+        if found is None:
+            data = piece.encode()
+            whole = self.vocabulary.ranks.get(data)
+            found = array("i", self.vocabulary.encode(data) if whole is None else (whole,)).tobytes()
+        if len(piece) <= 64:
+            if len(self) >= MEMORY:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = found
         return found
 
-    def _from_prefixes(self, data: bytes) -> tuple[int, ...]:
-        if len(self.last) >= MEMORY:
-            self.last = {b"": -1}
-        last, vocabulary = self.last, self.vocabulary
-        known = len(data)
-        while data[:known] not in last:
-            known -= 1
-        for end in range(known + 1, len(data) + 1):
-            prefix = data[:end]
-            last[prefix] = vocabulary.last_token(prefix, lambda n, p=prefix: last[p[:n]])
-        found = []
-        while data:
-            found.append(last[data])
-            data = data[:-len(vocabulary.token[found[-1]])]
-        return tuple(reversed(found))
+
+def _joined(pieces: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces), np.intc)
 
 
 class Encoder:
@@ -259,16 +277,15 @@ class Encoder:
 
     def _prepare(self) -> None:
         self.pieces = _Pieces(self.vocabulary)
-        self.decimal = list(map(str, range(len(self.vocabulary.token))))
+        self.token = pa.array(self.vocabulary.token, pa.large_binary())
+        self.decimal = pa.array([b"%d " % i for i in range(len(self.token))], pa.large_binary())
 
     def encode(self, text: str | None) -> list[int]:
-        return list(self._tokens(text or ""))
+        return self.encode_array(text).tolist()
 
     def encode_array(self, text: str | None) -> np.ndarray:
-        return np.fromiter(self._tokens(text or ""), np.int32)
-
-    def _tokens(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.pieces.__getitem__, splitter(text).findall(text)))
+        text = text or ""
+        return _joined(map(self.pieces.__getitem__, splitter(text).findall(text)))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.vocabulary.token.__getitem__, ids))
@@ -280,7 +297,7 @@ class EncodedText:
     def __init__(self, encoder: Encoder, text: str = ""):
         self.encoder, self.text = encoder, ""
         self.starts: list[int] = []
-        self.pieces: list[tuple[int, ...]] = []
+        self.pieces: list[bytes] = []
         self.append(text)
 
     def append(self, more: str) -> None:
@@ -312,7 +329,7 @@ class EncodedText:
             self.pieces.append(self.encoder.pieces[match.group()])
 
     def tokens(self) -> list[int]:
-        return list(chain.from_iterable(self.pieces))
+        return _joined(self.pieces).tolist()
 
 
 def token_ids(spark: SparkSession, encoder: Encoder, text: str = "text") -> Column:
@@ -341,21 +358,28 @@ def encode(docs: DataFrame, encoder: Encoder, text: str = "text",
     return docs.withColumn(out, token_ids(docs.sparkSession, encoder, text))
 
 
-def id_lists(rows: pa.Array) -> Iterator[list[int]]:
-    """The rows of an id array as lists, an empty one for null."""
+def id_rows(rows: pa.Array) -> Iterator[pa.Array]:
+    """The ids of each row, none for null."""
     sizes = pa.compute.fill_null(pa.compute.list_value_length(rows), 0).to_numpy()
-    flat, end = rows.flatten().to_numpy(), 0
+    flat, end = rows.flatten(), 0
     for size in sizes.tolist():
-        yield flat[end:end + size].tolist()
+        yield flat.slice(end, size)
         end += size
 
 
+def spelled(ids: pa.Array, words: pa.Array) -> memoryview:
+    """The bytes of the ids' words, one after another."""
+    found = words.take(ids)
+    _, ends, data = found.buffers()
+    return memoryview(data or b"")[:np.frombuffer(ends, np.int64)[len(found)] if len(found) else 0]
+
+
 def decoded(spark: SparkSession, encoder: Encoder, ids: Column) -> Column:
     """The bytes that a column of token ids stands for; null gives no bytes."""
     shared = spark.sparkContext.broadcast(encoder)
 
     def run(rows: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x) for x in id_lists(rows)], pa.binary())
+        return pa.array([bytes(spelled(ids, shared.value.token)) for ids in id_rows(rows)], pa.binary())
 
     run.__annotations__ = {"rows": pa.Array, "return": pa.Array}
     return arrow_udf(run, returnType="binary")(ids)
@@ -367,10 +391,9 @@ def round_trip_digests(spark: SparkSession, encoder: Encoder, ids: Column) -> Co
 
     def run(rows: pa.Array) -> pa.Array:
         coder, found = shared.value, []
-        for tokens in id_lists(rows):
-            words = " ".join(map(coder.decimal.__getitem__, tokens))
-            found.append((len(tokens), hashlib.sha256(words.encode()).hexdigest(),
-                          hashlib.sha256(coder.decode(tokens)).hexdigest()))
+        for ids in id_rows(rows):
+            found.append((len(ids), hashlib.sha256(spelled(ids, coder.decimal)[:-1]).hexdigest(),
+                          hashlib.sha256(spelled(ids, coder.token)).hexdigest()))
         counts, ids_sha, text_sha = zip(*found, strict=True) if found else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),

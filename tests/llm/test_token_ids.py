@@ -31,6 +31,24 @@ def test_random_texts_match_the_library(encoder, library):
         assert encoder.encode(text) == library.encode_ordinary(text)
 
 
+def test_common_words_are_worked_out_once(encoder, library, monkeypatch):
+    monkeypatch.setattr(bpe, "MEMORY", 50)
+    asked, own = [], bpe.Encoder(encoder.vocabulary.ranks)
+    whole = own.vocabulary.encode
+    monkeypatch.setattr(own.vocabulary, "encode", lambda data: asked.append(data) or whole(data))
+    for i in range(200):
+        text = f" vorquelzan {prose(i, 20)} xq{'abcdefghij'[i % 10]}zz{'klmnopqrst'[i // 10 % 10]}vv"  # made-up words
+        assert own.encode(text) == library.encode_ordinary(text)
+    assert asked.count(b" vorquelzan") == 1
+
+
+def test_long_pieces_match_the_library(encoder, library):
+    pick = random.Random(4)
+    for letters in ("ab", "thein", "漢字é", " \t", "=-"):
+        text = "".join(pick.choice(letters) for _ in range(3000))
+        assert encoder.encode(text) == library.encode_ordinary(text)
+
+
 def test_edits_equal_encoding_anew(encoder, library):
     pick = random.Random(2)
     for _ in range(2000):
