@@ -47,6 +47,35 @@ def test_custom_partitions_place_rows(spark):
     assert [r.partition for r in out] == [0, 0, 1, 1, 1, 1]
 
 
+def shuffled_bytes(df) -> int:
+    """Bytes that the last exchange of an executed plan wrote."""
+    node = df._jdf.queryExecution().executedPlan()
+    while not node.nodeName().startswith("Exchange"):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        else:
+            node = node.plan() if "QueryStage" in node.nodeName() else node.children().apply(0)
+    return node.metrics().apply("dataSize").value()
+
+
+def test_custom_partitions_move_few_bytes(spark):
+    users = F.concat(F.lit("user_"), F.col("id") * 7919 % 1000)
+    df = spark.range(0, 200_000, 1, 2).select((F.col("id") * 512).alias("seq"), users.alias("user_key"))
+    out = routing.partition_by_rule(df, routing.users_to_partition("user_key", ["user_5"], 0, 1), 4)
+    assert len(out.collect()) == 200_000
+    assert shuffled_bytes(out) < 5 * 200_000
+
+
+def test_custom_partitions_keep_rows_whole(spark, monkeypatch):
+    monkeypatch.setattr(routing, "BLOCK_BYTES", 1)
+    df = spark.sql("""SELECT id % 3 AS k, id AS k, IF(id % 2 = 0, NULL, array(named_struct('a', id, 'b', 'x'))) AS s,
+                      timestamp_micros(id) AS t, CAST(id AS DECIMAL(20, 2)) AS d, NULL AS v FROM range(50)""")
+    rows = df.collect()
+    out = routing.partition_by_rule(df, F.lit(2), 4)
+    assert sorted(map(repr, map(tuple, out.collect()))) == sorted(repr((*r, 2)) for r in rows)
+    assert routing.partition_by_rule(df.limit(0), F.lit(2), 4).count() == 0
+
+
 def test_routes_partition_the_input(spark):
     df = clicks(spark, [("Bob", "./a", 1), ("Mary", "./b", 2), ("bob", "./c", 3), (None, "./d", 4), (" Bob", "./e", 5)])
     routed = routing.route(df, [("bob", routing.user_is("Bob")), ("mary", routing.user_is("Mary"))])
