render_cogroup_lines: deal rows to small tasks before gathering

Symptom: the job wrote sorted rows to disk while it gathered each user's windows.
Evidence: over 51 million rows (6 cores, 5 GB heap), the tasks that read the tables held all their rows, already as text, to gather them once before the shuffle; they spilled 1,589 MB.
Fix: rows move first, as plain fields, to about one task per 500,000 rows; there they are gathered and then rendered. A count of the tables' rows sets the number of tasks.
Effect: at 1 GB of input CPU 795 -> 699 s, shuffle 4.02 -> 3.16 GB, spill 2.24 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3634 -> 3644 s, shuffle 23.99 -> 18.87 GB, spill 12.24 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 0 -> 738 MB; with hot keys, at 1 GB of input CPU 777 -> 704 s, shuffle 3.63 -> 2.93 GB, spill 2.12 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -88,9 +88,9 @@ def plan_blocks(df: DataFrame, column: str, rows_per_block: int | None = None, l
     return BlockPlan(tuple(sorted(set(values.approxQuantile("v", shares, 0.1 / blocks)))) if shares else ())
 
 
-def deal(df: DataFrame, columns: list[str], rows: int) -> DataFrame:
+def deal(df: DataFrame, columns: list[str], rows: int, rows_per_task: int | None = None) -> DataFrame:
     """``df``, about ``rows`` rows long, dealt out by ``columns`` to as many tasks as keep each one small."""
-    tasks = max(math.ceil(rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(rows / (rows_per_task or ROWS_PER_TASK)), df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(tasks, *columns)
 
 

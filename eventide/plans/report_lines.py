@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.render import render_event
 from eventide.functions.time import window_start
+from eventide.operators.scan import deal
 from eventide.plans.delivery import EVENT_SQL
 from eventide.plans.paired import JOIN_INTERVAL_SQL, join_interval
 from eventide.plans.windowed import WINDOW_SUM_SQL, window_median, window_sum
@@ -26,18 +27,36 @@ FROM (SELECT order_id, click_seq, user_key, url, click_ts_ms AS ts_ms FROM ({JOI
 """
 
 
+#: Orders and clicks that one task gathers.  Spark writes up to 200 partitions without sorting rows
+#: in memory, so there are no more tasks than needed.
+GATHERED_ROWS = 500_000
+
+
 def render_cogroup_lines(spark: SparkSession, folder: str, size_ms: int = 1_000) -> DataFrame:
-    """A user's orders and clicks of one window as ``[orders]=>[clicks]``."""
-    order = F.concat(F.lit("("), "user_key", F.lit(","), F.coalesce("order_id", F.lit("null")), F.lit(","),
-                     F.col("ts_ms").cast("string"), F.lit(")"))
+    """A user's orders and clicks of one window as ``[orders]=>[clicks]``.
+
+    Rows are dealt out before they are gathered, to more tasks the more there are, so that none holds
+    a whole part of the input.  They become text at the end, as the text of a row is much longer.
+    """
+    def order_text(order):
+        return F.concat(F.lit("("), "user_key", F.lit(","), F.coalesce(order["order_id"], F.lit("null")), F.lit(","),
+                        order["ts_ms"].cast("string"), F.lit(")"))
+
+    def listed(side, key, text):
+        lines = F.transform(F.collect_list(side), lambda row: F.struct(row[key], text(row).alias("text")))
+        return F.array_join(F.sort_array(lines)["text"], ", ")
+
     orders = tables.orders(spark, folder, "order_id", "user_key", "ts_ms").select(
-        "user_key", "ts_ms", F.struct(F.col("order_id").alias("id"), order.alias("text")).alias("order"))
+        "user_key", "ts_ms", F.struct("order_id", "ts_ms").alias("order"))
     clicks = tables.clicks(spark, folder, "seq", "user_key", "url", "ts_ms").select(
-        "user_key", "ts_ms", F.struct(F.col("seq").alias("id"), render_event().alias("text")).alias("click"))
-    both = orders.unionByName(clicks, allowMissingColumns=True).where("user_key is not null and ts_ms is not null")
-    listed = lambda side: F.array_join(F.sort_array(F.collect_list(side))["text"], ", ")
-    return both.groupBy("user_key", window_start("ts_ms", size_ms).alias("window_start_ms")).agg(
-        F.concat(F.lit("["), listed("order"), F.lit("]=>["), listed("click"), F.lit("]")).alias("line"))
+        "user_key", "ts_ms", F.struct("seq", "url", "ts_ms").alias("click"))
+    both = orders.unionByName(clicks, allowMissingColumns=True)
+    kept = both.where("user_key is not null and ts_ms is not null").select(
+        "user_key", window_start("ts_ms", size_ms).alias("window_start_ms"), "order", "click")
+    keys = ["user_key", "window_start_ms"]
+    return deal(kept, keys, both.count(), GATHERED_ROWS).groupBy(*keys).agg(F.concat(
+        F.lit("["), listed("order", "order_id", order_text), F.lit("]=>["),
+        listed("click", "seq", lambda click: render_event("user_key", click["url"], click["ts_ms"])), F.lit("]")).alias("line"))
 
 
 RENDER_COGROUP_LINES_SQL = f"""

@@ -41,6 +41,25 @@ def test_median_lines(spark):
     assert lines == {0: "整数串：[1, 3, 4, 8]的中位数是:3.5", 10_000: "整数串：[12345678]的中位数是:1.2345678E7"}
 
 
+def test_cogroup_lines_keep_copies_and_odd_rows_and_deal_rows_before_gathering(spark, monkeypatch):
+    folder = _folder("click_events", spark.createDataFrame(
+        [(2, "a", None, 40), (1, "a", "./x", 50), (3, "a", "./z", None), (4, None, "./z", 1), (1, "a", "./w", 60),
+         (1, "a", "./w", 60)], "seq bigint, user_key string, url string, ts_ms bigint"))
+    spark.createDataFrame([("o", "a", 5), ("o", "a", 10), ("o", "a", 5), (None, "a", 7), ("o", "b", -1), ("o", None, 1)],
+                          "order_id string, user_key string, ts_ms bigint").write.parquet(f"{folder}/shop_orders.parquet")
+    found = report_lines.render_cogroup_lines(spark, folder)
+    event = "Event{user='a', url=%s, timestamp=1970-01-01 00:00:00.%s}"
+    events = [event % pair for pair in (("'./w'", "06"), ("'./w'", "06"), ("'./x'", "05"), ("'null'", "04"))]
+    assert {(r.user_key, r.window_start_ms): r.line for r in found.collect()} == {
+        ("a", 0): f"[(a,null,7), (a,o,10), (a,o,5), (a,o,5)]=>[{', '.join(events)}]", ("b", -1000): "[(b,o,-1)]=>[]"}
+    # A task that gathers rows holds them in memory: it gets few of them, and none as text.
+    plan = report_lines.render_cogroup_lines(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    moved = plan[plan.rindex("Exchange"):]
+    assert "Aggregate" in plan and "date_format" not in moved and "Aggregate" not in moved
+    monkeypatch.setattr(report_lines, "GATHERED_ROWS", 1)
+    assert report_lines.render_cogroup_lines(spark, folder).rdd.getNumPartitions() == 12
+
+
 def test_a_session_counts_in_every_hour_it_reaches(spark):
     folder = _folder("click_events", spark.createDataFrame(
         [(1, "u", "./x", 3_599_000)], "seq bigint, user_key string, url string, ts_ms bigint"))
