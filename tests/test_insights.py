@@ -72,6 +72,20 @@ def test_slowest_of_three_sources_rules(spark):
     assert {(r.source, r.seq): r.h for r in got.collect()} == want
 
 
+def test_times_that_sources_reach_are_found_once(spark, monkeypatch):
+    scanned, scan_rows = [], lateness.running
+    monkeypatch.setattr(lateness, "running", lambda rows, *a, **b: scanned.append(rows) or scan_rows(rows, *a, **b))
+    times = {"a": [5, 3, 5, None, 9, 9], "b": [None, 4, 5, 1]}
+    frames = {n: spark.createDataFrame(list(enumerate(ts)), "seq bigint, ts_ms bigint") for n, ts in times.items()}
+    frames["b"] = frames["b"].union(frames["b"].where("seq = 2"))  # a row that came twice
+    got = lateness.merged_max_times(frames, dict.fromkeys(frames, ["seq"]))
+    assert sorted((r.source, r.seq, r.h) for r in got.collect() if r.h is not None) == [
+        ("a", 1, 4), ("a", 2, 4), ("a", 4, 5), ("a", 5, 5), ("b", 2, 4), ("b", 2, 5), ("b", 3, 5)]
+    steps = scanned[-1]
+    assert sorted(map(tuple, steps.collect())) == [(4, 1), (5, 0), (5, 1), (9, 0)]
+    assert "Exchange" not in steps._jdf.queryExecution().executedPlan().toString()
+
+
 def test_panes_give_counts_sums_and_maxima_of_uneven_windows(spark):
     rows = [(k, t, t * 7 % 13 - 5) for k in "ab" for t in range(-40, 90, 3)] + [("a", None, 1)]
     df = spark.createDataFrame(rows, "k string, t bigint, v bigint")
