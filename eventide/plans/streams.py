stream_cogroup_window: store a micro-batch's windows once

Symptom: each micro-batch moved its windows through a second shuffle and wrote them twice.
Evidence: new windows were merged with the open ones even when none was open, then stored, read again and written to a table of open and one of closed windows.
Fix: windows are merged only if some are open, and stored once; which of them are open follows from the latest time that is stored with them. stream_user_sessions shares this code.
Effect: at 1 GB of input CPU 958 -> 691 s, shuffle 4.38 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.94 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4814 -> 3169 s, shuffle 25.68 -> 13.88 GB, spill 0.00 -> 0.00 GB, read 29.97 -> 25.61 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 933 -> 689 s, shuffle 3.94 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.51 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -149,8 +149,8 @@ def stream_cogroup_window(spark: SparkSession, folder: str, target: str | None =
 
     def found(arrived: DataFrame) -> DataFrame:
         return assign_tumbling(arrived, "ts_ms", size_ms).groupBy(*keys).agg(
-            F.collect_list("order_id").alias("order_ids"), F.collect_list("seq").alias("click_seqs"),
-            F.max("ts_ms").alias("latest_ms"))
+            F.sort_array(F.collect_list("order_id")).alias("order_ids"),
+            F.sort_array(F.collect_list("seq")).alias("click_seqs"), F.max("ts_ms").alias("latest_ms"))
 
     def merged(groups: DataFrame) -> DataFrame:
         return groups.groupBy(*keys).agg(*[F.sort_array(F.flatten(F.collect_list(m))).alias(m) for m in members],

@@ -191,8 +191,9 @@ def run_closing(spark: SparkSession, rows: DataFrame, run: StreamRun, group: Cal
     """Windows or sessions of a stream, each emitted once, when the latest time is ``delay_ms`` past its ``end``.
 
     ``group`` makes those of a micro-batch, with their latest time in ``latest_ms``, and
-    ``merge`` joins them with the open ones.  These are kept in a table, so they need no
-    memory between micro-batches; they are part of the result when the input ends.
+    ``merge`` joins them with the open ones.  All are kept in one table, so they need no
+    memory between micro-batches; what is open follows from its latest time, and is part of
+    the result when the input ends.
     Rows are dropped if what they belong to, up to ``reach_ms`` after them, has been emitted.
     """
     root, out = run.kept("open"), run.sub("closed")
@@ -204,17 +205,19 @@ def run_closing(spark: SparkSession, rows: DataFrame, run: StreamRun, group: Cal
 
     def write(batch: DataFrame, batch_id: int) -> None:
         held = kept_rows(spark, root, batch_id - 1, schema)
-        before = passed(held)
-        new = group(batch) if before is None else group(batch.where(F.col("ts_ms") + reach_ms > before)).where(
-            F.col(end) > before)
-        groups = _store(merge(held.unionByName(new)), run.sub("merged"), batch_id)
-        closed = F.col(end) <= F.lit(passed(groups))
-        _store(groups.where(closed), out, batch_id)
-        _store(groups.where(~F.coalesce(closed, F.lit(False))), root, batch_id)
+        before = passed(held) if batch_id else None
+        if before is None:  # nothing is open yet
+            groups = group(batch)
+        else:
+            new = group(batch.where(F.col("ts_ms") + reach_ms > before))
+            groups = merge(held.unionByName(new).where(F.col(end) > before))
+        groups = _store(groups, root, batch_id)
+        _store(groups.where(F.col(end) <= F.lit(passed(groups))), out, batch_id)
 
     _run(rows.where("user_key is not null and ts_ms is not null"), run, write, available_now)
     kept = read_batches(spark, root, f"batch_id bigint, {schema}")
-    still_open = kept.where(F.col("batch_id") == F.lit(kept.agg(F.max("batch_id")).first()[0]))
+    last = kept.agg(F.max(F.struct("batch_id", "latest_ms")).alias("last")).select("last.*").first()
+    still_open = kept.where((F.col("batch_id") == F.lit(last.batch_id)) & (F.col(end) > F.lit(last.latest_ms) - delay_ms))
     return read_batches(spark, out, schema).drop("latest_ms").unionByName(still_open.drop("batch_id", "latest_ms"))
 
 

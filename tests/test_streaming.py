@@ -158,6 +158,22 @@ def test_open_groups_are_kept_in_a_table_and_emitted_once(spark):
     assert not any(os.path.exists(f"{target}/checkpoint/state") for target in (sessions, windows))
 
 
+def test_groups_of_a_micro_batch_are_stored_once(spark):
+    folder, target, day = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp"), 86_400_000
+    spark.createDataFrame([("o1", "a", 900), ("o1", "a", 900), ("o2", None, 1)],
+                          "order_id string, user_key string, ts_ms bigint").write.parquet(f"{folder}/shop_orders.parquet")
+    emitted = []
+    for clicks in ([(1, "a", None)], [(2, "a", 5), (3, None, 7), (4, "b", 9 * day)], [(5, "b", 9 * day + 1)]):
+        spark.createDataFrame(clicks, "seq bigint, user_key string, ts_ms bigint").coalesce(1).write.mode("append").parquet(
+            f"{folder}/click_events.parquet")
+        found = streams.stream_cogroup_window(spark, folder, target).collect()
+        emitted.append(spark.read.parquet(f"{target}/closed").count())
+    assert sorted(map(tuple, found)) == [
+        ("a", 0, 1000, ["o1", "o1"], [2]), ("b", 9 * day, 9 * day + 1000, [], [4, 5])]
+    assert emitted == [0, 1, 1]
+    assert sorted(os.listdir(target)) == ["checkpoint", "closed"]
+
+
 def test_ingest_lands_each_record_once_after_restart(spark, data_root):
     from eventide.plans import ingest
     from eventide.streaming import topics
